@@ -18,9 +18,11 @@ ALPHA = r"\p{IsAlphabetic}"
 PUNCT = r"\p{P}"
 WHITE_SPACE = r"\p{IsWhite_Space}"
 
+# ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
+ASCII_SPACE = r"[ \t\n\x0B\f\r]"
 # An optionally signed decimal with ASCII digits, optional fraction and
-# exponent, surrounded by optional white space.  Group 1 is the number.
-DECIMAL = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+# exponent, surrounded by optional ASCII white space.  Group 1 is the number.
+DECIMAL = r"\A" + ASCII_SPACE + r"*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)" + ASCII_SPACE + r"*\z"
 
 
 def remove_all(col: Column, pattern: str) -> Column:

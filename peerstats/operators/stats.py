@@ -55,6 +55,18 @@ def quantile_profile(
     )
 
 
+def exact_mean(col: Column | str, decimal_type: str = "decimal(38,18)") -> Column:
+    """Mean computed with an exact decimal sum and rounded to double once.
+
+    Groups with mathematically equal means get bit-identical doubles, which
+    matters when the mean is later compared strictly with quantiles of other
+    groups' means.  Suited to bounded values such as ratios; the sum must fit
+    the decimal type.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.avg(c.cast(decimal_type)).cast("double")
+
+
 def quartile_band(value: Column, q25: Column, q50: Column, q75: Column) -> Column:
     """1 plus the number of quartiles strictly below ``value``; null if any input is null."""
     return (

@@ -19,6 +19,7 @@ from peerstats.operators.stats import (
     PROFILE_PROBS,
     QUARTILE_PROBS,
     approx_quantiles,
+    exact_mean,
     exact_quantiles,
     quantile_profile,
     quartile_band,
@@ -112,11 +113,12 @@ def living_wage_by_university(clean: DataFrame, focal: str = FOCAL_UNIVERSITY) -
     """Mean ratio and report count per university with n > 1, focal and null excluded.
 
     The exclusions are on the grouping key, so Catalyst applies them before
-    the aggregation.
+    the aggregation.  Means are exact (decimal sums), so equal means compare
+    equal against the peer quartiles.
     """
     return (
         clean.groupBy("university")
-        .agg(F.avg("lw_ratio").alias("avg_lw_ratio"), F.count(F.lit(1)).cast("long").alias("n"))
+        .agg(exact_mean("lw_ratio").alias("avg_lw_ratio"), F.count(F.lit(1)).cast("long").alias("n"))
         .filter((F.col("n") > 1) & (F.col("university") != F.lit(focal)))
     )
 
@@ -162,7 +164,7 @@ def department_benchmark(clean: DataFrame) -> DataFrame:
     groups = (
         clean.filter(F.col("university").isNotNull())
         .groupBy("department_clean", "university")
-        .agg(F.avg("lw_ratio").alias("avg_lw_ratio"), F.count(F.lit(1)).cast("long").alias("n"))
+        .agg(exact_mean("lw_ratio").alias("avg_lw_ratio"), F.count(F.lit(1)).cast("long").alias("n"))
         .filter(F.col("n") > 1)
     )
     q = exact_quantiles("avg_lw_ratio", QUARTILE_PROBS).over(Window.partitionBy("department_clean"))
