@@ -29,12 +29,21 @@ Derive = Callable[[DataFrame], DataFrame]
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str, max_files: Optional[int] = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` in ``source_dir`` (schema taken from the table)."""
-    schema = spark.read.parquet(table_path(source_dir, table)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    """Stream the Parquet files of ``table`` in ``source_dir`` (schema taken from the table).
+
+    A table stored as a folder of part files is streamed file by file
+    (``max_files`` per batch); a table stored as a single file is picked out
+    of ``source_dir`` by name.
+    """
+    path = table_path(source_dir, table)
+    snapshot = spark.read.parquet(path)
+    reader = spark.readStream.schema(snapshot.schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    files = snapshot.inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{table}.parquet"):
+        return reader.option("pathGlobFilter", f"{table}.parquet").parquet(source_dir)
+    return reader.parquet(path)
 
 
 def _publish(df: DataFrame, out_dir: str, version: int) -> None:
@@ -82,21 +91,27 @@ def run_upsert_pipeline(
     return read_published(spark, out_dir)
 
 
-def stipend_stream_merge(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
+def stipend_stream_merge(
+    spark: SparkSession, source_dir: str, work_dir: str, max_files: Optional[int] = None
+) -> DataFrame:
     """Current reports kept up to date from a stream of export rows."""
-    stream = read_stream(spark, source_dir, "stipend_reports")
+    stream = read_stream(spark, source_dir, "stipend_reports", max_files)
     return run_upsert_pipeline(stream, work_dir, "report_id", "exported_at", lambda t: t)
 
 
-def stipend_stream_rejects(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
+def stipend_stream_rejects(
+    spark: SparkSession, source_dir: str, work_dir: str, max_files: Optional[int] = None
+) -> DataFrame:
     """Quarantine table of current reports that fail the cleaning filters."""
-    stream = read_stream(spark, source_dir, "stipend_reports")
+    stream = read_stream(spark, source_dir, "stipend_reports", max_files)
     return run_upsert_pipeline(stream, work_dir, "report_id", "exported_at", stipends.stipend_rejects)
 
 
-def stipend_stream_university_means(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
+def stipend_stream_university_means(
+    spark: SparkSession, source_dir: str, work_dir: str, max_files: Optional[int] = None
+) -> DataFrame:
     """Mean living-wage ratio per university over the current reports, after each batch."""
-    stream = read_stream(spark, source_dir, "stipend_reports")
+    stream = read_stream(spark, source_dir, "stipend_reports", max_files)
 
     def derive(table: DataFrame) -> DataFrame:
         return stipends.living_wage_by_university(stipends.stipends_clean(table))
@@ -104,14 +119,16 @@ def stipend_stream_university_means(spark: SparkSession, source_dir: str, work_d
     return run_upsert_pipeline(stream, work_dir, "report_id", "exported_at", derive)
 
 
-def snapshot_changes_stream(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
+def snapshot_changes_stream(
+    spark: SparkSession, source_dir: str, work_dir: str, max_files: Optional[int] = None
+) -> DataFrame:
     """Per-snapshot new, edited and repeated counts from a stream of export rows.
 
     Batches are reduced to row counts per (report, snapshot) and summed
     into the keyed table, so a report is new in the snapshot holding its
     least snapshot time whatever the arrival order.
     """
-    stream = read_stream(spark, source_dir, "stipend_reports")
+    stream = read_stream(spark, source_dir, "stipend_reports", max_files)
 
     def prepare(batch: DataFrame) -> DataFrame:
         return batch.groupBy("report_id", "exported_at").agg(F.count(F.lit(1)).alias("rows"))
@@ -146,17 +163,21 @@ def _survey_derive(corrections: DataFrame, tail: Derive) -> Derive:
     return lambda table: tail(survey.clean_survey(table, corrections))
 
 
-def survey_stream_clean(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
+def survey_stream_clean(
+    spark: SparkSession, source_dir: str, work_dir: str, max_files: Optional[int] = None
+) -> DataFrame:
     """The typed survey table kept current as responses arrive; corrections re-applied each batch."""
-    stream = read_stream(spark, source_dir, "survey_responses")
+    stream = read_stream(spark, source_dir, "survey_responses", max_files)
     corrections = spark.read.parquet(table_path(source_dir, "answer_corrections"))
     derive = _survey_derive(corrections, survey.survey_clean_table)
     return run_upsert_pipeline(stream, work_dir, "response_id", "started_at", derive, prepare=survey.distinct_responses)
 
 
-def rent_by_cohort_stream(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
+def rent_by_cohort_stream(
+    spark: SparkSession, source_dir: str, work_dir: str, max_files: Optional[int] = None
+) -> DataFrame:
     """Cohort rent summary recomputed over all responses so far, after each batch."""
-    stream = read_stream(spark, source_dir, "survey_responses")
+    stream = read_stream(spark, source_dir, "survey_responses", max_files)
     corrections = spark.read.parquet(table_path(source_dir, "answer_corrections"))
     derive = _survey_derive(corrections, survey.rent_by_cohort)
     return run_upsert_pipeline(stream, work_dir, "response_id", "started_at", derive, prepare=survey.distinct_responses)
@@ -165,13 +186,15 @@ def rent_by_cohort_stream(spark: SparkSession, source_dir: str, work_dir: str) -
 LATE_TOLERANCE = "30 days"
 
 
-def survey_daily_counts_stream(spark: SparkSession, source_dir: str, work_dir: str) -> DataFrame:
+def survey_daily_counts_stream(
+    spark: SparkSession, source_dir: str, work_dir: str, max_files: Optional[int] = None
+) -> DataFrame:
     """Live per-day started / finished / consented counts with late responses folded in.
 
     Event time is ``started_at``; responses keyed in up to 30 days late still
     update their own day, and repeated rows are dropped within the watermark.
     """
-    stream = read_stream(spark, source_dir, "survey_responses")
+    stream = read_stream(spark, source_dir, "survey_responses", max_files)
     counts = (
         stream.filter(F.col("response_id").isNotNull() & F.col("started_at").isNotNull())
         .withWatermark("started_at", LATE_TOLERANCE)
