@@ -19,11 +19,16 @@ def row_ordinal(df: DataFrame, order: Sequence[str], name: str = "ordinal", part
     """Add ``name`` = 1, 2, ... following ``order`` (which must be unique per row)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range bounds come from a sample, and two evaluations of the same range
+    # exchange may sample differently; the numbered ranges are checkpointed
+    # once so that the partition sizes and the local numbers describe the
+    # same partitioning.
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+        .checkpoint()
     )
     sizes = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
     # One row per partition: small by construction, so a single ordered window is fine.
