@@ -159,6 +159,18 @@ def lw_ratio_by_program_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return stipends.lw_ratio_by(_clean(spark, source_dir), "program_year")
 
 
+def lw_ratio_by_university_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stipends.lw_ratio_by_university_year(_clean(spark, source_dir))
+
+
+def focal_lw_percentile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stipends.focal_lw_percentile(stipends.living_wage_by_university(_clean(spark, source_dir)))
+
+
+def department_lw_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stipends.department_lw_gap(_clean(spark, source_dir))
+
+
 def university_lw_quartiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return stipends.university_lw_quartiles_approx(_clean(spark, source_dir))
 

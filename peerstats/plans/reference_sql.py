@@ -231,6 +231,24 @@ LW_RATIO_BY_PROGRAM_YEAR_SQL = f"""WITH {_CLEAN}
 SELECT program_year, count(*)::BIGINT AS n, avg(lw_ratio) AS avg_lw_ratio, median(lw_ratio) AS median_lw_ratio
 FROM stipends_clean GROUP BY program_year"""
 
+LW_RATIO_BY_UNIVERSITY_YEAR_SQL = f"""WITH {_CLEAN}
+SELECT university, academic_year, count(*)::BIGINT AS n, avg(lw_ratio) AS avg_lw_ratio, median(lw_ratio) AS median_lw_ratio
+FROM stipends_clean GROUP BY university, academic_year"""
+
+FOCAL_LW_PERCENTILE_SQL = f"""WITH {_CLEAN}, {_LW_BY_UNI}
+SELECT 'University of Brennick Vale (UBV)' AS university, 0.986::DOUBLE AS lw_ratio, count(*)::BIGINT AS n_peers,
+       count(*) FILTER (WHERE avg_lw_ratio < 0.986)::BIGINT AS n_below,
+       count(*) FILTER (WHERE avg_lw_ratio = 0.986)::BIGINT AS n_equal,
+       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE avg_lw_ratio < 0.986)
+            + 0.5 * count(*) FILTER (WHERE avg_lw_ratio = 0.986)) / count(*) END AS percentile
+FROM lw_by_university"""
+
+DEPARTMENT_LW_GAP_SQL = f"""WITH {_CLEAN},
+o AS (SELECT median(lw_ratio) AS overall_median FROM stipends_clean)
+SELECT department_clean, count(*)::BIGINT AS n, median(lw_ratio) AS median_lw_ratio,
+       any_value(o.overall_median) AS overall_median, median(lw_ratio) - any_value(o.overall_median) AS gap
+FROM stipends_clean, o GROUP BY department_clean"""
+
 TRIM_LW_RATIO_BY_QUANTILE_SQL = f"""WITH {_CURRENT},
 r AS (SELECT report_id, {_num('lw_ratio')} AS lw_ratio FROM current_reports
       WHERE {_present('gross_pay_12m')} AND {_num('lw_ratio')} IS NOT NULL),
@@ -445,6 +463,9 @@ _REGISTRY = {
     "lw_ratio_by_academic_year": LW_RATIO_BY_ACADEMIC_YEAR_SQL,
     "lw_ratio_by_program_year": LW_RATIO_BY_PROGRAM_YEAR_SQL,
     "trim_lw_ratio_by_quantile": TRIM_LW_RATIO_BY_QUANTILE_SQL,
+    "lw_ratio_by_university_year": LW_RATIO_BY_UNIVERSITY_YEAR_SQL,
+    "focal_lw_percentile": FOCAL_LW_PERCENTILE_SQL,
+    "department_lw_gap": DEPARTMENT_LW_GAP_SQL,
     "fees_clean": FEES_CLEAN_SQL,
     "fee_profile": FEE_PROFILE_SQL,
     "fees_by_university": FEES_BY_UNIVERSITY_SQL,

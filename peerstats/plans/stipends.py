@@ -227,3 +227,48 @@ def trim_lw_ratio_by_quantile(current: DataFrame, p_lo: float = 0.05, p_hi: floa
     return with_scalars(ratios, bounds, ["lo", "hi"]).filter(
         (F.col("lw_ratio") > F.col("lo")) & (F.col("lw_ratio") < F.col("hi"))
     )
+
+
+def lw_ratio_by_university_year(clean: DataFrame) -> DataFrame:
+    """Ratio count, exact mean and median per (university, academic year); null keys are groups."""
+    return clean.groupBy("university", "academic_year").agg(
+        F.count(F.lit(1)).cast("long").alias("n"),
+        exact_mean("lw_ratio").alias("avg_lw_ratio"),
+        F.median("lw_ratio").alias("median_lw_ratio"),
+    )
+
+
+def focal_lw_percentile(
+    peers: DataFrame, focal: str = FOCAL_UNIVERSITY, focal_value: float = FOCAL_LW_RATIO
+) -> DataFrame:
+    """The focal ratio's mid-rank percentile among the peers' mean ratios (one row).
+
+    ``percentile`` is (peers below + half the peers equal) / peers, null with
+    no peers.  One global aggregate over the per-university table.
+    """
+    value = F.lit(float(focal_value))
+    stats = peers.agg(
+        F.count(F.lit(1)).cast("long").alias("n_peers"),
+        F.count(F.when(F.col("avg_lw_ratio") < value, F.lit(1))).cast("long").alias("n_below"),
+        F.count(F.when(F.col("avg_lw_ratio") == value, F.lit(1))).cast("long").alias("n_equal"),
+    )
+    return stats.select(
+        F.lit(focal).alias("university"),
+        value.alias("lw_ratio"),
+        "n_peers",
+        "n_below",
+        "n_equal",
+        F.try_divide(F.col("n_below") + F.col("n_equal") * F.lit(0.5), F.col("n_peers")).alias("percentile"),
+    )
+
+
+def department_lw_gap(clean: DataFrame) -> DataFrame:
+    """Each subject's median ratio beside the median of all cleaned reports, and the gap."""
+    overall = clean.agg(F.median("lw_ratio").alias("overall_median"))
+    by_subject = clean.groupBy("department_clean").agg(
+        F.count(F.lit(1)).cast("long").alias("n"),
+        F.median("lw_ratio").alias("median_lw_ratio"),
+    )
+    return with_scalars(by_subject, overall, ["overall_median"]).withColumn(
+        "gap", F.col("median_lw_ratio") - F.col("overall_median")
+    )

@@ -28,6 +28,9 @@ PLANNED_JOBS = [
     "lw_ratio_by_academic_year",
     "university_lw_quartiles_approx",
     "trim_lw_ratio_by_quantile",
+    "lw_ratio_by_university_year",
+    "focal_lw_percentile",
+    "department_lw_gap",
     "clean_fee_amount",
     "fee_profile",
     "focal_fee_lookup",
