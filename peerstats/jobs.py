@@ -258,6 +258,10 @@ def peer_fee_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return peers.peer_fee_by_state(read_table(spark, source_dir, SCHOOL_FEES))
 
 
+def peer_fee_waiver_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return peers.peer_fee_waiver_summary(read_table(spark, source_dir, SCHOOL_FEES))
+
+
 def institution_living_wage_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
     return living_wage.institution_living_wage_ratios(
         read_table(spark, source_dir, STIPEND_CLASSES), read_table(spark, source_dir, LIVING_WAGES)
@@ -309,6 +313,10 @@ def rent_burden_vs_threshold(spark: SparkSession, source_dir: str) -> DataFrame:
     return survey.rent_burden_vs_threshold(rent_burden(spark, source_dir))
 
 
+def rent_burden_by_wave(spark: SparkSession, source_dir: str) -> DataFrame:
+    return survey.rent_burden_by_wave(_survey(spark, source_dir), survey.minimum_stipends(spark))
+
+
 def first_four_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     return survey.first_k_cohorts(_cohorts(spark, source_dir), 4)
 

@@ -45,3 +45,38 @@ def peer_fee_by_state(fees: DataFrame) -> DataFrame:
         F.avg("semester_fee").alias("mean_fee"),
         F.median("semester_fee").alias("median_fee"),
     )
+
+
+def waiver_class(waiver: F.Column) -> F.Column:
+    """``none`` for a plain no, ``full`` for a plain yes, ``partial`` for a qualified answer, ``unknown`` if missing.
+
+    Answers are compared trimmed and lower-cased, so `` no `` and ``Yes`` count as plain.
+    """
+    text = F.lower(trim_white_space(waiver))
+    return (
+        F.when(waiver.isNull(), F.lit("unknown"))
+        .when(text == F.lit("no"), F.lit("none"))
+        .when(text == F.lit("yes"), F.lit("full"))
+        .otherwise(F.lit("partial"))
+    )
+
+
+def peer_fee_waiver_summary(fees: DataFrame) -> DataFrame:
+    """Schools, fees present, share of all schools, mean fee and fee quartiles per waiver class."""
+    total = fees.agg(F.count(F.lit(1)).cast("long").alias("n_total"))
+    by_class = fees.groupBy(waiver_class(F.col("waiver")).alias("waiver_class")).agg(
+        F.count(F.lit(1)).cast("long").alias("n_schools"),
+        F.count("semester_fee").cast("long").alias("n_fees"),
+        F.avg("semester_fee").alias("mean_fee"),
+        exact_quantiles("semester_fee", QUARTILE_PROBS).alias("q"),
+    )
+    return with_scalars(by_class, total, ["n_total"]).select(
+        "waiver_class",
+        "n_schools",
+        (F.col("n_schools") / F.col("n_total")).alias("share_of_schools"),
+        "n_fees",
+        "mean_fee",
+        F.col("q")[0].alias("q25"),
+        F.col("q")[1].alias("median_fee"),
+        F.col("q")[2].alias("q75"),
+    )

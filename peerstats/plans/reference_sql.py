@@ -65,6 +65,10 @@ def _trailing(x: str) -> str:
     return f"regexp_replace({x}, '{_WHITE}$', '')"
 
 
+def _trim_white(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WHITE}+|{_WHITE}+$', '', 'g')"
+
+
 def _term(x: str) -> str:
     return _trailing(f"regexp_replace({x}, '^((?s:.*?))stipend(?s:.)', '\\1')")
 
@@ -299,6 +303,19 @@ SELECT f.school, f.location, f.semester_fee,
        (1 + (s.qs[1] < f.semester_fee)::INT + (s.qs[2] < f.semester_fee)::INT + (s.qs[3] < f.semester_fee)::INT)::INT AS band
 FROM school_fees f, s"""
 
+PEER_FEE_WAIVER_SUMMARY_SQL = f"""WITH c AS (
+  SELECT semester_fee,
+         CASE WHEN waiver IS NULL THEN 'unknown'
+              WHEN lower({_trim_white('waiver')}) = 'no' THEN 'none'
+              WHEN lower({_trim_white('waiver')}) = 'yes' THEN 'full'
+              ELSE 'partial' END AS waiver_class
+  FROM school_fees)
+SELECT waiver_class, count(*)::BIGINT AS n_schools, count(*) / (SELECT count(*) FROM school_fees) AS share_of_schools,
+       count(semester_fee)::BIGINT AS n_fees, avg(semester_fee) AS mean_fee,
+       quantile_cont(semester_fee, 0.25) AS q25, quantile_cont(semester_fee, 0.5) AS median_fee,
+       quantile_cont(semester_fee, 0.75) AS q75
+FROM c GROUP BY waiver_class"""
+
 PEER_FEE_BY_STATE_SQL = f"""SELECT state, count(*)::BIGINT AS n_schools, count(semester_fee)::BIGINT AS n_fees,
        avg(semester_fee) AS mean_fee, median(semester_fee) AS median_fee
 FROM (SELECT *, CASE WHEN strpos(location, ',') > 0
@@ -358,6 +375,19 @@ SELECT stipend_term, degree, basis, ratio, 0.35::DOUBLE AS threshold, ratio > 0.
   SELECT stipend_term, degree, 'gross' AS basis, rent_ratio AS ratio FROM burden
   UNION ALL SELECT stipend_term, degree, 'net', rent_ratio_net FROM burden)"""
 
+RENT_BURDEN_BY_WAVE_SQL = f"""WITH {_SURVEY},
+w AS (SELECT year(started_at AT TIME ZONE 'UTC')::INT AS wave, {_term('stipend_term')} AS stipend_term,
+             {_degree('status')} AS degree, rent
+      FROM survey_clean WHERE stipend_term IS NOT NULL),
+g AS (SELECT wave, stipend_term, degree, count(*)::BIGINT AS n, median(rent) AS median_rent FROM w GROUP BY ALL),
+m AS (SELECT stipend_term, degree, min_stipend::DOUBLE AS min_stipend
+      FROM (VALUES ('12 month', 'Doctoral', 27377), ('12 month', 'Masters', 22233),
+                   ('9 month', 'Doctoral', 20525), ('9 month', 'Masters', 16675)) v(stipend_term, degree, min_stipend))
+SELECT g.wave, g.stipend_term, g.degree, g.n, g.median_rent, m.min_stipend,
+       g.median_rent / (m.min_stipend / 12.0) AS rent_ratio,
+       g.median_rent / ((m.min_stipend - 2346.0) / 12.0) AS rent_ratio_net
+FROM g JOIN m ON g.stipend_term = m.stipend_term AND g.degree = m.degree"""
+
 FIRST_FOUR_COHORTS_SQL = f"""WITH {_SURVEY}, {_COHORTS}
 SELECT * FROM (
   SELECT row_number() OVER (ORDER BY stipend_term ASC NULLS LAST, status ASC NULLS LAST)::BIGINT AS ordinal,
@@ -492,6 +522,8 @@ _REGISTRY = {
     "rent_quantile_profile": RENT_QUANTILE_PROFILE_SQL,
     "rent_by_housing_type": RENT_BY_HOUSING_TYPE_SQL,
     "rent_by_wave": RENT_BY_WAVE_SQL,
+    "rent_burden_by_wave": RENT_BURDEN_BY_WAVE_SQL,
+    "peer_fee_waiver_summary": PEER_FEE_WAIVER_SUMMARY_SQL,
     "survey_department_rent": SURVEY_DEPARTMENT_RENT_SQL,
     "survey_daily_counts": SURVEY_DAILY_COUNTS_SQL,
     "survey_daily_counts_stream": SURVEY_DAILY_COUNTS_SQL,

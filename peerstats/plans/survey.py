@@ -324,3 +324,34 @@ def survey_row_ordinal(responses: DataFrame) -> DataFrame:
     """A gap-free 1-based number per response in (started_at, response_id) order."""
     one = distinct_responses(responses.select("response_id", "started_at"))
     return row_ordinal(one, ["started_at", "response_id"]).select("response_id", "started_at", "ordinal")
+
+
+def rent_burden_by_wave(clean: DataFrame, minimums: DataFrame, annual_fee: float = ANNUAL_FEE) -> DataFrame:
+    """Gross and net rent burden per yearly wave for each funded cohort.
+
+    Responses are labelled with the tidied cohort labels first and grouped by
+    (wave, term label, degree label), so a cohort has one row per wave even
+    when several raw answers tidy to the same label.  Responses without a
+    stipend term are left out, as in the cohort summary.
+    """
+    labelled = clean.filter(F.col("stipend_term").isNotNull()).select(
+        F.year(utc_date(F.col("started_at"))).cast("int").alias("wave"),
+        term_label(F.col("stipend_term")).alias("stipend_term"),
+        degree_label(F.col("status")).alias("degree"),
+        "rent",
+    )
+    grouped = labelled.groupBy("wave", "stipend_term", "degree").agg(
+        F.count(F.lit(1)).cast("long").alias("n"),
+        F.median("rent").alias("median_rent"),
+    )
+    month = F.lit(float(MONTHS_PER_YEAR))
+    return grouped.join(F.broadcast(minimums), ["stipend_term", "degree"], "inner").select(
+        "wave",
+        "stipend_term",
+        "degree",
+        "n",
+        "median_rent",
+        "min_stipend",
+        F.try_divide(F.col("median_rent"), F.col("min_stipend") / month).alias("rent_ratio"),
+        F.try_divide(F.col("median_rent"), (F.col("min_stipend") - F.lit(annual_fee)) / month).alias("rent_ratio_net"),
+    )

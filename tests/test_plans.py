@@ -51,6 +51,8 @@ PLANNED_JOBS = [
     "rent_burden",
     "rent_burden_vs_threshold",
     "first_four_cohorts",
+    "rent_burden_by_wave",
+    "peer_fee_waiver_summary",
     "rent_distribution",
     "rent_density_bandwidth",
     "rent_density_binned",
