@@ -171,6 +171,10 @@ def department_lw_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     return stipends.department_lw_gap(_clean(spark, source_dir))
 
 
+def university_lw_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stipends.university_lw_trend(_clean(spark, source_dir))
+
+
 def university_lw_quartiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return stipends.university_lw_quartiles_approx(_clean(spark, source_dir))
 

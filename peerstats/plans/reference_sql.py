@@ -253,6 +253,16 @@ SELECT department_clean, count(*)::BIGINT AS n, median(lw_ratio) AS median_lw_ra
        any_value(o.overall_median) AS overall_median, median(lw_ratio) - any_value(o.overall_median) AS gap
 FROM stipends_clean, o GROUP BY department_clean"""
 
+UNIVERSITY_LW_TREND_SQL = f"""WITH {_CLEAN},
+y AS (SELECT university, TRY_CAST(regexp_extract(academic_year, '([0-9]{{4}})', 1) AS INT) AS start_year, lw_ratio
+      FROM stipends_clean),
+g AS (SELECT university, start_year, avg(lw_ratio) AS avg_lw_ratio, count(*) AS n FROM y
+      WHERE university IS NOT NULL AND start_year IS NOT NULL GROUP BY ALL HAVING count(*) >= 2)
+SELECT university, min(start_year) AS first_year, max(start_year) AS last_year, count(*)::BIGINT AS n_years,
+       arg_min(avg_lw_ratio, start_year) AS first_avg_lw_ratio, arg_max(avg_lw_ratio, start_year) AS last_avg_lw_ratio,
+       arg_max(avg_lw_ratio, start_year) - arg_min(avg_lw_ratio, start_year) AS change
+FROM g GROUP BY university HAVING count(*) >= 2"""
+
 TRIM_LW_RATIO_BY_QUANTILE_SQL = f"""WITH {_CURRENT},
 r AS (SELECT report_id, {_num('lw_ratio')} AS lw_ratio FROM current_reports
       WHERE {_present('gross_pay_12m')} AND {_num('lw_ratio')} IS NOT NULL),
@@ -496,6 +506,7 @@ _REGISTRY = {
     "lw_ratio_by_university_year": LW_RATIO_BY_UNIVERSITY_YEAR_SQL,
     "focal_lw_percentile": FOCAL_LW_PERCENTILE_SQL,
     "department_lw_gap": DEPARTMENT_LW_GAP_SQL,
+    "university_lw_trend": UNIVERSITY_LW_TREND_SQL,
     "fees_clean": FEES_CLEAN_SQL,
     "fee_profile": FEE_PROFILE_SQL,
     "fees_by_university": FEES_BY_UNIVERSITY_SQL,

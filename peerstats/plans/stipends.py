@@ -272,3 +272,36 @@ def department_lw_gap(clean: DataFrame) -> DataFrame:
     return with_scalars(by_subject, overall, ["overall_median"]).withColumn(
         "gap", F.col("median_lw_ratio") - F.col("overall_median")
     )
+
+
+def academic_start_year(year_text: F.Column) -> F.Column:
+    """The first four-digit year in an academic-year answer (``2018 - 2019``, ``2018-19``), or null."""
+    return F.regexp_extract(year_text, r"([0-9]{4})", 1).try_cast("int")
+
+
+def university_lw_trend(clean: DataFrame, min_reports: int = 2) -> DataFrame:
+    """Per university: mean ratio in its first and latest start year with ``min_reports`` reports, and the change.
+
+    Years are academic start years; universities with fewer than two such
+    years are left out.  Both aggregations combine on the map side, so a
+    university holding most reports costs no more than its distinct years.
+    """
+    yearly = (
+        clean.select("university", academic_start_year(F.col("academic_year")).alias("start_year"), "lw_ratio")
+        .filter(F.col("university").isNotNull() & F.col("start_year").isNotNull())
+        .groupBy("university", "start_year")
+        .agg(exact_mean("lw_ratio").alias("avg_lw_ratio"), F.count(F.lit(1)).cast("long").alias("n"))
+        .filter(F.col("n") >= F.lit(min_reports))
+    )
+    return (
+        yearly.groupBy("university")
+        .agg(
+            F.min("start_year").alias("first_year"),
+            F.max("start_year").alias("last_year"),
+            F.count(F.lit(1)).cast("long").alias("n_years"),
+            F.min_by("avg_lw_ratio", "start_year").alias("first_avg_lw_ratio"),
+            F.max_by("avg_lw_ratio", "start_year").alias("last_avg_lw_ratio"),
+        )
+        .filter(F.col("n_years") >= 2)
+        .withColumn("change", F.col("last_avg_lw_ratio") - F.col("first_avg_lw_ratio"))
+    )

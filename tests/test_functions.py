@@ -160,3 +160,14 @@ def test_term_label(spark, text, expected):
 )
 def test_degree_label(spark, text, expected):
     assert _apply(spark, degree_label, [text]) == [expected]
+
+
+@pytest.mark.parametrize(
+    "text,expected",
+    [("2018-2019", 2018), ("2018 - 2019", 2018), ("2016-17", 2016), (" 2020-21 ", 2020), ("n/a", None), ("", None), (None, None)],
+)
+def test_academic_start_year(spark, text, expected):
+    from peerstats.plans.stipends import academic_start_year
+
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(academic_start_year(F.col("t"))).first()[0] == expected

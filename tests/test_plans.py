@@ -31,6 +31,7 @@ PLANNED_JOBS = [
     "lw_ratio_by_university_year",
     "focal_lw_percentile",
     "department_lw_gap",
+    "university_lw_trend",
     "clean_fee_amount",
     "fee_profile",
     "focal_fee_lookup",
