@@ -388,14 +388,21 @@ rent_by_cohort_stream = _stream("rent_by_cohort_stream")
 # ---------------------------------------------------------------- full refresh
 
 
-def report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+REFRESH_CONCURRENCY = 4
+
+
+def report_refresh(spark: SparkSession, source_dir: str, concurrency: int = REFRESH_CONCURRENCY) -> DataFrame:
     """Rebuild every report table from the raw inputs and list what was written.
 
-    The shared intermediate tables (current reports, cleaned stipends, cleaned
-    fees, the corrected survey) are written once and the tables derived from
-    them read the written copies, which cuts their lineage and avoids
-    recomputing them.  Returns ``(table, path, n_rows)`` per written table.
+    The tables are written in dependency levels: the shared intermediate
+    tables first (current reports, the corrected survey), then the tables
+    derived from them, reading the written copies so that lineage is cut and
+    nothing is computed twice.  Tables within a level do not depend on one
+    another, so they are submitted as concurrent Spark jobs (up to
+    ``concurrency`` at a time) and the scheduler can run their stages side
+    by side.  Returns ``(table, path, n_rows)`` per written table.
     """
+    from concurrent.futures import ThreadPoolExecutor
     from functools import reduce
 
     from pyspark.sql import functions as F
@@ -403,34 +410,53 @@ def report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     root = output_dir(spark, source_dir, "report")
     written: list[tuple[str, str]] = []
 
-    def save(name: str, df: DataFrame) -> DataFrame:
-        path = f"{root}/{name}"
-        written.append((name, path))
-        return write_table(df, path)
-
-    current = save("current_reports", stipends.current_reports(_reports(spark, source_dir)))
-    clean = save("stipends_clean", stipends.stipends_clean(current))
-    save("stipend_rejects", stipends.stipend_rejects(current))
-    peers_lw = save("living_wage_by_university", stipends.living_wage_by_university(clean))
-    save("living_wage_benchmark", stipends.living_wage_benchmark(peers_lw))
-    save("lw_ratio_profile", stipends.lw_ratio_profile(clean))
-    save("department_lw_summary", stipends.department_lw_summary(clean))
-    fee_table = save("fees_clean", fees.fees_clean(current))
-    by_uni = save("fees_by_university", fees.fees_by_university(fee_table))
-    save("fee_profile", fees.fee_profile(fee_table))
-    save("fee_vs_living_wage", fees.fee_vs_living_wage(peers_lw, by_uni))
-    save("peer_fee_benchmark", peers.peer_fee_benchmark(read_table(spark, source_dir, SCHOOL_FEES)))
-    save(
-        "institution_living_wage_ratios",
-        living_wage.institution_living_wage_ratios(
-            read_table(spark, source_dir, STIPEND_CLASSES), read_table(spark, source_dir, LIVING_WAGES)
-        ),
+    def level(plans: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        paths = {name: f"{root}/{name}" for name in plans}
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            done = {name: pool.submit(write_table, df, paths[name]) for name, df in plans.items()}
+            out = {name: future.result() for name, future in done.items()}
+        written.extend(paths.items())
+        return out
+
+    first = level(
+        {
+            "current_reports": stipends.current_reports(_reports(spark, source_dir)),
+            "survey_clean": survey.survey_clean_table(_survey(spark, source_dir)),
+            "peer_fee_benchmark": peers.peer_fee_benchmark(read_table(spark, source_dir, SCHOOL_FEES)),
+            "institution_living_wage_ratios": living_wage.institution_living_wage_ratios(
+                read_table(spark, source_dir, STIPEND_CLASSES), read_table(spark, source_dir, LIVING_WAGES)
+            ),
+        }
+    )
+    current, clean_survey = first["current_reports"], first["survey_clean"]
+    second = level(
+        {
+            "stipends_clean": stipends.stipends_clean(current),
+            "stipend_rejects": stipends.stipend_rejects(current),
+            "fees_clean": fees.fees_clean(current),
+            "rent_by_cohort": survey.rent_by_cohort(clean_survey),
+            "rent_distribution": survey.rent_distribution(clean_survey),
+        }
+    )
+    clean, fee_table, cohorts = second["stipends_clean"], second["fees_clean"], second["rent_by_cohort"]
+    third = level(
+        {
+            "living_wage_by_university": stipends.living_wage_by_university(clean),
+            "lw_ratio_profile": stipends.lw_ratio_profile(clean),
+            "department_lw_summary": stipends.department_lw_summary(clean),
+            "fees_by_university": fees.fees_by_university(fee_table),
+            "fee_profile": fees.fee_profile(fee_table),
+            "rent_burden": survey.rent_burden(cohorts, survey.minimum_stipends(spark)),
+        }
+    )
+    peers_lw = third["living_wage_by_university"]
+    level(
+        {
+            "living_wage_benchmark": stipends.living_wage_benchmark(peers_lw),
+            "fee_vs_living_wage": fees.fee_vs_living_wage(peers_lw, third["fees_by_university"]),
+            "rent_burden_vs_threshold": survey.rent_burden_vs_threshold(third["rent_burden"]),
+        }
     )
-    clean_survey = save("survey_clean", survey.survey_clean_table(_survey(spark, source_dir)))
-    cohorts = save("rent_by_cohort", survey.rent_by_cohort(clean_survey))
-    burden = save("rent_burden", survey.rent_burden(cohorts, survey.minimum_stipends(spark)))
-    save("rent_burden_vs_threshold", survey.rent_burden_vs_threshold(burden))
-    save("rent_distribution", survey.rent_distribution(clean_survey))
     counts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).cast("long").alias("n_rows")).select(
             F.lit(name).alias("table"), F.lit(path).alias("path"), "n_rows"
