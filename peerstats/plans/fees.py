@@ -137,35 +137,51 @@ def trim_fees_by_quantile(current: DataFrame, p_lo: float = 0.05, p_hi: float =
     )
 
 
-def fee_basis_mixture(current: DataFrame, seed: int = 7, max_iter: int = 100) -> DataFrame:
+def fee_basis_mixture(
+    current: DataFrame,
+    fee_low: float = FEE_LOW,
+    fee_high: float = FEE_HIGH,
+    max_iter: int = 60,
+) -> DataFrame:
     """Split positive parsed fees into a per-semester and a per-year component.
 
-    Fits a two-component Gaussian mixture to ``log(fee)`` with Spark ML (each
-    EM step is one distributed aggregate) and labels every report by its more
-    probable component: the one with the lower mean is ``semester``.  Output
-    per report: the fee, the basis, the probability that it is a yearly
-    amount, and the fitted component medians ``exp(mean)`` in dollars.
+    Fits a two-component Gaussian mixture to ``log(fee)`` by EM on the fees
+    strictly inside the cleaning bounds, so that a handful of parse outliers
+    (pay typed into the fee field) cannot claim a component of their own.
+    Reported fees repeat (500, 1000, ...), so the fit runs on the distinct
+    log fees weighted by their report counts, which has the same likelihood
+    as the rows themselves; the counts are a map-side combined aggregate.
+
+    The likelihood of these fees is a long, shallow ridge, and EM creeps
+    along it; ``max_iter`` bounds the run, and since the start is fixed the
+    result is the same for the same data and ``max_iter``.
+
+    Every report with a positive fee is kept: those inside the bounds are
+    labelled by their more probable component, the lower one being
+    ``semester``; those outside are ``out_of_range`` with no probability.
+    Output per report: the fee, the basis, the probability that it is a
+    yearly amount, and the fitted component medians ``exp(mean)`` in dollars.
     """
-    from pyspark.ml.clustering import GaussianMixture
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
+    from peerstats.operators.mixture import fit_two_gaussians, high_probability
 
     fees = parsed_fees(current).filter(F.col("fee") > 0).select(
         "report_id", "fee", F.log(F.col("fee")).alias("log_fee")
     )
-    features = VectorAssembler(inputCols=["log_fee"], outputCol="features").transform(fees)
-    model = GaussianMixture(k=2, seed=seed, maxIter=max_iter, featuresCol="features").fit(features)
-    means = [float(g.mean[0]) for g in model.gaussians]
-    year = 0 if means[0] > means[1] else 1
-    semester = 1 - year
-    scored = model.transform(features).withColumn("p", vector_to_array("probability"))
-    p_year = F.col("p")[year]
-    return scored.select(
+    inside = (F.col("fee") > F.lit(fee_low)) & (F.col("fee") < F.lit(fee_high))
+    distinct = fees.filter(inside).groupBy("log_fee").agg(F.count(F.lit(1)).alias("n_reports"))
+    model = fit_two_gaussians(distinct, "log_fee", "n_reports", max_iter=max_iter, tol=1e-7)
+    p_year = F.when(inside, high_probability(F.col("log_fee"), model))
+    basis = (
+        F.when(~inside, F.lit("out_of_range"))
+        .when(p_year > 0.5, F.lit("year"))
+        .otherwise(F.lit("semester"))
+    )
+    return fees.select(
         "report_id",
         "fee",
-        F.when(p_year > 0.5, F.lit("year")).otherwise(F.lit("semester")).alias("basis"),
+        basis.alias("basis"),
         p_year.alias("p_year"),
-        F.lit(float(math.exp(means[semester]))).alias("semester_center"),
-        F.lit(float(math.exp(means[year]))).alias("year_center"),
-        F.lit(float(model.weights[year])).alias("year_weight"),
+        F.lit(float(math.exp(model.mean[0]))).alias("semester_center"),
+        F.lit(float(math.exp(model.mean[1]))).alias("year_center"),
+        F.lit(float(model.weight[1])).alias("year_weight"),
     )

@@ -88,7 +88,10 @@ def test_fee_basis_mixture_separates_semester_and_year(spark):
     rng = np.random.default_rng(5)
     semester = rng.normal(600, 60, 300)
     year = rng.normal(1800, 150, 150)
-    rows = [(i, "r", f"${v:.2f}", t) for i, (v, t) in enumerate([(v, "semester") for v in semester] + [(v, "year") for v in year])]
+    # Parse outliers outside the cleaning bounds must not pull a component away.
+    outliers = [52000.0, 61000.0, 48000.0, 5.0]
+    labelled = [(v, "semester") for v in semester] + [(v, "year") for v in year] + [(v, "out_of_range") for v in outliers]
+    rows = [(i, "r", f"${v:.2f}", t) for i, (v, t) in enumerate(labelled)]
     reports = spark.createDataFrame(
         [(i, f, "0.9", "x") for i, _, f, _ in rows], "report_id long, fees string, lw_ratio string, gross_pay_12m string"
     ).withColumn("exported_at", F.current_timestamp())
@@ -99,4 +102,5 @@ def test_fee_basis_mixture_separates_semester_and_year(spark):
     assert len(out) == len(rows)
     accuracy = sum(r["basis"] == truth[r["report_id"]] for r in out) / len(out)
     assert accuracy > 0.97
-    assert out[0]["semester_center"] < out[0]["year_center"]
+    assert all(r["basis"] == "out_of_range" and r["p_year"] is None for r in out if truth[r["report_id"]] == "out_of_range")
+    assert 500 < out[0]["semester_center"] < 700 < 1600 < out[0]["year_center"] < 2000
