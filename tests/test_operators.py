@@ -185,3 +185,49 @@ def test_cleaned_table_reads_only_needed_columns(spark, data_root):
     assert scan, plan
     # Only the columns the cleaned table needs are read.
     assert "comments" not in scan[0] and "gross_pay_9m" not in scan[0]
+
+
+def _numpy_em(x, w, steps):
+    import numpy as np
+
+    order = np.argsort(x)
+    xs, ws = x[order], w[order]
+    cum = np.cumsum(ws)
+
+    def wq(p):
+        # Type-7 quantile of the values repeated by their integer weights.
+        pos = p * (cum[-1] - 1)
+        lo = int(np.floor(pos))
+        i_lo = np.searchsorted(cum, lo + 1)
+        i_hi = np.searchsorted(cum, lo + 2)
+        return xs[i_lo] + (pos - lo) * (xs[min(i_hi, len(xs) - 1)] - xs[i_lo])
+
+    total = w.sum()
+    var = (w * x * x).sum() / total - ((w * x).sum() / total) ** 2
+    pi, mu, v = np.array([0.5, 0.5]), np.array([wq(0.25), wq(0.75)]), np.array([var, var])
+    for _ in range(steps):
+        logs = np.log(pi) - 0.5 * np.log(v) - 0.5 * np.log(2 * np.pi) - (x[:, None] - mu) ** 2 / (2 * v)
+        r = 1.0 / (1.0 + np.exp(logs[:, 0] - logs[:, 1]))
+        resp = np.stack([1 - r, r], axis=1) * w[:, None]
+        n = resp.sum(axis=0)
+        mu = (resp * x[:, None]).sum(axis=0) / n
+        v = (resp * x[:, None] ** 2).sum(axis=0) / n - mu**2
+        pi = n / total
+    return pi, mu, v
+
+
+def test_two_gaussian_em_matches_numpy(spark):
+    import numpy as np
+
+    from peerstats.operators.mixture import fit_two_gaussians
+
+    rng = np.random.default_rng(3)
+    x = np.round(np.concatenate([rng.normal(6.3, 0.3, 400), rng.normal(7.4, 0.2, 250)]), 2)
+    values, counts = np.unique(x, return_counts=True)
+    df = spark.createDataFrame([(float(a), int(c)) for a, c in zip(values, counts)], "x double, n long").repartition(5)
+    model = fit_two_gaussians(df, "x", "n", max_iter=25, tol=0.0)
+    pi, mu, v = _numpy_em(values, counts.astype(float), 25)
+    assert model.iterations == 25
+    assert np.allclose(model.weight, pi, rtol=1e-9)
+    assert np.allclose(model.mean, mu, rtol=1e-9)
+    assert np.allclose(model.variance, v, rtol=1e-9)
