@@ -8,9 +8,9 @@ published as ``published/v=<batch id + 1>``.  The stream's checkpoint
 records which files each batch read, so a restart neither loses nor
 repeats input, and results do not depend on where batches were cut.
 
-``survey_daily_counts_stream`` instead uses Spark's event-time state: a
-30-day watermark on the start time, de-duplication within it, and a
-per-day count whose changed rows are upserted after each batch.
+``survey_daily_counts_stream`` instead uses Spark's streaming state: a
+de-duplication of response ids and a per-day count whose changed rows are
+upserted after each batch.
 """
 
 from __future__ import annotations
@@ -183,22 +183,23 @@ def rent_by_cohort_stream(
     return run_upsert_pipeline(stream, work_dir, "response_id", "started_at", derive, prepare=survey.distinct_responses)
 
 
-LATE_TOLERANCE = "30 days"
-
-
 def survey_daily_counts_stream(
     spark: SparkSession, source_dir: str, work_dir: str, max_files: Optional[int] = None
 ) -> DataFrame:
     """Live per-day started / finished / consented counts with late responses folded in.
 
-    Event time is ``started_at``; responses keyed in up to 30 days late still
-    update their own day, and repeated rows are dropped within the watermark.
+    Days are UTC dates of ``started_at``.  A response that arrives late, in
+    any order, still updates its own day, and a repeated row counts once.
+    No watermark is set: one would drop responses that arrive more than its
+    delay behind the newest start seen, and the final counts must equal the
+    batch counts.  The de-duplication state therefore keeps one key per
+    response (as the keyed tables of the other pipelines do) and the count
+    state one row per day.
     """
     stream = read_stream(spark, source_dir, "survey_responses", max_files)
     counts = (
         stream.filter(F.col("response_id").isNotNull() & F.col("started_at").isNotNull())
-        .withWatermark("started_at", LATE_TOLERANCE)
-        .dropDuplicatesWithinWatermark(["response_id"])
+        .dropDuplicates(["response_id"])
         .groupBy(survey.utc_date(F.col("started_at")).alias("day"))
         .agg(
             F.count(F.lit(1)).cast("long").alias("started"),

@@ -36,9 +36,10 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,table,batch_job", CASES, ids=[c[0] for c in CASES])
-def test_stream_restart_matches_batch(spark, data_root, name, table, batch_job):
-    source = os.path.join(data_root, "sf0.001")
+def test_stream_restart_matches_batch(spark, data_root, name, table, batch_job, folder):
+    source = os.path.join(data_root, folder)
     work = tempfile.mkdtemp(prefix=f"stream-{name}-")
     src = os.path.join(work, "src")
     if table == "survey_responses":
