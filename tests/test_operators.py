@@ -231,3 +231,13 @@ def test_two_gaussian_em_matches_numpy(spark):
     assert np.allclose(model.weight, pi, rtol=1e-9)
     assert np.allclose(model.mean, mu, rtol=1e-9)
     assert np.allclose(model.variance, v, rtol=1e-9)
+
+
+def test_name_clusters_on_tables_match_brute_force(spark, data_root):
+    from peerstats.sources.tables import read_table
+
+    for folder in ("sf0.001", "odd"):
+        reports = read_table(spark, os.path.join(data_root, folder), "stipend_reports")
+        names = [r[0] for r in reports.select("university").collect()]
+        got = {(r["university"], r["cluster"], r["n_rows"]) for r in name_clusters(reports, "university").collect()}
+        assert got == _brute_clusters(names), folder
