@@ -146,3 +146,22 @@ def test_fixed_bounds_pushed_to_scan(no_aqe, data_root):
     cohorts = survey.rent_by_cohort(survey.clean_survey(responses, corrections))
     _, text = _physical(cohorts)
     assert "PushedFilters" in text, text
+
+
+@pytest.mark.parametrize(
+    "name", ["survey_row_ordinal", "university_name_clusters", "fee_basis_mixture", "department_benchmark", "report_versions"]
+)
+def test_results_do_not_depend_on_partitioning(spark, data_root, name):
+    from tests.compare import compare_rows, spark_rows
+
+    source = os.path.join(data_root, "odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(spark_rows(getattr(jobs, name)(spark, source)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    problem = compare_rows(results[0], results[1])
+    assert problem is None, problem
