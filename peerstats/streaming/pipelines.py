@@ -64,13 +64,14 @@ def run_upsert_pipeline(
     work_dir: str,
     key: str,
     order: str,
-    derive: Derive,
+    derive: Optional[Derive],
     prepare: Optional[Derive] = None,
 ) -> DataFrame:
     """Upsert each batch by ``key`` (latest ``order`` wins) and publish ``derive(table)``.
 
-    Runs until the available input is processed and returns the published
-    table.
+    With ``derive`` None the keyed table itself is the output, and its
+    committed versions are read directly instead of being copied.  Runs
+    until the available input is processed and returns the published table.
     """
     spark = stream.sparkSession
     table_dir = f"{work_dir}/table"
@@ -79,7 +80,8 @@ def run_upsert_pipeline(
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch) if prepare else batch
         current = upsert_version(batch.sparkSession, rows, table_dir, batch_id + 1, key, order)
-        _publish(derive(current), out_dir, batch_id + 1)
+        if derive is not None:
+            _publish(derive(current), out_dir, batch_id + 1)
 
     query = (
         stream.writeStream.foreachBatch(handle)
@@ -88,7 +90,7 @@ def run_upsert_pipeline(
         .start()
     )
     query.awaitTermination()
-    return read_published(spark, out_dir)
+    return read_published(spark, table_dir if derive is None else out_dir)
 
 
 def stipend_stream_merge(
@@ -96,7 +98,7 @@ def stipend_stream_merge(
 ) -> DataFrame:
     """Current reports kept up to date from a stream of export rows."""
     stream = read_stream(spark, source_dir, "stipend_reports", max_files)
-    return run_upsert_pipeline(stream, work_dir, "report_id", "exported_at", lambda t: t)
+    return run_upsert_pipeline(stream, work_dir, "report_id", "exported_at", None)
 
 
 def stipend_stream_rejects(
