@@ -77,15 +77,36 @@ def _em_step(data: DataFrame, m: Mixture, total: float, step: int) -> Mixture:
     return Mixture((r0 / total, r1 / total), (m0, m1), (v0, v1), float(s["ll"]), step)
 
 
+def _over_relaxed(start: Mixture, update: Mixture, eta: float) -> Mixture | None:
+    """``start + eta * (update - start)`` in (weight, means, variances), or None outside the space."""
+    w1 = start.weight[1] + eta * (update.weight[1] - start.weight[1])
+    mean = tuple(a + eta * (b - a) for a, b in zip(start.mean, update.mean))
+    var = tuple(a + eta * (b - a) for a, b in zip(start.variance, update.variance))
+    if not 0.0 < w1 < 1.0 or min(var) <= VARIANCE_FLOOR:
+        return None
+    return Mixture((1.0 - w1, w1), mean, var, -math.inf, 0)
+
+
 def fit_two_gaussians(
-    values: DataFrame, value: str, weight: str, max_iter: int = 500, tol: float = 1e-9
+    values: DataFrame,
+    value: str,
+    weight: str,
+    max_iter: int = 500,
+    tol: float = 1e-9,
+    accelerate: bool = True,
 ) -> Mixture:
     """Fit the mixture to ``value`` weighted by ``weight`` (rows with null value ignored).
 
-    Stops when the log-likelihood per unit weight changes by less than
-    ``tol`` or after ``max_iter`` EM steps (one distributed pass each).
-    ``values`` should be pre-aggregated per distinct value; it is
-    checkpointed once so that every pass rescans the same rows.
+    With ``accelerate`` the EM update is over-relaxed adaptively (Salakhutdinov
+    and Roweis, 2003): the next point lies ``eta`` times the EM update away,
+    ``eta`` doubles after every step that raises the likelihood, and a step
+    that lowers it falls back to the plain EM point with ``eta`` reset to 1.
+    Mixtures whose likelihood is a long shallow ridge then converge in a
+    fraction of the plain EM steps.  The fit stops when the log-likelihood
+    per unit weight rises by less than ``tol`` or after ``max_iter`` E-steps
+    (one distributed pass each).  ``values`` should be pre-aggregated per
+    distinct value; it is checkpointed once so that every pass rescans the
+    same rows.
     """
     data = values.select(F.col(value).cast("double").alias("x"), F.col(weight).cast("double").alias("w")).filter(
         F.col("x").isNotNull() & (F.col("w") > 0)
@@ -102,12 +123,34 @@ def fit_two_gaussians(
     total = float(start["total"])
     variance = max(float(start["square"]) - float(start["mean"]) ** 2, VARIANCE_FLOOR)
     q = start["q"]
-    model = Mixture((0.5, 0.5), (float(q[0]), float(q[1])), (variance, variance), -math.inf, 0)
-    for step in range(1, max_iter + 1):
-        previous = model.log_likelihood
-        model = _em_step(data, model, total, step)
-        if abs(model.log_likelihood - previous) / total < tol:
+    point = Mixture((0.5, 0.5), (float(q[0]), float(q[1])), (variance, variance), -math.inf, 0)
+    # ``update`` is the EM update of ``point``; its log-likelihood is that of ``point``.
+    update = _em_step(data, point, total, 1)
+    steps, eta = 1, 1.0
+    while steps < max_iter:
+        proposal = _over_relaxed(point, update, eta) if accelerate and eta > 1.0 else None
+        target = proposal if proposal is not None else _plain(update)
+        following = _em_step(data, target, total, steps + 1)
+        steps += 1
+        if proposal is not None and following.log_likelihood < update.log_likelihood:
+            eta = 1.0
+            target = _plain(update)
+            if steps >= max_iter:
+                break
+            following = _em_step(data, target, total, steps + 1)
+            steps += 1
+        elif accelerate:
+            eta *= 2.0
+        gain = (following.log_likelihood - update.log_likelihood) / total
+        point, update = target, following
+        if abs(gain) < tol:
             break
+    # One more EM update from the last point, which never lowers the likelihood.
+    model = Mixture(update.weight, update.mean, update.variance, update.log_likelihood, steps)
     if model.mean[0] > model.mean[1]:
         model = Mixture(model.weight[::-1], model.mean[::-1], model.variance[::-1], model.log_likelihood, model.iterations)
     return model
+
+
+def _plain(update: Mixture) -> Mixture:
+    return Mixture(update.weight, update.mean, update.variance, -math.inf, 0)

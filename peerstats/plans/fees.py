@@ -141,7 +141,7 @@ def fee_basis_mixture(
     current: DataFrame,
     fee_low: float = FEE_LOW,
     fee_high: float = FEE_HIGH,
-    max_iter: int = 60,
+    max_iter: int = 200,
 ) -> DataFrame:
     """Split positive parsed fees into a per-semester and a per-year component.
 
@@ -152,9 +152,10 @@ def fee_basis_mixture(
     log fees weighted by their report counts, which has the same likelihood
     as the rows themselves; the counts are a map-side combined aggregate.
 
-    The likelihood of these fees is a long, shallow ridge, and EM creeps
-    along it; ``max_iter`` bounds the run, and since the start is fixed the
-    result is the same for the same data and ``max_iter``.
+    The likelihood of these fees is a long, shallow ridge that plain EM
+    climbs in hundreds of steps; the fit over-relaxes the EM update
+    adaptively and so converges in far fewer.  The start is fixed, so the
+    result is the same for the same data.
 
     Every report with a positive fee is kept: those inside the bounds are
     labelled by their more probable component, the lower one being
@@ -169,7 +170,7 @@ def fee_basis_mixture(
     )
     inside = (F.col("fee") > F.lit(fee_low)) & (F.col("fee") < F.lit(fee_high))
     distinct = fees.filter(inside).groupBy("log_fee").agg(F.count(F.lit(1)).alias("n_reports"))
-    model = fit_two_gaussians(distinct, "log_fee", "n_reports", max_iter=max_iter, tol=1e-7)
+    model = fit_two_gaussians(distinct, "log_fee", "n_reports", max_iter=max_iter, tol=1e-6)
     p_year = F.when(inside, high_probability(F.col("log_fee"), model))
     basis = (
         F.when(~inside, F.lit("out_of_range"))

@@ -225,7 +225,7 @@ def test_two_gaussian_em_matches_numpy(spark):
     x = np.round(np.concatenate([rng.normal(6.3, 0.3, 400), rng.normal(7.4, 0.2, 250)]), 2)
     values, counts = np.unique(x, return_counts=True)
     df = spark.createDataFrame([(float(a), int(c)) for a, c in zip(values, counts)], "x double, n long").repartition(5)
-    model = fit_two_gaussians(df, "x", "n", max_iter=25, tol=0.0)
+    model = fit_two_gaussians(df, "x", "n", max_iter=25, tol=0.0, accelerate=False)
     pi, mu, v = _numpy_em(values, counts.astype(float), 25)
     assert model.iterations == 25
     assert np.allclose(model.weight, pi, rtol=1e-9)
@@ -241,3 +241,20 @@ def test_name_clusters_on_tables_match_brute_force(spark, data_root):
         names = [r[0] for r in reports.select("university").collect()]
         got = {(r["university"], r["cluster"], r["n_rows"]) for r in name_clusters(reports, "university").collect()}
         assert got == _brute_clusters(names), folder
+
+
+def test_accelerated_em_reaches_the_converged_optimum(spark):
+    import numpy as np
+
+    from peerstats.operators.mixture import fit_two_gaussians
+
+    # Made-up overlapping components, whose likelihood ridge plain EM climbs slowly.
+    rng = np.random.default_rng(8)
+    x = np.round(np.concatenate([rng.normal(6.4, 0.45, 700), rng.normal(7.3, 0.35, 300)]), 2)
+    values, counts = np.unique(x, return_counts=True)
+    df = spark.createDataFrame([(float(a), int(c)) for a, c in zip(values, counts)], "x double, n long")
+    fast = fit_two_gaussians(df, "x", "n", max_iter=400, tol=1e-10)
+    pi, mu, v = _numpy_em(values, counts.astype(float), 5000)
+    assert fast.iterations < 400
+    assert np.allclose(fast.mean, mu, rtol=1e-3)
+    assert np.allclose(fast.weight, pi, atol=2e-3)
