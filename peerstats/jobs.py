@@ -321,6 +321,10 @@ def rent_burden_by_wave(spark: SparkSession, source_dir: str) -> DataFrame:
     return survey.rent_burden_by_wave(_survey(spark, source_dir), survey.minimum_stipends(spark))
 
 
+def cohort_rent_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    return survey.cohort_rent_change(_survey(spark, source_dir), survey.minimum_stipends(spark))
+
+
 def first_four_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     return survey.first_k_cohorts(_cohorts(spark, source_dir), 4)
 

@@ -398,6 +398,26 @@ SELECT g.wave, g.stipend_term, g.degree, g.n, g.median_rent, m.min_stipend,
        g.median_rent / ((m.min_stipend - 2346.0) / 12.0) AS rent_ratio_net
 FROM g JOIN m ON g.stipend_term = m.stipend_term AND g.degree = m.degree"""
 
+COHORT_RENT_CHANGE_SQL = f"""WITH {_SURVEY},
+w AS (SELECT year(started_at AT TIME ZONE 'UTC')::INT AS wave, {_term('stipend_term')} AS stipend_term,
+             {_degree('status')} AS degree, rent
+      FROM survey_clean WHERE stipend_term IS NOT NULL),
+g AS (SELECT wave, stipend_term, degree, count(rent)::BIGINT AS n_rent, median(rent) AS median_rent
+      FROM w GROUP BY ALL HAVING wave IS NOT NULL AND count(rent) >= 10),
+s AS (SELECT stipend_term, degree, count(*)::BIGINT AS n_waves, min(wave) AS first_wave, max(wave) AS latest_wave,
+             arg_min(n_rent, wave) AS first_n_rent, arg_max(n_rent, wave) AS latest_n_rent,
+             arg_min(median_rent, wave) AS first_median_rent, arg_max(median_rent, wave) AS latest_median_rent
+      FROM g GROUP BY ALL),
+m AS (SELECT stipend_term, degree, min_stipend::DOUBLE AS min_stipend
+      FROM (VALUES ('12 month', 'Doctoral', 27377), ('12 month', 'Masters', 22233),
+                   ('9 month', 'Doctoral', 20525), ('9 month', 'Masters', 16675)) v(stipend_term, degree, min_stipend)),
+c AS (SELECT s.*, m.min_stipend,
+             CASE WHEN latest_wave > first_wave THEN latest_median_rent - first_median_rent END AS rent_change
+      FROM s JOIN m ON s.stipend_term = m.stipend_term AND s.degree = m.degree)
+SELECT stipend_term, degree, n_waves, first_wave, latest_wave, first_n_rent, latest_n_rent,
+       first_median_rent, latest_median_rent, rent_change, min_stipend, rent_change / (min_stipend / 12.0) AS rent_change_share
+FROM c"""
+
 FIRST_FOUR_COHORTS_SQL = f"""WITH {_SURVEY}, {_COHORTS}
 SELECT * FROM (
   SELECT row_number() OVER (ORDER BY stipend_term ASC NULLS LAST, status ASC NULLS LAST)::BIGINT AS ordinal,
@@ -534,6 +554,7 @@ _REGISTRY = {
     "rent_by_housing_type": RENT_BY_HOUSING_TYPE_SQL,
     "rent_by_wave": RENT_BY_WAVE_SQL,
     "rent_burden_by_wave": RENT_BURDEN_BY_WAVE_SQL,
+    "cohort_rent_change": COHORT_RENT_CHANGE_SQL,
     "peer_fee_waiver_summary": PEER_FEE_WAIVER_SUMMARY_SQL,
     "survey_department_rent": SURVEY_DEPARTMENT_RENT_SQL,
     "survey_daily_counts": SURVEY_DAILY_COUNTS_SQL,

@@ -44,6 +44,8 @@ MIN_STIPENDS: tuple[tuple[str, str, float], ...] = (
 ANNUAL_FEE = 2346.0
 MONTHS_PER_YEAR = 12
 RENT_SHARE_THRESHOLD = 0.35
+# Rent answers a cohort needs in a wave before that wave's median counts.
+MIN_WAVE_RENTS = 10
 
 SURVEY_CLEAN_COLUMNS = (
     "response_id",
@@ -355,3 +357,54 @@ def rent_burden_by_wave(clean: DataFrame, minimums: DataFrame, annual_fee: float
         F.try_divide(F.col("median_rent"), F.col("min_stipend") / month).alias("rent_ratio"),
         F.try_divide(F.col("median_rent"), (F.col("min_stipend") - F.lit(annual_fee)) / month).alias("rent_ratio_net"),
     )
+
+
+def cohort_rent_change(clean: DataFrame, minimums: DataFrame, min_rents: int = MIN_WAVE_RENTS) -> DataFrame:
+    """Per funded cohort, median rent in its first and latest well-answered wave and the change.
+
+    A wave counts for a cohort when at least ``min_rents`` of its responses
+    give a rent.  The change is also stated as a share of the monthly minimum
+    stipend, i.e. how much of the stipend a rent rise took.  A cohort with a
+    single qualifying wave keeps its row with a null change.  The first
+    aggregate shrinks the responses to one row per (wave, cohort) before the
+    second groups those few rows per cohort; the minimum table has a handful
+    of rows and is broadcast.
+    """
+    labelled = clean.filter(F.col("stipend_term").isNotNull()).select(
+        F.year(utc_date(F.col("started_at"))).cast("int").alias("wave"),
+        term_label(F.col("stipend_term")).alias("stipend_term"),
+        degree_label(F.col("status")).alias("degree"),
+        "rent",
+    )
+    per_wave = (
+        labelled.groupBy("wave", "stipend_term", "degree")
+        .agg(F.count("rent").cast("long").alias("n_rent"), F.median("rent").alias("median_rent"))
+        .filter(F.col("wave").isNotNull() & (F.col("n_rent") >= F.lit(min_rents)))
+    )
+    span = per_wave.groupBy("stipend_term", "degree").agg(
+        F.count(F.lit(1)).cast("long").alias("n_waves"),
+        F.min("wave").alias("first_wave"),
+        F.max("wave").alias("latest_wave"),
+        F.min_by("n_rent", "wave").alias("first_n_rent"),
+        F.max_by("n_rent", "wave").alias("latest_n_rent"),
+        F.min_by("median_rent", "wave").alias("first_median_rent"),
+        F.max_by("median_rent", "wave").alias("latest_median_rent"),
+    )
+    change = F.when(
+        F.col("latest_wave") > F.col("first_wave"), F.col("latest_median_rent") - F.col("first_median_rent")
+    )
+    month = F.lit(float(MONTHS_PER_YEAR))
+    return span.join(F.broadcast(minimums), ["stipend_term", "degree"], "inner").select(
+        "stipend_term",
+        "degree",
+        "n_waves",
+        "first_wave",
+        "latest_wave",
+        "first_n_rent",
+        "latest_n_rent",
+        "first_median_rent",
+        "latest_median_rent",
+        change.alias("rent_change"),
+        "min_stipend",
+        F.try_divide(change, F.col("min_stipend") / month).alias("rent_change_share"),
+    )

@@ -53,6 +53,7 @@ PLANNED_JOBS = [
     "rent_burden_vs_threshold",
     "first_four_cohorts",
     "rent_burden_by_wave",
+    "cohort_rent_change",
     "peer_fee_waiver_summary",
     "rent_distribution",
     "rent_density_bandwidth",
