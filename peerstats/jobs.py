@@ -251,6 +251,10 @@ def fee_basis_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     return fees.fee_basis_mixture(_current(spark, source_dir))
 
 
+def fee_basis_by_university(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fees.fee_basis_by_university(_current(spark, source_dir))
+
+
 # ---------------------------------------------------------------- peers and living wages
 
 

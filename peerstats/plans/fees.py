@@ -10,6 +10,7 @@ separates the two with a two-component Gaussian mixture on log fees.
 from __future__ import annotations
 
 import math
+from typing import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -142,6 +143,7 @@ def fee_basis_mixture(
     fee_low: float = FEE_LOW,
     fee_high: float = FEE_HIGH,
     max_iter: int = 200,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Split positive parsed fees into a per-semester and a per-year component.
 
@@ -162,11 +164,14 @@ def fee_basis_mixture(
     ``semester``; those outside are ``out_of_range`` with no probability.
     Output per report: the fee, the basis, the probability that it is a
     yearly amount, and the fitted component medians ``exp(mean)`` in dollars.
+    Columns named in ``keep`` are carried through from the reports.
     """
     from peerstats.operators.mixture import fit_two_gaussians, high_probability
 
-    fees = parsed_fees(current).filter(F.col("fee") > 0).select(
-        "report_id", "fee", F.log(F.col("fee")).alias("log_fee")
+    fees = (
+        current.select("report_id", *keep, fee_amount(F.col("fees")).alias("fee"))
+        .filter(F.col("fee").isNotNull() & ~F.isnan("fee") & (F.col("fee") > 0))
+        .select("report_id", *keep, "fee", F.log(F.col("fee")).alias("log_fee"))
     )
     inside = (F.col("fee") > F.lit(fee_low)) & (F.col("fee") < F.lit(fee_high))
     distinct = fees.filter(inside).groupBy("log_fee").agg(F.count(F.lit(1)).alias("n_reports"))
@@ -179,6 +184,7 @@ def fee_basis_mixture(
     )
     return fees.select(
         "report_id",
+        *keep,
         "fee",
         basis.alias("basis"),
         p_year.alias("p_year"),
@@ -186,3 +192,27 @@ def fee_basis_mixture(
         F.lit(float(math.exp(model.mean[1]))).alias("year_center"),
         F.lit(float(model.weight[1])).alias("year_weight"),
     )
+
+
+def fee_basis_by_university(current: DataFrame, fee_low: float = FEE_LOW, fee_high: float = FEE_HIGH) -> DataFrame:
+    """Per university, how its in-bound positive fees split between the fitted bases.
+
+    The reports are labelled by the fee basis mixture with their university
+    carried along, so no join back to the reports is needed; one aggregate per
+    university follows.  ``year_share`` is the share of the in-bound fees the
+    mixture calls yearly: a share far from 0 and 1 flags a school whose fee
+    answers mix per-semester and per-year amounts.  Out-of-range fees are
+    counted but not shared out.
+    """
+    labelled = fee_basis_mixture(current, fee_low, fee_high, keep=("university",))
+    in_bound = F.col("basis") != F.lit("out_of_range")
+    n_in = F.count(F.when(in_bound, F.lit(1))).cast("long")
+    n_year = F.count(F.when(F.col("basis") == F.lit("year"), F.lit(1))).cast("long")
+    return labelled.groupBy("university").agg(
+        F.count(F.lit(1)).cast("long").alias("n_fees"),
+        n_in.alias("n_in_bounds"),
+        n_year.alias("n_year"),
+        F.count(F.when(~in_bound, F.lit(1))).cast("long").alias("n_out_of_range"),
+        F.try_divide(n_year.cast("double"), n_in.cast("double")).alias("year_share"),
+        F.avg(F.when(in_bound, F.col("p_year"))).alias("mean_p_year"),
+    )

@@ -104,3 +104,37 @@ def test_fee_basis_mixture_separates_semester_and_year(spark):
     assert accuracy > 0.97
     assert all(r["basis"] == "out_of_range" and r["p_year"] is None for r in out if truth[r["report_id"]] == "out_of_range")
     assert 500 < out[0]["semester_center"] < 700 < 1600 < out[0]["year_center"] < 2000
+
+
+def test_fee_basis_by_university_counts_the_mixture_labels(spark):
+    # Made-up fees: school a answers per semester, b per year, c mixes both; a null school, an
+    # out-of-range fee and an unparseable answer are the odd rows.
+    rng = np.random.default_rng(11)
+    rows = []
+    for school, centres in (("a", [600]), ("b", [1800]), ("c", [600, 1800]), (None, [600, 1800])):
+        for k in range(60):
+            rows.append((school, f"${rng.normal(centres[k % len(centres)], 50):.2f}"))
+    rows += [("c", "$52000"), ("a", "not given")]
+    reports = spark.createDataFrame(
+        [(i, u, f, "0.9", "x") for i, (u, f) in enumerate(rows)],
+        "report_id long, university string, fees string, lw_ratio string, gross_pay_12m string",
+    ).withColumn("exported_at", F.current_timestamp())
+    from peerstats.plans.fees import fee_basis_by_university, fee_basis_mixture
+
+    school = {i: u for i, (u, _) in enumerate(rows)}
+    expected = {}
+    for r in fee_basis_mixture(reports).collect():
+        e = expected.setdefault(school[r["report_id"]], {"n_fees": 0, "n_in_bounds": 0, "n_year": 0, "n_out_of_range": 0})
+        e["n_fees"] += 1
+        e["n_out_of_range"] += r["basis"] == "out_of_range"
+        e["n_in_bounds"] += r["basis"] != "out_of_range"
+        e["n_year"] += r["basis"] == "year"
+    got = {r["university"]: r for r in fee_basis_by_university(reports).collect()}
+    assert set(got) == set(expected)
+    for u, e in expected.items():
+        for k, v in e.items():
+            assert got[u][k] == v, (u, k)
+        assert got[u]["year_share"] == pytest.approx(e["n_year"] / e["n_in_bounds"])
+    assert got["a"]["year_share"] == 0.0 and got["b"]["year_share"] == 1.0
+    assert 0.4 < got["c"]["year_share"] < 0.6 and got["c"]["n_out_of_range"] == 1
+    assert got["a"]["n_fees"] == 60
