@@ -4,10 +4,9 @@ Spellings are normalised (case, blanks, a leading ``U of``).  Two spellings
 are linked when their bases agree, the base being the normalised name
 without a trailing `` (ABBR)``, or when one is the abbreviation that exactly
 one base carries (abbreviations shared by several bases link nothing).
-Clusters are the connected components of these links, found by min-label
-propagation over the graph of bases: each round is a join and an
-aggregate, the label table is checkpointed to cut its lineage, and the
-rounds stop when no label changes (at most the graph's diameter).
+Clusters are the connected components of these links, found by contracting
+the graph of bases until no edge is left; each round's tables are
+checkpointed to cut their lineage.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 from peerstats.functions.text import WHITE_SPACE, trim_white_space
 
 _SUFFIX = r"(?s)^(.*) \((.*)\)$"
-MAX_ROUNDS = 100
 
 
 def normalise_name(col: Column) -> Column:
@@ -27,25 +25,45 @@ def normalise_name(col: Column) -> Column:
     return F.regexp_replace(text, r"^u of ", "university of ")
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(v, label)``: the least vertex id reachable from each vertex.
 
     ``vertices`` has column ``v``; ``edges`` has ``src`` and ``dst`` and is
-    treated as undirected.
+    treated as undirected.  Each round contracts the graph: every vertex moves
+    to the member of its closed neighbourhood that comes first in an order
+    drawn anew for the round, edges follow, and edges inside a vertex vanish.
+    A constant share of the vertices disappears per round, so a chain of any
+    length ends after a number of rounds logarithmic in its length.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = vertices.select("v", F.col("v").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("v", "src"), "src").select(F.col("dst").alias("v"), "label")
-        updated = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label")).checkpoint()
-        changed = (
-            updated.join(labels.withColumnRenamed("label", "old"), "v").filter(F.col("label") != F.col("old")).count()
+    roots = vertices.select("v", F.col("v").alias("root")).distinct()
+    live = edges.select("src", "dst").filter("src <> dst").distinct().checkpoint()
+    turn = 0
+    while not live.isEmpty():
+        both = live.unionByName(live.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        place = lambda c: F.struct(F.xxhash64(F.lit(turn), c).alias("h"), F.col(c).alias("to"))
+        moves = (
+            both.groupBy("src")
+            .agg(F.min(place("dst")).alias("best"))
+            .select(F.col("src").alias("old"), F.least("best", place("src"))["to"].alias("new"))
+            .checkpoint()
         )
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+        roots = (
+            roots.join(moves, F.col("root") == F.col("old"), "left")
+            .select("v", F.coalesce("new", "root").alias("root"))
+            .checkpoint()
+        )
+        live = (
+            live.join(moves, F.col("src") == F.col("old"))
+            .select(F.col("new").alias("src"), "dst")
+            .join(moves, F.col("dst") == F.col("old"))
+            .select("src", F.col("new").alias("dst"))
+            .filter("src <> dst")
+            .distinct()
+            .checkpoint()
+        )
+        turn += 1
+    least = roots.groupBy("root").agg(F.min("v").alias("label"))
+    return roots.join(least, "root").select("v", "label")
 
 
 def name_clusters(df: DataFrame, column: str) -> DataFrame:

@@ -258,3 +258,11 @@ def test_accelerated_em_reaches_the_converged_optimum(spark):
     assert fast.iterations < 400
     assert np.allclose(fast.mean, mu, rtol=1e-3)
     assert np.allclose(fast.weight, pi, atol=2e-3)
+
+
+def test_connected_components_of_a_long_chain(spark):
+    n = 3000
+    vertices = spark.range(n + 1).withColumnRenamed("id", "v")
+    edges = spark.range(n).selectExpr("id AS src", "id + 1 AS dst")
+    labels = connected_components(vertices, edges)
+    assert [tuple(r) for r in labels.groupBy("label").count().collect()] == [(0, n + 1)]
