@@ -84,7 +84,8 @@ def language_prototypes(texts: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -
             for text, lang in zip(batch["text"], batch["lang"]):
                 if (vector := profile(text)) is not None:
                     sums[lang] = sums.get(lang, 0) + vector.astype(float)
-        yield pd.DataFrame({"lang": list(sums), "total": [x.tolist() for x in sums.values()]})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "total": [x.tolist() for x in sums.values()]})
 
     totals: dict[str, np.ndarray] = {}
     # The rows are bounded in number by now, and so are the tasks that send their sums.

@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from peerstats.llm.inputs import settled, slices
 from peerstats.llm.tokens import byte_encoder, load_vocabulary
 
-ROUNDS = 1000
-#: How much more a length weighs when none of its pieces is covered than when all are, as an exponent.
-STEEPNESS = 0.5
+ROUNDS = 500
+#: How much more a length weighs when none of its pieces is covered than when all are, as exponents to try.
+STEEPNESS = (0.5, 20.0)
 _PIECES = pa.schema(
     [("doc_id", pa.int64())]
     + [(c, pa.int64()) for c in ("piece", "start", "length", "ids_crc32", "part", "nth")]
@@ -71,7 +71,7 @@ def _filling(length: int, last: np.ndarray) -> tuple[int, ...]:
     return tuple(sorted(pieces, reverse=True))
 
 
-def fractional_cover(counts: np.ndarray, rounds: int = ROUNDS) -> dict[tuple[int, ...], float]:
+def fractional_cover(counts: np.ndarray, rounds: int, steepness: float) -> dict[tuple[int, ...], float]:
     """How often to use which filling, nearly least in total, so that every length is covered.
 
     ``counts`` is indexed by length.  Each round weighs the lengths by how little
@@ -82,10 +82,10 @@ def fractional_cover(counts: np.ndarray, rounds: int = ROUNDS) -> dict[tuple[int
     need = counts.astype(float)
     covered = np.zeros(len(counts))
     uses: dict[tuple[int, ...], float] = {}
-    for turn in range(1, rounds + 1):
+    for turn in range(1, rounds + 1 if len(lengths) else 1):
         behind = 1 - covered[lengths] / need[lengths]
         values = np.zeros(len(counts))
-        values[lengths] = lengths * np.exp(STEEPNESS * (behind - behind.max())) * (behind > 0)
+        values[lengths] = lengths * np.exp(steepness * (behind - behind.max())) * (behind > 0)
         _, last = knapsack(values)
         for length in lengths[::-1].tolist():
             missing = need[length] * turn / rounds - covered[length]
@@ -101,9 +101,14 @@ def fractional_cover(counts: np.ndarray, rounds: int = ROUNDS) -> dict[tuple[int
 
 def pack_lengths(counts: np.ndarray, rounds: int = ROUNDS) -> list[tuple[int, tuple[int, ...]]]:
     """``(times, pieces)`` that use every piece of the histogram ``counts`` exactly once."""
+    plans = [_rounded(counts, fractional_cover(counts, rounds, steepness)) for steepness in STEEPNESS]
+    return min(plans, key=lambda plan: sum(times for times, _ in plan))
+
+
+def _rounded(counts: np.ndarray, uses: dict[tuple[int, ...], float]) -> list[tuple[int, tuple[int, ...]]]:
+    """Whole uses of the fillings, the most used first, and single sequences for what they leave."""
     left = counts.astype(np.int64).copy()
     plan: list[tuple[int, tuple[int, ...]]] = []
-    uses = fractional_cover(left, rounds)
     for filling, times in sorted(uses.items(), key=lambda x: (-x[1], x[0])):
         pieces, each = np.unique(filling, return_counts=True)
         whole = int(min(np.floor(times), (left[pieces] // each).min()))

@@ -103,7 +103,7 @@ def _least_broadcast(scored: DataFrame) -> int:
         if held > MAX_BROADCAST_WORDS:
             break
         least = row["step"]
-    return 1 << 62 if least is None else int(np.floor(2 ** ((least - 1) / 8))) + (least > 0)
+    return 1 << 62 if least is None else int(2 ** ((least - 1) / 8)) + 1
 
 
 def score_documents(documents: DataFrame, is_training: Column) -> DataFrame:
