@@ -15,9 +15,11 @@ of fixed size.  Only those summaries are shuffled, never the words of the texts.
 from __future__ import annotations
 
 import os
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 
 from peerstats.llm.inputs import slices
 
-TABLE_WORDS = 300_000
+TABLE_WORDS = 400_000
 LONGEST_KEPT = 48
 #: The only places at which odd spacing is cut: one blank with text on both sides.
 SINGLE_BLANK = regex.compile(r"(?<=\S) (?=\S)")
@@ -54,6 +56,16 @@ def _library(vocabulary: str):
     return tokenizer
 
 
+def _byte_letters() -> dict[int, str]:
+    """The printable characters by which byte-level vocabularies write bytes: itself, or the next from 256 on."""
+    own = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (b for b in range(256) if b not in own)
+    return {b: chr(b) for b in own} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+BYTE_LETTERS = _byte_letters()
+
+
 class _OddSpacing(Exception):
     pass
 
@@ -77,14 +89,22 @@ class _Pieces(dict):
             if all(x and not x[0].isspace() and not x[-1].isspace() for x in lines):
                 new_line = self.starts["\n"]
                 return self[lines[0]] + b"".join(new_line + self.starts[x] for x in lines[1:])
-        if piece[-1:] in (",", ".") and piece[:-1].isalpha():
-            ids = self[piece[:-1]] + self.starts[piece[-1]]
+        if piece.isalpha():
+            ids = self.encode_letters(piece)
         else:
+            stem = piece.rstrip(punctuation)
+            if stem != piece and stem.isalpha():
+                return self[stem] + self.starts[piece[len(stem) :]]
             ids = self.encode(piece)
         if len(self) < TABLE_WORDS and len(piece) <= LONGEST_KEPT:
             self[piece] = ids
         return ids
 
+    def encode_letters(self, word: str) -> bytes:
+        """Ids of a run of letters: one pre-token, so only the merges are asked for."""
+        written = (self.lead + word).encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(written)]).tobytes()
+
 
 class ByteEncoder:
     """Ids of a byte-level vocabulary whose pre-tokens take one leading blank."""
