@@ -30,6 +30,9 @@ from peerstats.sources.tables import run_dir
 #: Values per word for each selector from 1 on; their width is 60 bits divided by their number.
 PER_WORD = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60)
 BLOCK_IDS = 1 << 16
+_LIMITS = np.array([1 << b for b in range(64)], dtype=np.uint64)
+#: Bits that small values take, which is much faster to look up than to search for.
+_SMALL_WIDTHS = np.searchsorted(_LIMITS, np.arange(1 << 16, dtype=np.uint64), side="right").astype(np.uint8)
 _BLOCK = pa.schema(
     [("part", pa.int64()), ("start", pa.int64()), ("n_ids", pa.int64())]
     + [("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("words", pa.binary())]
@@ -43,8 +46,10 @@ def pack_words(values: np.ndarray) -> np.ndarray:
     n = len(values)
     if not n:
         return np.zeros(0, dtype=np.uint64)
-    limits = np.array([1 << b for b in range(64)], dtype=np.uint64)
-    widths = np.searchsorted(limits, values, side="right").astype(np.uint8)
+    if values.max() < len(_SMALL_WIDTHS):
+        widths = _SMALL_WIDTHS[values]
+    else:
+        widths = np.searchsorted(_LIMITS, values, side="right").astype(np.uint8)
     selector = np.where(widths > 60, 0, 1).astype(np.uint8)
     widest, span = widths, 1
     for s, count in enumerate(PER_WORD[1:], start=2):
@@ -57,7 +62,7 @@ def pack_words(values: np.ndarray) -> np.ndarray:
         fits = widest <= 60 // count
         if not fits.any() and count > 3:
             break
-        selector[: len(fits)][fits] = s
+        np.maximum(selector[: len(fits)], fits.view(np.uint8) * np.uint8(s), out=selector[: len(fits)])
     jumps = np.array((1, *PER_WORD), dtype=np.uint8)[selector].tolist()
     at, starts = 0, []
     while at < n:

@@ -102,7 +102,10 @@ class _Pieces(dict):
 
     def encode_letters(self, word: str) -> bytes:
         """Ids of a run of letters: one pre-token, so only the merges are asked for."""
-        written = (self.lead + word).encode().decode("latin-1").translate(BYTE_LETTERS)
+        if word.isascii():
+            written = BYTE_LETTERS[32] + word if self.lead else word
+        else:
+            written = (self.lead + word).encode().decode("latin-1").translate(BYTE_LETTERS)
         return array("I", [t.id for t in self.tokenizer.model.tokenize(written)]).tobytes()
 
 
