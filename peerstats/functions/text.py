@@ -30,10 +30,6 @@ def remove_all(col: Column, pattern: str) -> Column:
     return F.regexp_replace(col, pattern, "")
 
 
-def replace_all(col: Column, pattern: str, replacement: str) -> Column:
-    """Replace every match of ``pattern`` (Java replacement syntax)."""
-    return F.regexp_replace(col, pattern, replacement)
-
 
 def _escape_replacement(text: str) -> str:
     return text.replace("\\", "\\\\").replace("$", "\\$")
@@ -85,10 +81,6 @@ def parse_decimal(col: Column) -> Column:
     return F.regexp_extract(col, DECIMAL, 1).try_cast("double")
 
 
-def nan_to_null(col: Column) -> Column:
-    """NaN becomes null so that aggregates skip it, as missing values are."""
-    return F.nanvl(col, F.lit(None).cast("double"))
-
 
 def trim_white_space(col: Column) -> Column:
     """Remove leading and trailing white space (any Unicode white space)."""

@@ -22,6 +22,7 @@ from peerstats.sources.tables import (
     STIPEND_CLASSES,
     STIPEND_REPORTS,
     SURVEY_RESPONSES,
+    UNIVERSITIES,
     output_dir,
     read_table,
     write_table,
@@ -46,8 +47,9 @@ def _corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, ANSWER_CORRECTIONS)
 
 
-def _survey(spark: SparkSession, source_dir: str) -> DataFrame:
-    return survey.clean_survey(_responses(spark, source_dir), _corrections(spark, source_dir))
+def _survey(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """The corrected survey with the named answers only."""
+    return survey.clean_survey(_responses(spark, source_dir), _corrections(spark, source_dir), columns)
 
 
 def _clean(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,7 +61,7 @@ def _fees_clean(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return survey.rent_by_cohort(_survey(spark, source_dir))
+    return survey.rent_by_cohort(_survey(spark, source_dir, "stipend_term", "status", "rent_text"))
 
 
 # ---------------------------------------------------------------- stipend reports
@@ -280,6 +282,17 @@ def focal_living_wage_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
     return living_wage.focal_living_wage_ratio(institution_living_wage_ratios(spark, source_dir))
 
 
+def computed_living_wage_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The peer benchmark with the focal ratio computed from its stipend classes."""
+    peer_ratios = living_wage_by_university(spark, source_dir)
+    return stipends.computed_living_wage_benchmark(peer_ratios, focal_living_wage_ratio(spark, source_dir))
+
+
+def lw_ratio_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Living-wage ratios of the cleaned reports per state of the institution."""
+    return stipends.lw_ratio_by_state(_clean(spark, source_dir), read_table(spark, source_dir, UNIVERSITIES))
+
+
 # ---------------------------------------------------------------- survey
 
 
@@ -293,7 +306,7 @@ def apply_answer_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def survey_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     """The typed, corrected survey table, written under the shared folder."""
-    table = survey.survey_clean_table(_survey(spark, source_dir))
+    table = survey.survey_clean_table(_survey(spark, source_dir, *survey.CLEAN_ANSWERS))
     return write_table(table, output_dir(spark, source_dir, "survey_clean"))
 
 
@@ -302,11 +315,11 @@ def rent_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rent_by_cohort_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return survey.rent_by_cohort_quartiles(_survey(spark, source_dir))
+    return survey.rent_by_cohort_quartiles(_survey(spark, source_dir, "stipend_term", "status", "rent_text"))
 
 
 def rent_median_by_cohort_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    return survey.rent_median_by_cohort_approx(_survey(spark, source_dir))
+    return survey.rent_median_by_cohort_approx(_survey(spark, source_dir, "stipend_term", "status", "rent_text"))
 
 
 def tidy_cohort_labels(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -322,11 +335,11 @@ def rent_burden_vs_threshold(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rent_burden_by_wave(spark: SparkSession, source_dir: str) -> DataFrame:
-    return survey.rent_burden_by_wave(_survey(spark, source_dir), survey.minimum_stipends(spark))
+    return survey.rent_burden_by_wave(_survey(spark, source_dir, "stipend_term", "status", "rent_text"), survey.minimum_stipends(spark))
 
 
 def cohort_rent_change(spark: SparkSession, source_dir: str) -> DataFrame:
-    return survey.cohort_rent_change(_survey(spark, source_dir), survey.minimum_stipends(spark))
+    return survey.cohort_rent_change(_survey(spark, source_dir, "stipend_term", "status", "rent_text"), survey.minimum_stipends(spark))
 
 
 def first_four_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -334,31 +347,31 @@ def first_four_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rent_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return survey.rent_distribution(_survey(spark, source_dir))
+    return survey.rent_distribution(_survey(spark, source_dir, "rent_text"))
 
 
 def rent_density_bandwidth(spark: SparkSession, source_dir: str) -> DataFrame:
-    return survey.rent_density_bandwidth(_survey(spark, source_dir))
+    return survey.rent_density_bandwidth(_survey(spark, source_dir, "rent_text"))
 
 
 def rent_density_binned(spark: SparkSession, source_dir: str) -> DataFrame:
-    return survey.rent_density_binned(_survey(spark, source_dir))
+    return survey.rent_density_binned(_survey(spark, source_dir, "rent_text"))
 
 
 def rent_quantile_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return survey.rent_quantile_profile(_survey(spark, source_dir))
+    return survey.rent_quantile_profile(_survey(spark, source_dir, "rent_text"))
 
 
 def rent_by_housing_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    return survey.rent_by_housing_type(_survey(spark, source_dir))
+    return survey.rent_by_housing_type(_survey(spark, source_dir, "housing_type", "rent_text"))
 
 
 def rent_by_wave(spark: SparkSession, source_dir: str) -> DataFrame:
-    return survey.rent_by_wave(_survey(spark, source_dir))
+    return survey.rent_by_wave(_survey(spark, source_dir, "rent_text"))
 
 
 def survey_department_rent(spark: SparkSession, source_dir: str) -> DataFrame:
-    return survey.survey_department_rent(_survey(spark, source_dir))
+    return survey.survey_department_rent(_survey(spark, source_dir, "department", "rent_text"))
 
 
 def survey_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -374,13 +387,12 @@ def survey_row_ordinal(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _stream(name: str):
     def run(spark: SparkSession, source_dir: str) -> DataFrame:
-        from peerstats.sources.tables import run_dir
         from peerstats.streaming import pipelines
 
-        return getattr(pipelines, name)(spark, source_dir, run_dir(spark, name))
+        return getattr(pipelines, name)(spark, source_dir, output_dir(spark, source_dir, f"streams/{name}"))
 
     run.__name__ = name
-    run.__doc__ = f"Run the ``{name}`` pipeline over all available input in a fresh run folder."
+    run.__doc__ = f"Run the ``{name}`` pipeline over all input that it hasn't read yet, from its own checkpoint."
     return run
 
 
@@ -429,7 +441,7 @@ def report_refresh(spark: SparkSession, source_dir: str, concurrency: int = REFR
     first = level(
         {
             "current_reports": stipends.current_reports(_reports(spark, source_dir)),
-            "survey_clean": survey.survey_clean_table(_survey(spark, source_dir)),
+            "survey_clean": survey.survey_clean_table(_survey(spark, source_dir, *survey.CLEAN_ANSWERS)),
             "peer_fee_benchmark": peers.peer_fee_benchmark(read_table(spark, source_dir, SCHOOL_FEES)),
             "institution_living_wage_ratios": living_wage.institution_living_wage_ratios(
                 read_table(spark, source_dir, STIPEND_CLASSES), read_table(spark, source_dir, LIVING_WAGES)

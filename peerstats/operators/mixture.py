@@ -1,11 +1,11 @@
 """Two-component Gaussian mixture of one weighted variable, fitted by EM.
 
-Each EM step is one global aggregate (weighted sums of responsibilities,
-values and squares) over the distinct values and their weights, so the
-work per step is one distributed pass and only eight numbers reach the
-Spark driver.  The start is deterministic: means at the weighted 25% and
-75% quantiles, both variances the overall variance, equal weights.  The
-result therefore does not depend on how the input is partitioned.
+The values are counted in bins of fixed number, one distributed aggregate, and
+EM runs on the bins' mean values and weights until the likelihood stops
+rising.  What reaches the Spark driver depends on the number of bins alone.
+The start is deterministic: means at the weighted 25% and 75% quantiles, both
+variances the overall variance, equal weights.  The result therefore does not
+depend on how the input is partitioned.
 """
 
 from __future__ import annotations
@@ -13,10 +13,12 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VARIANCE_FLOOR = 1e-9
+BINS = 4096
 _HALF_LOG_2PI = 0.5 * math.log(2 * math.pi)
 
 
@@ -48,109 +50,41 @@ def high_probability(x: Column, m: Mixture) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(a - b))
 
 
-def _log_density(x: Column, m: Mixture) -> Column:
-    a, b = _log_terms(x, m)
-    top = F.greatest(a, b)
-    return top + F.log(F.exp(a - top) + F.exp(b - top))
-
-
-def _em_step(data: DataFrame, m: Mixture, total: float, step: int) -> Mixture:
-    """One EM update of ``m``; the returned log-likelihood is that of ``m`` itself."""
-    x, w = F.col("x"), F.col("w")
-    r = high_probability(x, m)
-    s = data.agg(
-        F.sum(w * _log_density(x, m)).alias("ll"),
-        F.sum(w * r).alias("r1"),
-        F.sum(w * r * x).alias("x1"),
-        F.sum(w * r * x * x).alias("xx1"),
-        F.sum(w * x).alias("x_all"),
-        F.sum(w * x * x).alias("xx_all"),
-    ).first()
-    r1 = float(s["r1"])
-    r0 = total - r1
-    if r0 <= 0 or r1 <= 0:
-        raise ValueError("one component lost all weight")
-    m1 = float(s["x1"]) / r1
-    m0 = (float(s["x_all"]) - float(s["x1"])) / r0
-    v1 = max(float(s["xx1"]) / r1 - m1 * m1, VARIANCE_FLOOR)
-    v0 = max((float(s["xx_all"]) - float(s["xx1"])) / r0 - m0 * m0, VARIANCE_FLOOR)
-    return Mixture((r0 / total, r1 / total), (m0, m1), (v0, v1), float(s["ll"]), step)
-
-
-def _over_relaxed(start: Mixture, update: Mixture, eta: float) -> Mixture | None:
-    """``start + eta * (update - start)`` in (weight, means, variances), or None outside the space."""
-    w1 = start.weight[1] + eta * (update.weight[1] - start.weight[1])
-    mean = tuple(a + eta * (b - a) for a, b in zip(start.mean, update.mean))
-    var = tuple(a + eta * (b - a) for a, b in zip(start.variance, update.variance))
-    if not 0.0 < w1 < 1.0 or min(var) <= VARIANCE_FLOOR:
-        return None
-    return Mixture((1.0 - w1, w1), mean, var, -math.inf, 0)
-
-
-def fit_two_gaussians(
-    values: DataFrame,
-    value: str,
-    weight: str,
-    max_iter: int = 500,
-    tol: float = 1e-9,
-    accelerate: bool = True,
-) -> Mixture:
-    """Fit the mixture to ``value`` weighted by ``weight`` (rows with null value ignored).
-
-    With ``accelerate`` the EM update is over-relaxed adaptively (Salakhutdinov
-    and Roweis, 2003): the next point lies ``eta`` times the EM update away,
-    ``eta`` doubles after every step that raises the likelihood, and a step
-    that lowers it falls back to the plain EM point with ``eta`` reset to 1.
-    Mixtures whose likelihood is a long shallow ridge then converge in a
-    fraction of the plain EM steps.  The fit stops when the log-likelihood
-    per unit weight rises by less than ``tol`` or after ``max_iter`` E-steps
-    (one distributed pass each).  ``values`` should be pre-aggregated per
-    distinct value; it is checkpointed once so that every pass rescans the
-    same rows.
+def fit_two_gaussians(values: DataFrame, value: str, weight: str, tol: float = 1e-12, bins: int = BINS) -> Mixture:
+    """Fit the mixture to ``value`` weighted by ``weight`` (rows with a null value or no weight ignored).
+
+    A value is replaced by the mean of its bin, which moves it by less than the
+    range of the values over ``bins``.  EM never lowers the likelihood, so it
+    ends once a step raises the log-likelihood per unit weight by less than ``tol``.
     """
-    data = values.select(F.col(value).cast("double").alias("x"), F.col(weight).cast("double").alias("w")).filter(
-        F.col("x").isNotNull() & (F.col("w") > 0)
-    ).checkpoint()
-    x, w = F.col("x"), F.col("w")
-    start = data.agg(
-        F.sum(w).alias("total"),
-        (F.sum(w * x) / F.sum(w)).alias("mean"),
-        (F.sum(w * x * x) / F.sum(w)).alias("square"),
-        F.percentile(x, [0.25, 0.75], w.cast("long")).alias("q"),
-    ).first()
-    if start is None or not start["total"]:
+    data = values.select(F.col(value).cast("double").alias("x"), F.col(weight).cast("double").alias("w"))
+    data = data.filter(F.col("x").isNotNull() & ~F.isnan("x") & (F.col("w") > 0))
+    low, high = data.agg(F.min("x"), F.max("x")).first()
+    if low is None:
         raise ValueError("no values to fit")
-    total = float(start["total"])
-    variance = max(float(start["square"]) - float(start["mean"]) ** 2, VARIANCE_FLOOR)
-    q = start["q"]
-    point = Mixture((0.5, 0.5), (float(q[0]), float(q[1])), (variance, variance), -math.inf, 0)
-    # ``update`` is the EM update of ``point``; its log-likelihood is that of ``point``.
-    update = _em_step(data, point, total, 1)
-    steps, eta = 1, 1.0
-    while steps < max_iter:
-        proposal = _over_relaxed(point, update, eta) if accelerate and eta > 1.0 else None
-        target = proposal if proposal is not None else _plain(update)
-        following = _em_step(data, target, total, steps + 1)
-        steps += 1
-        if proposal is not None and following.log_likelihood < update.log_likelihood:
-            eta = 1.0
-            target = _plain(update)
-            if steps >= max_iter:
-                break
-            following = _em_step(data, target, total, steps + 1)
-            steps += 1
-        elif accelerate:
-            eta *= 2.0
-        gain = (following.log_likelihood - update.log_likelihood) / total
-        point, update = target, following
-        if abs(gain) < tol:
+    bin_of = F.floor((F.col("x") - F.lit(low)) * F.lit(bins / max(high - low, VARIANCE_FLOOR)))
+    counted = data.groupBy(bin_of.alias("bin")).agg(F.sum("w").alias("w"), (F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("x"))
+    rows = np.array(sorted((r["x"], r["w"]) for r in counted.collect()))
+    return _fit(rows[:, 0], rows[:, 1], tol)
+
+
+def _fit(x: np.ndarray, w: np.ndarray, tol: float) -> Mixture:
+    total, cumulated = w.sum(), np.cumsum(w)
+    mean = np.array([x[np.searchsorted(cumulated, p * total)] for p in (0.25, 0.75)])
+    spread = max((w * x * x).sum() / total - ((w * x).sum() / total) ** 2, VARIANCE_FLOOR)
+    share, variance, before, steps = np.full(2, 0.5), np.full(2, spread), -np.inf, 0
+    while True:
+        logs = np.log(share) - 0.5 * np.log(variance) - _HALF_LOG_2PI - (x[:, None] - mean) ** 2 / (2 * variance)
+        density = np.logaddexp(logs[:, 0], logs[:, 1])
+        likelihood = float((w * density).sum())
+        if likelihood - before < tol * total:
             break
-    # One more EM update from the last point, which never lowers the likelihood.
-    model = Mixture(update.weight, update.mean, update.variance, update.log_likelihood, steps)
-    if model.mean[0] > model.mean[1]:
-        model = Mixture(model.weight[::-1], model.mean[::-1], model.variance[::-1], model.log_likelihood, model.iterations)
-    return model
-
-
-def _plain(update: Mixture) -> Mixture:
-    return Mixture(update.weight, update.mean, update.variance, -math.inf, 0)
+        before, steps = likelihood, steps + 1
+        parts = np.exp(logs - density[:, None]) * w[:, None]
+        sizes = np.maximum(parts.sum(axis=0), 1e-300)
+        share = np.maximum(sizes / total, 1e-300)
+        mean = (parts * x[:, None]).sum(axis=0) / sizes
+        variance = np.maximum((parts * (x[:, None] - mean) ** 2).sum(axis=0) / sizes, VARIANCE_FLOOR)
+    order = np.argsort(mean, kind="stable")
+    pair = lambda v: tuple(v[order].tolist())
+    return Mixture(pair(share), pair(mean), pair(variance), likelihood, steps)

@@ -38,8 +38,14 @@ def version_history(df: DataFrame, key: str, order: str, tracked: Sequence[str])
     and ``changed`` lists the ``tracked`` columns, in the given order, whose
     value differs from the previous version (null equals null).
     """
-    distinct = df.select(key, order, *tracked).dropDuplicates([key, order])
     w = Window.partitionBy(key).orderBy(order)
+    # Repeated rows are told by their neighbour, which needs no shuffle beside that of the windows.
+    distinct = (
+        df.select(key, order, *tracked)
+        .withColumn("__repeats", (F.row_number().over(w) > 1) & F.lag(F.col(order)).over(w).eqNullSafe(F.col(order)))
+        .filter(~F.col("__repeats"))
+        .drop("__repeats")
+    )
     prev = {c: F.lag(F.col(c)).over(w) for c in tracked}
     flags = [F.when(~F.col(c).eqNullSafe(prev[c]), F.lit(c)) for c in tracked]
     first = F.row_number().over(w) == 1

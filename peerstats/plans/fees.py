@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from peerstats.functions.amounts import fee_amount, fee_text_present, pay_amount, ratio_value
 from peerstats.functions.categories import DEPARTMENT_RULES_BROAD, add_subject_column
+from peerstats.operators.quantiles import with_medians
 from peerstats.operators.stats import PROFILE_PROBS, exact_quantiles, quantile_profile, with_scalars
 from peerstats.plans.stipends import FOCAL_UNIVERSITY, LW_RATIO_HIGH, LW_RATIO_LOW, ratio_in_bounds, text_present
 
@@ -112,12 +113,9 @@ def focal_fee_lookup(by_university: DataFrame, focal: str = FOCAL_UNIVERSITY) ->
 
 def fee_share_of_pay(clean: DataFrame) -> DataFrame:
     """Median share of parsed pay taken by the parsed fee, per university."""
-    return (
-        clean.filter(F.col("overall_pay").isNotNull() & (F.col("overall_pay") > 0))
-        .withColumn("share", F.col("fees") / F.col("overall_pay"))
-        .groupBy("university")
-        .agg(F.count(F.lit(1)).cast("long").alias("n"), F.median("share").alias("median_share"))
-    )
+    paid = clean.filter(F.col("overall_pay") > 0).withColumn("share", F.col("fees") / F.col("overall_pay"))
+    counted = paid.groupBy("university").agg(F.count(F.lit(1)).cast("long").alias("n"))
+    return with_medians(counted, paid, "university", {"median_share": "share"})
 
 
 def fee_vs_living_wage(lw_by_university: DataFrame, by_university: DataFrame) -> DataFrame:
@@ -142,7 +140,6 @@ def fee_basis_mixture(
     current: DataFrame,
     fee_low: float = FEE_LOW,
     fee_high: float = FEE_HIGH,
-    max_iter: int = 200,
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Split positive parsed fees into a per-semester and a per-year component.
@@ -150,14 +147,8 @@ def fee_basis_mixture(
     Fits a two-component Gaussian mixture to ``log(fee)`` by EM on the fees
     strictly inside the cleaning bounds, so that a handful of parse outliers
     (pay typed into the fee field) cannot claim a component of their own.
-    Reported fees repeat (500, 1000, ...), so the fit runs on the distinct
-    log fees weighted by their report counts, which has the same likelihood
-    as the rows themselves; the counts are a map-side combined aggregate.
-
-    The likelihood of these fees is a long, shallow ridge that plain EM
-    climbs in hundreds of steps; the fit over-relaxes the EM update
-    adaptively and so converges in far fewer.  The start is fixed, so the
-    result is the same for the same data.
+    The fit runs on the log fees counted in fixed bins and always to
+    convergence; the start is fixed, so the same data give the same result.
 
     Every report with a positive fee is kept: those inside the bounds are
     labelled by their more probable component, the lower one being
@@ -175,7 +166,7 @@ def fee_basis_mixture(
     )
     inside = (F.col("fee") > F.lit(fee_low)) & (F.col("fee") < F.lit(fee_high))
     distinct = fees.filter(inside).groupBy("log_fee").agg(F.count(F.lit(1)).alias("n_reports"))
-    model = fit_two_gaussians(distinct, "log_fee", "n_reports", max_iter=max_iter, tol=1e-6)
+    model = fit_two_gaussians(distinct, "log_fee", "n_reports")
     p_year = F.when(inside, high_probability(F.col("log_fee"), model))
     basis = (
         F.when(~inside, F.lit("out_of_range"))

@@ -403,7 +403,7 @@ w AS (SELECT year(started_at AT TIME ZONE 'UTC')::INT AS wave, {_term('stipend_t
              {_degree('status')} AS degree, rent
       FROM survey_clean WHERE stipend_term IS NOT NULL),
 g AS (SELECT wave, stipend_term, degree, count(rent)::BIGINT AS n_rent, median(rent) AS median_rent
-      FROM w GROUP BY ALL HAVING wave IS NOT NULL AND count(rent) >= 10),
+      FROM w GROUP BY ALL HAVING wave IS NOT NULL AND count(rent) >= 1),
 s AS (SELECT stipend_term, degree, count(*)::BIGINT AS n_waves, min(wave) AS first_wave, max(wave) AS latest_wave,
              arg_min(n_rent, wave) AS first_n_rent, arg_max(n_rent, wave) AS latest_n_rent,
              arg_min(median_rent, wave) AS first_median_rent, arg_max(median_rent, wave) AS latest_median_rent

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from peerstats.functions.amounts import pay_amount, ratio_value
 from peerstats.functions.categories import DEPARTMENT_RULES, add_subject_column
+from peerstats.functions.text import trim_white_space
+from peerstats.operators.quantiles import with_medians
 from peerstats.operators.stats import (
     PROFILE_PROBS,
     QUARTILE_PROBS,
@@ -143,6 +145,52 @@ def living_wage_benchmark(
     )
 
 
+def computed_living_wage_benchmark(peers: DataFrame, focal: DataFrame, name: str = FOCAL_UNIVERSITY) -> DataFrame:
+    """The benchmark with the focal institution's ratios taken from ``focal`` (``location``, ``lw_ratio``).
+
+    Every focal row is set beside the peers; the quartiles are the peers' alone.
+    """
+    stats = peers.agg(exact_quantiles("avg_lw_ratio", QUARTILE_PROBS).alias("q")).select(
+        *[c.alias(n) for n, c in quartile_columns(F.col("q")).items()]
+    )
+    rows = peers.select(
+        "university", F.lit(None).cast("string").alias("location"), "avg_lw_ratio", "n", F.lit(False).alias("is_focal")
+    ).unionByName(
+        focal.select(
+            F.lit(name).alias("university"),
+            "location",
+            F.col("lw_ratio").alias("avg_lw_ratio"),
+            F.lit(None).cast("long").alias("n"),
+            F.lit(True).alias("is_focal"),
+        )
+    )
+    out = with_scalars(rows, stats, ["q25", "q50", "q75"])
+    return out.withColumn("band", quartile_band(F.col("avg_lw_ratio"), F.col("q25"), F.col("q50"), F.col("q75")))
+
+
+def lw_ratio_by_state(clean: DataFrame, universities: DataFrame) -> DataFrame:
+    """Cleaned ratios per state, the state taken from the institution's listed location.
+
+    Names are compared without case, outer white space and a trailing ``(...)``.
+    Reports of a university that fits no listed institution, or several, and
+    of one without a state in its location, form the group of the null state.
+    """
+    plain = lambda c: F.regexp_replace(trim_white_space(F.lower(c)), r"(?s)\s*\([^()]*\)$", "")
+    listed = (
+        universities.groupBy(plain(F.col("institution")).alias("key"))
+        .agg(F.count(F.lit(1)).alias("n_listed"), F.min("location").alias("location"))
+        .filter(F.col("n_listed") == 1)
+    )
+    state = F.when(F.instr("location", ",") > 0, trim_white_space(F.substring_index("location", ",", -1)))
+    joined = clean.withColumn("key", plain(F.col("university"))).join(listed, "key", "left").withColumn("state", state)
+    summary = joined.groupBy("state").agg(
+        F.count_distinct(F.when(F.col("n_listed") == 1, F.col("key"))).cast("long").alias("n_universities"),
+        F.count(F.lit(1)).cast("long").alias("n_reports"),
+        F.avg("lw_ratio").alias("avg_lw_ratio"),
+    )
+    return with_medians(summary, joined, "state", {"median_lw_ratio": "lw_ratio"})
+
+
 def department_lw_summary(clean: DataFrame) -> DataFrame:
     """Ratio level and spread per subject (null subject is a group)."""
     return clean.groupBy("department_clean").agg(
@@ -182,13 +230,15 @@ def department_benchmark(clean: DataFrame) -> DataFrame:
 
 def university_pay_summary(clean: DataFrame) -> DataFrame:
     """Per university: rows, median pay, and median, least and greatest ratio."""
-    return clean.groupBy("university").agg(
+    summary = clean.groupBy("university").agg(
         F.count(F.lit(1)).cast("long").alias("n"),
-        F.median("overall_pay").alias("median_pay"),
-        F.median("lw_ratio").alias("median_lw_ratio"),
         F.min("lw_ratio").alias("min_lw_ratio"),
         F.max("lw_ratio").alias("max_lw_ratio"),
     )
+    medians = {"median_pay": "overall_pay", "median_lw_ratio": "lw_ratio"}
+    return with_medians(summary, clean, "university", medians).select(
+        "university", "n", "median_pay", "median_lw_ratio", "min_lw_ratio", "max_lw_ratio"
+    )
 
 
 def lw_ratio_by(clean: DataFrame, key: str) -> DataFrame:

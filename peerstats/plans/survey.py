@@ -44,8 +44,6 @@ MIN_STIPENDS: tuple[tuple[str, str, float], ...] = (
 ANNUAL_FEE = 2346.0
 MONTHS_PER_YEAR = 12
 RENT_SHARE_THRESHOLD = 0.35
-# Rent answers a cohort needs in a wave before that wave's median counts.
-MIN_WAVE_RENTS = 10
 
 SURVEY_CLEAN_COLUMNS = (
     "response_id",
@@ -58,6 +56,8 @@ SURVEY_CLEAN_COLUMNS = (
     "rent",
     "corrected",
 )
+# Answers that the typed survey table keeps.
+CLEAN_ANSWERS = ("submitted_at", "department", "status", "stipend_term", "rent_text")
 
 
 def utc_date(ts: F.Column) -> F.Column:
@@ -107,30 +107,35 @@ def apply_answer_corrections(responses: DataFrame, corrections: DataFrame) -> Da
     )
 
 
-def clean_survey(responses: DataFrame, corrections: DataFrame) -> DataFrame:
+def clean_survey(responses: DataFrame, corrections: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """One row per response with corrections applied and rent parsed.
 
-    Keeps every export column (raw ``rent_text`` included) and adds
-    ``rent`` and ``corrected``.  A corrected rent is parsed from its
-    corrected value with the strict number rule.
+    Keeps ``response_id``, ``started_at`` and the named export columns, or all
+    of them if none is named, and adds ``rent`` (if ``rent_text`` is kept) and
+    ``corrected`` (whether any kept answer was).  Columns are chosen before
+    repeated rows are removed, so the others are neither read nor shuffled.  A
+    corrected rent is parsed from its corrected value with the strict number rule.
     """
-    base = distinct_responses(rent_column(responses))
-    applied = latest_corrections(corrections).filter(F.col("question").isin(*CORRECTABLE))
+    base = rent_column(responses)
+    if columns:
+        base = base.select("response_id", "started_at", *columns)
+    base = distinct_responses(base)
+    kept = [q for q in CORRECTABLE if q in base.columns]
+    applied = latest_corrections(corrections).filter(F.col("question").isin(*kept))
     wide = applied.groupBy("response_id").agg(
-        *[F.max(F.when(F.col("question") == q, F.lit(True))).alias(f"__has_{q}") for q in CORRECTABLE],
-        *[F.max(F.when(F.col("question") == q, F.col("value_after"))).alias(f"__val_{q}") for q in CORRECTABLE],
+        *[F.max(F.when(F.col("question") == q, F.lit(True))).alias(f"__has_{q}") for q in kept],
+        *[F.max(F.when(F.col("question") == q, F.col("value_after"))).alias(f"__val_{q}") for q in kept],
     )
-    joined = base.join(wide, "response_id", "left")
     fixed = {
-        q: F.when(F.col(f"__has_{q}"), F.col(f"__val_{q}")).otherwise(F.col(q))
-        for q in ("department", "status", "stipend_term")
+        q: F.when(F.col(f"__has_{q}"), F.col(f"__val_{q}")).otherwise(F.col(q)) for q in kept if q != "rent_text"
     }
-    rent = F.when(F.col("__has_rent_text"), parse_decimal(F.col("__val_rent_text"))).otherwise(
-        rent_amount(F.col("rent_text"))
-    )
-    corrected = F.coalesce(F.greatest(*[F.col(f"__has_{q}") for q in CORRECTABLE]), F.lit(False))
-    helpers = [f"__has_{q}" for q in CORRECTABLE] + [f"__val_{q}" for q in CORRECTABLE]
-    return joined.withColumns({**fixed, "rent": rent, "corrected": corrected}).drop(*helpers)
+    if "rent_text" in kept:
+        fixed["rent"] = F.when(F.col("__has_rent_text"), parse_decimal(F.col("__val_rent_text"))).otherwise(
+            rent_amount(F.col("rent_text"))
+        )
+    fixed["corrected"] = F.coalesce(*[F.col(f"__has_{q}") for q in kept], F.lit(False))
+    helpers = [f"__has_{q}" for q in kept] + [f"__val_{q}" for q in kept]
+    return base.join(wide, "response_id", "left").withColumns(fixed).drop(*helpers)
 
 
 def survey_clean_table(clean: DataFrame) -> DataFrame:
@@ -359,7 +364,7 @@ def rent_burden_by_wave(clean: DataFrame, minimums: DataFrame, annual_fee: float
     )
 
 
-def cohort_rent_change(clean: DataFrame, minimums: DataFrame, min_rents: int = MIN_WAVE_RENTS) -> DataFrame:
+def cohort_rent_change(clean: DataFrame, minimums: DataFrame, min_rents: int = 1) -> DataFrame:
     """Per funded cohort, median rent in its first and latest well-answered wave and the change.
 
     A wave counts for a cohort when at least ``min_rents`` of its responses

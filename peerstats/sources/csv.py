@@ -88,15 +88,20 @@ def rename_checked(df: DataFrame, renames: Mapping[str, str]) -> DataFrame:
     return df.withColumnsRenamed(dict(renames))
 
 
+def _without_empty_text(df: DataFrame) -> DataFrame:
+    """Quoted empty fields read as missing, as unquoted ones do."""
+    return df.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) if t == "string" else F.col(f"`{c}`") for c, t in df.dtypes])
+
+
 def read_peer_fees_csv(spark: SparkSession, path: str) -> DataFrame:
     """The peer fee list: ``school, location, semester_fee, waiver`` (names lower-cased)."""
-    df = read_csv(spark, path, PEER_FEES_SCHEMA)
+    df = _without_empty_text(read_csv(spark, path, PEER_FEES_SCHEMA))
     return df.toDF(*[c.lower() for c in df.columns])
 
 
 def read_stipend_export_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """A stipend export with its spaced headers, renamed to the table's column names."""
-    df = read_csv(spark, path, STIPEND_EXPORT_SCHEMA, multi_line=multi_line)
+    df = _without_empty_text(read_csv(spark, path, STIPEND_EXPORT_SCHEMA, multi_line=multi_line))
     return rename_checked(df, STIPEND_EXPORT_RENAMES)
 
 
@@ -134,8 +139,3 @@ def read_csv_back(spark: SparkSession, path: str, schema: T.StructType, null_val
         .option("nullValue", null_value)
         .csv(path)
     )
-
-
-def to_text_columns(df: DataFrame) -> DataFrame:
-    """Cast every column to text (for exports that declare an all-text schema)."""
-    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])

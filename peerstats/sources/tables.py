@@ -18,6 +18,7 @@ ANSWER_CORRECTIONS = "answer_corrections"
 SCHOOL_FEES = "school_fees"
 STIPEND_CLASSES = "stipend_classes"
 LIVING_WAGES = "living_wages"
+UNIVERSITIES = "universities"
 
 # The stipend export's columns, in export order.
 STIPEND_COLUMNS = (
@@ -37,6 +38,27 @@ STIPEND_COLUMNS = (
     "exported_at",
 )
 
+_SURVEY_TEXT = (
+    "consent department status stipend_term program_year funding_source housing_type household_size second_job "
+    "rent_text utilities_text comments"
+)
+# Columns and types that the free-text exports must have; amounts are text until a job parses them.
+DECLARED = {
+    STIPEND_REPORTS: {
+        **dict.fromkeys(STIPEND_COLUMNS, "string"),
+        "report_id": "bigint",
+        "submitted_at": "timestamp",
+        "exported_at": "timestamp",
+    },
+    SURVEY_RESPONSES: {
+        **dict.fromkeys(_SURVEY_TEXT.split(), "string"),
+        "response_id": "bigint",
+        "started_at": "timestamp",
+        "submitted_at": "timestamp",
+        "progress_pct": "int",
+    },
+}
+
 
 def table_path(source_dir: str, name: str) -> str:
     """Location of table ``name`` inside ``source_dir``."""
@@ -44,8 +66,13 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one raw input table."""
-    return spark.read.parquet(table_path(source_dir, name))
+    """Read one raw input table; an export that lacks a declared column or has it in another type fails."""
+    table = spark.read.parquet(table_path(source_dir, name))
+    found = dict(table.dtypes)
+    wrong = {c: found.get(c) for c, kind in DECLARED.get(name, {}).items() if found.get(c) != kind}
+    if wrong:
+        raise ValueError(f"{name} differs from its declared schema: {wrong}")
+    return table
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -61,12 +88,12 @@ def shared_dir(spark: SparkSession) -> str:
     Spark driver must all be able to reach it, so a machine-local temporary
     folder is never substituted.
     """
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    found = spark.sparkContext.getCheckpointDir()  # a folder of this session alone
+    if found:
+        return found.rstrip("/")
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
 
 

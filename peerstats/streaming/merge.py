@@ -92,22 +92,26 @@ def merge_snapshots(
     key: str = "report_id",
     order: str = "exported_at",
 ) -> DataFrame:
-    """Apply every snapshot newer than the last commit to the table at ``table_dir``.
+    """Apply every snapshot file that hasn't been applied yet to the table at ``table_dir``.
 
-    Only rows with ``order`` beyond the committed ``through`` are read (the
-    filter reaches the Parquet scan), so a rerun after a stop resumes where
-    the last commit ended and re-applying a snapshot changes nothing.
-    Returns the current table.
+    ``snapshots`` must come from files.  Applied files are listed under
+    ``_files`` after their rows are committed, so a snapshot may arrive in parts
+    or late.  A stop between the two steps only applies files again, which
+    changes nothing.  Returns the current table.
     """
+    # A file that was replaced counts as new.
+    file = F.concat_ws("@", "_metadata.file_path", F.unix_micros("_metadata.file_modification_time").cast("string"))
+    pending = snapshots.withColumn("__file", file)
+    try:
+        applied = spark.read.schema("__file string").json(f"{table_dir}/_files")
+        pending = pending.join(applied, "__file", "left_anti")
+    except AnalysisException:
+        pass  # nothing applied yet
     commit = last_commit(spark, table_dir)
-    pending = snapshots
-    if commit is not None:
-        # A literal bound, folded by Catalyst, so the filter reaches the scan.
-        pending = snapshots.filter(F.col(order) > F.timestamp_micros(F.lit(commit[1])))
-    has_new = pending.select(order).limit(1).count() > 0
-    if not has_new:
-        if commit is None:
-            return latest_versions(snapshots, key, order)
-        return read_version(spark, table_dir, commit[0])
+    files = pending.select("__file").distinct().checkpoint()
+    if files.isEmpty():
+        return latest_versions(snapshots, key, order) if commit is None else read_version(spark, table_dir, commit[0])
     version = 1 if commit is None else commit[0] + 1
-    return upsert_version(spark, pending, table_dir, version, key, order)
+    current = upsert_version(spark, pending.select(snapshots.columns), table_dir, version, key, order)
+    files.write.mode("append").json(f"{table_dir}/_files")
+    return current

@@ -161,28 +161,43 @@ def snapshot_changes_stream(
     return read_published(spark, out_dir)
 
 
-def _survey_derive(corrections: DataFrame, tail: Derive) -> Derive:
-    return lambda table: tail(survey.clean_survey(table, corrections))
+def _survey_pipeline(
+    spark: SparkSession, source_dir: str, work_dir: str, max_files: Optional[int], tail: Derive
+) -> DataFrame:
+    """Keep responses current and publish ``tail`` of the corrected survey.
+
+    Corrections may arrive after the last response, so the result is published
+    again at the end of a run whenever they differ from those it was made with.
+    """
+    out_dir = f"{work_dir}/corrected"
+
+    def publish(table: DataFrame) -> None:
+        corrections = spark.read.parquet(table_path(source_dir, "answer_corrections"))
+        mark, n = corrections.select(F.bit_xor(F.xxhash64(*corrections.columns)), F.count(F.lit(1))).first()
+        last = last_commit(spark, out_dir)
+        through = ((mark or 0) + 31 * n + 961 * table.count()) % (1 << 62)
+        if last is None or last[1] != through:
+            version = 1 if last is None else last[0] + 1
+            tail(survey.clean_survey(table, corrections)).write.mode("overwrite").parquet(f"{out_dir}/v={version}")
+            commit_version(spark, out_dir, version, through)
+
+    stream = read_stream(spark, source_dir, "survey_responses", max_files)
+    publish(run_upsert_pipeline(stream, work_dir, "response_id", "started_at", None, survey.distinct_responses))
+    return read_published(spark, out_dir)
 
 
 def survey_stream_clean(
     spark: SparkSession, source_dir: str, work_dir: str, max_files: Optional[int] = None
 ) -> DataFrame:
-    """The typed survey table kept current as responses arrive; corrections re-applied each batch."""
-    stream = read_stream(spark, source_dir, "survey_responses", max_files)
-    corrections = spark.read.parquet(table_path(source_dir, "answer_corrections"))
-    derive = _survey_derive(corrections, survey.survey_clean_table)
-    return run_upsert_pipeline(stream, work_dir, "response_id", "started_at", derive, prepare=survey.distinct_responses)
+    """The typed survey table, kept current as responses and corrections arrive."""
+    return _survey_pipeline(spark, source_dir, work_dir, max_files, survey.survey_clean_table)
 
 
 def rent_by_cohort_stream(
     spark: SparkSession, source_dir: str, work_dir: str, max_files: Optional[int] = None
 ) -> DataFrame:
-    """Cohort rent summary recomputed over all responses so far, after each batch."""
-    stream = read_stream(spark, source_dir, "survey_responses", max_files)
-    corrections = spark.read.parquet(table_path(source_dir, "answer_corrections"))
-    derive = _survey_derive(corrections, survey.rent_by_cohort)
-    return run_upsert_pipeline(stream, work_dir, "response_id", "started_at", derive, prepare=survey.distinct_responses)
+    """Cohort rent summary, kept current as responses and corrections arrive."""
+    return _survey_pipeline(spark, source_dir, work_dir, max_files, survey.rent_by_cohort)
 
 
 def survey_daily_counts_stream(

@@ -1,5 +1,6 @@
 """Operators without reference SQL, checked against brute-force versions and exact round trips."""
 
+import datetime as dt
 import os
 import random
 import re
@@ -10,7 +11,7 @@ from pyspark.sql import types as T
 from peerstats.operators.clusters import connected_components, name_clusters
 from peerstats.operators.ordinal import row_ordinal
 from peerstats.sources import csv as csv_io
-from peerstats.sources.tables import shared_dir
+from peerstats.sources.tables import read_table, shared_dir
 
 
 def test_row_ordinal_matches_sorted_position(spark):
@@ -176,7 +177,6 @@ def test_stipend_export_reader_rejects_changed_header(spark, tmp_path):
 
 def test_cleaned_table_reads_only_needed_columns(spark, data_root):
     from peerstats.plans import stipends
-    from peerstats.sources.tables import read_table
 
     reports = read_table(spark, os.path.join(data_root, "sf0.001"), "stipend_reports")
     clean = stipends.stipends_clean(stipends.current_reports(reports))
@@ -216,7 +216,7 @@ def _numpy_em(x, w, steps):
     return pi, mu, v
 
 
-def test_two_gaussian_em_matches_numpy(spark):
+def test_two_gaussian_fit_matches_a_long_em_run(spark):
     import numpy as np
 
     from peerstats.operators.mixture import fit_two_gaussians
@@ -225,16 +225,14 @@ def test_two_gaussian_em_matches_numpy(spark):
     x = np.round(np.concatenate([rng.normal(6.3, 0.3, 400), rng.normal(7.4, 0.2, 250)]), 2)
     values, counts = np.unique(x, return_counts=True)
     df = spark.createDataFrame([(float(a), int(c)) for a, c in zip(values, counts)], "x double, n long").repartition(5)
-    model = fit_two_gaussians(df, "x", "n", max_iter=25, tol=0.0, accelerate=False)
-    pi, mu, v = _numpy_em(values, counts.astype(float), 25)
-    assert model.iterations == 25
-    assert np.allclose(model.weight, pi, rtol=1e-9)
-    assert np.allclose(model.mean, mu, rtol=1e-9)
-    assert np.allclose(model.variance, v, rtol=1e-9)
+    model = fit_two_gaussians(df, "x", "n")
+    pi, mu, v = _numpy_em(values, counts.astype(float), 5000)
+    assert np.allclose(model.weight, pi, rtol=1e-4)
+    assert np.allclose(model.mean, mu, rtol=1e-4)
+    assert np.allclose(model.variance, v, rtol=1e-3)
 
 
 def test_name_clusters_on_tables_match_brute_force(spark, data_root):
-    from peerstats.sources.tables import read_table
 
     for folder in ("sf0.001", "odd"):
         reports = read_table(spark, os.path.join(data_root, folder), "stipend_reports")
@@ -243,7 +241,7 @@ def test_name_clusters_on_tables_match_brute_force(spark, data_root):
         assert got == _brute_clusters(names), folder
 
 
-def test_accelerated_em_reaches_the_converged_optimum(spark):
+def test_overlapping_components_are_fitted_to_convergence(spark):
     import numpy as np
 
     from peerstats.operators.mixture import fit_two_gaussians
@@ -253,9 +251,8 @@ def test_accelerated_em_reaches_the_converged_optimum(spark):
     x = np.round(np.concatenate([rng.normal(6.4, 0.45, 700), rng.normal(7.3, 0.35, 300)]), 2)
     values, counts = np.unique(x, return_counts=True)
     df = spark.createDataFrame([(float(a), int(c)) for a, c in zip(values, counts)], "x double, n long")
-    fast = fit_two_gaussians(df, "x", "n", max_iter=400, tol=1e-10)
+    fast = fit_two_gaussians(df, "x", "n")
     pi, mu, v = _numpy_em(values, counts.astype(float), 5000)
-    assert fast.iterations < 400
     assert np.allclose(fast.mean, mu, rtol=1e-3)
     assert np.allclose(fast.weight, pi, atol=2e-3)
 
@@ -266,3 +263,100 @@ def test_connected_components_of_a_long_chain(spark):
     edges = spark.range(n).selectExpr("id AS src", "id + 1 AS dst")
     labels = connected_components(vertices, edges)
     assert [tuple(r) for r in labels.groupBy("label").count().collect()] == [(0, n + 1)]
+
+
+def _reports(rows):
+    """Made-up reports: id, snapshot day and pay."""
+    return [(i, dt.datetime(2020, 1, day), pay) for i, day, pay in rows]
+
+
+def test_snapshot_merge_takes_split_and_late_snapshots(spark, tmp_path):
+    from peerstats.streaming.merge import merge_snapshots
+
+    source, table = str(tmp_path / "reports.parquet"), str(tmp_path / "table")
+    schema = "report_id long, exported_at timestamp, pay string"
+    arrivals = [
+        [(1, 10, "a"), (2, 10, "a")],
+        [(3, 10, "a"), (1, 10, "a")],  # the rest of the newest snapshot
+        [(4, 5, "a"), (2, 5, "old")],  # an older snapshot, late
+        [(2, 20, "new")],
+    ]
+    for rows in arrivals:
+        spark.createDataFrame(_reports(rows), schema).coalesce(1).write.mode("append").parquet(source)
+        for _ in range(2):  # again with nothing new
+            current = merge_snapshots(spark, spark.read.parquet(source), table)
+            current = {r["report_id"]: r["pay"] for r in current.collect()}
+    assert current == {1: "a", 2: "new", 3: "a", 4: "a"}
+    assert len([f for f in os.listdir(table) if f.startswith("v=")]) == len(arrivals)
+
+
+def test_survey_profile_reads_only_the_rent_answer(spark, data_root):
+    from peerstats import jobs
+
+    plan = jobs.rent_quantile_profile(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    schemas = [line.split("ReadSchema: ")[1] for line in plan.splitlines() if "survey_responses" in line and "ReadSchema" in line]
+    assert schemas and all(s.startswith("struct<response_id:bigint,started_at:timestamp,rent_text:string>") for s in schemas)
+
+
+def test_grouped_quantiles_match_numpy_with_a_hot_group(spark):
+    import numpy as np
+
+    from peerstats.operators.quantiles import grouped_quantiles
+
+    rng = np.random.default_rng(1)
+    groups = {"hot": rng.normal(size=5000), "small": np.array([3.0, 1.0]), None: rng.integers(0, 4, 101).astype(float)}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("empty", None), ("hot", None)]
+    probs = [0.0, 0.1, 0.5, 0.77, 1.0]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(7)
+    got = {r["g"]: r["q"] for r in grouped_quantiles(df, "g", "v", probs, "q").collect()}
+    assert got.keys() == groups.keys()
+    for g, values in groups.items():
+        assert np.allclose(got[g], np.quantile(values, probs))
+
+
+def test_raw_export_with_another_schema_fails(spark, tmp_path):
+    spark.range(3).withColumnRenamed("id", "report_id").write.parquet(str(tmp_path / "stipend_reports.parquet"))
+    try:
+        read_table(spark, str(tmp_path), "stipend_reports")
+    except ValueError as error:
+        assert "university" in str(error)
+    else:
+        raise AssertionError("an export without the declared columns was read")
+
+
+def test_quoted_empty_text_reads_as_missing(spark, tmp_path):
+    (tmp_path / "fees.csv").write_text('School,location,semester_fee,waiver\nAlder,"",1,""\n')
+    assert csv_io.read_peer_fees_csv(spark, str(tmp_path / "fees.csv")).first()["waiver"] is None
+
+
+def test_version_history_shuffles_once(spark, data_root):
+    from peerstats import jobs
+
+    plan = jobs.report_versions(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_state_summary_of_made_up_universities(spark):
+    from peerstats.plans.stipends import lw_ratio_by_state
+
+    clean = spark.createDataFrame(
+        [("Alder University (AU)", 1.0), (" alder university", 2.0), ("Birch", 0.5), ("Twice", 0.7), (None, 0.9), ("No Place", 0.8)],
+        "university string, lw_ratio double",
+    )
+    listed = [("Alder University", "Town, AA"), ("BIRCH", "City, BB"), ("Twice", "X, CC"), ("twice ", "Y, DD"), ("No Place", None)]
+    got = lw_ratio_by_state(clean, spark.createDataFrame(listed, "institution string, location string")).collect()
+    rows = {r["state"]: (r["n_universities"], r["n_reports"], r["avg_lw_ratio"], r["median_lw_ratio"]) for r in got}
+    assert rows.pop(None) == (1, 3, (0.7 + 0.9 + 0.8) / 3, 0.8)
+    assert rows == {"AA": (1, 2, 1.5, 1.5), "BB": (1, 1, 0.5, 0.5)}
+
+
+def test_computed_benchmark_sets_focal_rows_beside_the_peers(spark):
+    from peerstats.plans.stipends import computed_living_wage_benchmark
+
+    peers = spark.createDataFrame([("A", 1.0, 2), ("B", 2.0, 3), ("C", 3.0, 4)], "university string, avg_lw_ratio double, n long")
+    focal = spark.createDataFrame([("Town, AA", 2.1), ("City, BB", None)], "location string, lw_ratio double")
+    rows = computed_living_wage_benchmark(peers, focal, "F").orderBy("university", "location").collect()
+    assert [(r["university"], r["location"], r["band"], r["is_focal"]) for r in rows] == [
+        ("A", None, 1, False), ("B", None, 2, False), ("C", None, 4, False), ("F", "City, BB", None, True), ("F", "Town, AA", 3, True),
+    ]
+    assert {(r["q25"], r["q50"], r["q75"]) for r in rows} == {(1.5, 2.0, 2.5)}

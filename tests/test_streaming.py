@@ -59,3 +59,25 @@ def test_stream_restart_matches_batch(spark, data_root, name, table, batch_job,
     # Replaying with nothing new changes nothing.
     again = run(spark, src, os.path.join(work, "job"), max_files=2)
     assert compare_rows(spark_rows(again.select(*expected.columns)), spark_rows(expected)) is None
+
+
+def test_corrections_after_the_last_response_are_applied(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    src = os.path.join(tempfile.mkdtemp(prefix="stream-late-"), "src")
+    work = os.path.join(os.path.dirname(src), "job")
+    corrections = spark.read.parquet(os.path.join(source, "answer_corrections.parquet"))
+    cut = corrections.select(F.percentile_approx("corrected_at", 0.5)).first()[0]
+    target = os.path.join(src, "answer_corrections.parquet")
+    corrections.filter(F.col("corrected_at") <= cut).write.parquet(target)
+    _write_chunks(spark, source, src, "survey_responses", range(CHUNKS))
+    before = pipelines.survey_stream_clean(spark, src, work).filter("corrected").count()
+    corrections.filter(F.col("corrected_at") > cut).write.mode("append").parquet(target)
+    after = pipelines.survey_stream_clean(spark, src, work)
+    assert after.filter("corrected").count() > before
+    assert compare_rows(spark_rows(after), spark_rows(jobs.survey_clean(spark, source))) is None
+
+
+def test_registered_streams_resume_from_their_own_checkpoint(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    first = jobs.stipend_stream_merge(spark, source).inputFiles()
+    assert jobs.stipend_stream_merge(spark, source).inputFiles() == first
