@@ -94,8 +94,9 @@ class _Pieces(dict):
         else:
             stem = piece.rstrip(punctuation)
             if stem != piece and stem.isalpha():
-                return self[stem] + self.starts[piece[len(stem) :]]
-            ids = self.encode(piece)
+                ids = self[stem] + self.starts[piece[len(stem) :]]
+            else:
+                ids = self.encode(piece)
         if len(self) < TABLE_WORDS and len(piece) <= LONGEST_KEPT:
             self[piece] = ids
         return ids
