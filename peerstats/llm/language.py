@@ -97,8 +97,9 @@ def language_prototypes(texts: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -
 def language_of(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
     """Struct ``(lang, score)``: the closest language and its cosine, cut off at 0 and 1.
 
-    A text that is null or has no letter is ``und`` with score 0, and so is
-    every text when no language was learned.  Ties go to the first language by name.
+    A text that is null or has no letter is ``und`` with score 0.  When no
+    language was learned, the others have a null language and score 0.  Ties go
+    to the first language by name.
     """
     names, matrix = list(prototypes), np.array(list(prototypes.values()), dtype=np.float32)
 
@@ -107,9 +108,9 @@ def language_of(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
         for texts in parts:
             found = []
             for text in texts:
-                vector = profile(text) if names else None
-                if vector is None:
-                    found.append((UNDETERMINED, 0.0))
+                vector = profile(text)
+                if vector is None or not names:
+                    found.append((UNDETERMINED if vector is None else None, 0.0))
                 else:
                     cosines = matrix @ vector
                     best = int(cosines.argmax())
