@@ -29,8 +29,9 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents with a language; those whose text is null or has no letter go."""
     found = language.language_of(F.col("text"), language.language_prototypes(docs))
-    kept = docs.withColumn("language of the text", found).filter(F.col("language of the text.lang") != language.UNDETERMINED)
-    return kept.select(docs.columns)
+    marked = docs.withColumn("language of the text", found)
+    lang = F.coalesce(F.col("language of the text.lang"), F.lit(""))  # null if no document names a language
+    return marked.filter(lang != language.UNDETERMINED).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
