@@ -57,6 +57,25 @@ def _tail(z: float) -> float:
     return 0.5 * math.erfc(z / math.sqrt(2))
 
 
+def _change_tail(pairs: int, changes: int) -> float:
+    """Probability that ordinary text has at least ``changes`` class changes in ``pairs`` neighbouring pairs.
+
+    It counts as 1 for no more changes than are expected.
+    """
+    if changes <= pairs * TEXT_CHANGE_RATE:
+        return 1.0
+    total = 0.0
+    for i in range(changes, pairs + 1):
+        term = math.exp(
+            math.lgamma(pairs + 1) - math.lgamma(i + 1) - math.lgamma(pairs - i + 1)
+            + i * math.log(TEXT_CHANGE_RATE) + (pairs - i) * math.log(1 - TEXT_CHANGE_RATE)
+        )
+        total += term
+        if term <= total * 1e-16:  # the terms only fall from here on
+            break
+    return min(1.0, total)
+
+
 def randomness(text: str) -> tuple[float, float]:
     """How well ``text`` passes for random, and its p-value as ordinary text.
 
@@ -78,27 +97,21 @@ def randomness(text: str) -> tuple[float, float]:
     changes = sum(a != b for a, b in zip(classes, classes[1:]))
     runs = 1.0 if not change else _tail(((n - 1) * change - changes) / math.sqrt((n - 1) * change * max(1 - change, 0.05)))
 
-    places = [alphabet.index(c) if c in alphabet else 0 for c in text]
+    place = {c: i for i, c in enumerate(alphabet)}
+    places = [place[c] for c in text]
     mean = sum(places) / n
     power = sum((p - mean) ** 2 for p in places)
     together = sum((a - mean) * (b - mean) for a, b in zip(places, places[1:]))
     serial = 2 * _tail(abs(together / power) * math.sqrt(n)) if power else 0.0
 
-    ordinary = sum(
-        math.exp(
-            math.lgamma(n) - math.lgamma(i + 1) - math.lgamma(n - i)
-            + i * math.log(TEXT_CHANGE_RATE) + (n - 1 - i) * math.log(1 - TEXT_CHANGE_RATE)
-        )
-        for i in range(changes, min(n, changes + 200))
-    )
-    return 3 * min(uniform, runs, serial), min(1.0, ordinary)
+    return 3 * min(uniform, runs, serial), _change_tail(n - 1, changes)
 
 
 def random_strings(text: str) -> list[Span]:
     """Strings of ``text`` that pass for random, false finds controlled over the whole text."""
     tested = []
     for m in CANDIDATE.finditer(text):
-        random, ordinary = randomness(m[0][:4096])
+        random, ordinary = randomness(m[0])
         tested.append((ordinary if random >= LEAST_RANDOM else 1.0, m.start(), m.end()))
     if not tested:
         return []
