@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerstats.plans import fees, living_wage, peers, stipends, survey
+from peerstats.plans import fees, living_wage, peers, schools, stipends, survey
 from peerstats.operators import versions
 from peerstats.sources import csv as csv_io
 from peerstats.sources.tables import (
     ANSWER_CORRECTIONS,
     LIVING_WAGES,
+    RESPONSE_SCHOOLS,
     SCHOOL_FEES,
     STIPEND_COLUMNS,
     STIPEND_CLASSES,
@@ -293,9 +294,65 @@ def lw_ratio_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return stipends.lw_ratio_by_state(_clean(spark, source_dir), read_table(spark, source_dir, UNIVERSITIES))
 
 
+def living_wage_gap_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What it would cost each institution to lift all stipends to the living wage."""
+    return living_wage.living_wage_gap_cost(
+        read_table(spark, source_dir, STIPEND_CLASSES), read_table(spark, source_dir, LIVING_WAGES)
+    )
+
+
+def lw_ratio_after_fees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Peer schools' living-wage ratios before and after fees."""
+    return living_wage.lw_ratio_after_fees(
+        institution_living_wage_ratios(spark, source_dir), read_table(spark, source_dir, SCHOOL_FEES)
+    )
+
+
+def subject_adjusted_ratios(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Universities compared at equal mix of subjects and years."""
+    return stipends.subject_adjusted_ratios(_clean(spark, source_dir))
+
+
+def offer_standing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Percentile of every reported stipend within its university and its subject."""
+    return stipends.offer_standing(_current(spark, source_dir))
+
+
+# ---------------------------------------------------------------- schools
+
+
+def _school_rents(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    return schools.school_rents(
+        _survey(spark, source_dir, "rent_text", *columns), read_table(spark, source_dir, RESPONSE_SCHOOLS)
+    )
+
+
+def school_affordability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rent beside reported pay and the living wage, per school and year."""
+    return schools.school_affordability(
+        _school_rents(spark, source_dir),
+        _clean(spark, source_dir),
+        read_table(spark, source_dir, UNIVERSITIES),
+        read_table(spark, source_dir, LIVING_WAGES),
+    )
+
+
+def enrollment_weighted_rent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typical rent per school and year, weighted to real enrolment."""
+    return schools.enrollment_weighted_rent(
+        _school_rents(spark, source_dir, "status", "stipend_term"), read_table(spark, source_dir, STIPEND_CLASSES)
+    )
+
+
 # ---------------------------------------------------------------- survey
 
 
+def survey_public_release(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The survey table fit to publish, written under the shared folder."""
+    answers = _survey(spark, source_dir, "consent", "department", "status", "stipend_term", "rent_text")
+    return write_table(survey.survey_public_release(answers), output_dir(spark, source_dir, "survey_public_release"))
+
+
 def clean_rent_amount(spark: SparkSession, source_dir: str) -> DataFrame:
     return survey.clean_rent_amount(_responses(spark, source_dir))
 

@@ -1,25 +1,28 @@
-"""Exact quantiles per group whose work is spread however large a group is.
+"""Exact ranks and quantiles per group whose work is spread however large a group is.
 
 Spark's ``percentile`` gathers all distinct values of a group in one task.
 Here the counted values are sorted into range partitions over all groups, so a
 group with many values spans many partitions.  Each partition counts its part of
-a group, and the running counts tell which values hold the wanted ranks.
+a group, and the running counts tell how many values lie below each one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def grouped_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float], name: str) -> DataFrame:
-    """``(group, name)``: array of type-7 quantiles of the non-null ``value``s of each group.
+def value_ranks(df: DataFrame, group: str | Column, value: str) -> DataFrame:
+    """``(g, v, n, below, total)`` per distinct non-null ``value`` of each group.
 
-    A null group is a group; groups without a value have no row.
+    ``n`` rows of the group have the value, ``below`` have a smaller one and
+    ``total`` have any.  A null group is a group.
     """
-    counts = df.filter(F.col(value).isNotNull()).groupBy(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
+    counts = df.filter(F.col(value).isNotNull()).groupBy(
+        (F.col(group) if isinstance(group, str) else group).alias("g"), F.col(value).cast("double").alias("v")
+    )
     ranged = (
         counts.agg(F.count(F.lit(1)).alias("n"))
         .repartitionByRange("g", "v")
@@ -35,23 +38,37 @@ def grouped_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[flo
         F.sum("in_part").over(in_group).alias("total"),
     )
     within = Window.partitionBy("g", "part").orderBy("v")
-    ranked = ranged.withColumn("upto", F.sum("n").over(within)).join(
-        offsets, F.col("g").eqNullSafe(F.col("og")) & (F.col("part") == F.col("opart"))
+    return (
+        ranged.withColumn("upto", F.sum("n").over(within))
+        .join(offsets, F.col("g").eqNullSafe(F.col("og")) & (F.col("part") == F.col("opart")))
+        .select("g", "v", "n", (F.col("before") + F.col("upto") - F.col("n")).alias("below"), "total")
     )
-    end = F.col("before") + F.col("upto")
-    held = lambda rank: F.max(F.when((rank >= end - F.col("n")) & (rank < end), F.col("v")))
+
+
+def grouped_quantiles(df: DataFrame, group: str | Column, value: str, probs: Sequence[float], name: str) -> DataFrame:
+    """``(g, name)``: array of type-7 quantiles of the non-null ``value``s of each group.
+
+    A null group is a group; groups without a value have no row.
+    """
+    ranked = value_ranks(df, group, value)
+    held = lambda rank: F.max(F.when((rank >= F.col("below")) & (rank < F.col("below") + F.col("n")), F.col("v")))
     found = []
     for p in probs:
         rank = (F.col("total") - 1) * F.lit(float(p))
         low, high = held(F.floor(rank)), held(F.ceil(rank))
         share = F.max(rank - F.floor(rank))
         found.append(low + (high - low) * share)
-    return ranked.groupBy("g").agg(F.array(*found).alias(name)).withColumnRenamed("g", group)
+    return ranked.groupBy("g").agg(F.array(*found).alias(name))
+
+
+def all_quantiles(df: DataFrame, value: str, probs: Sequence[float], name: str = "q") -> DataFrame:
+    """One row: array of type-7 quantiles of all non-null ``value``s, null if there are none."""
+    return grouped_quantiles(df, F.lit(0), value, probs, name).agg(F.first(name).alias(name))
 
 
 def with_medians(summary: DataFrame, df: DataFrame, group: str, medians: dict[str, str]) -> DataFrame:
     """``summary`` (one row per ``group``) with the exact median of each column named in ``medians``."""
     for name, value in medians.items():
-        found = grouped_quantiles(df, group, value, [0.5], "q").select(F.col(group).alias("__g"), F.col("q")[0].alias(name))
+        found = grouped_quantiles(df, group, value, [0.5], "q").select(F.col("g").alias("__g"), F.col("q")[0].alias(name))
         summary = summary.join(found, F.col(group).eqNullSafe(F.col("__g")), "left").drop("__g")
     return summary

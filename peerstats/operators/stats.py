@@ -1,11 +1,11 @@
 """Summaries, exact and approximate quantiles, and quartile bands.
 
-Exact quantiles use Spark's ``percentile`` aggregate, which interpolates
-linearly at 0-based rank ``(n - 1) * p`` (Hyndman and Fan type 7).  Its
-partial aggregate is a map from distinct value to count, merged after the
-shuffle, so the memory of a group grows with its number of distinct values,
-not with its number of rows.  Approximate variants use ``percentile_approx``
-(a bounded-size sketch per group) for columns or groups where that matters.
+Exact quantiles interpolate linearly at 0-based rank ``(n - 1) * p`` (Hyndman
+and Fan type 7).  Groups with a bounded number of distinct values use Spark's
+``percentile`` aggregate, whose memory grows with that number.  Quantiles over a
+whole table, and those of groups that may hold most of its rows, come from
+``quantiles``, which spreads the values.  Approximate variants use
+``percentile_approx`` (a bounded-size sketch per group).
 
 Global statistics are attached to rows with a scalar subquery
 (``DataFrame.scalar()``): Spark runs the one-row aggregate first and reads
@@ -19,6 +19,8 @@ from typing import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peerstats.operators.quantiles import all_quantiles
+
 # Probabilities k / 20 for k = 1..20; built by division so the last is exactly 1.
 PROFILE_PROBS: tuple[float, ...] = tuple(k / 20 for k in range(1, 21))
 QUARTILE_PROBS: tuple[float, ...] = (0.25, 0.5, 0.75)
@@ -45,12 +47,11 @@ def quantile_profile(
     Every probability gets a row; with no values the quantiles are null.
     """
     n = len(probs)
-    q = approx_quantiles(value, probs) if approximate else exact_quantiles(value, probs)
+    found = df.agg(approx_quantiles(value, probs).alias("q")) if approximate else all_quantiles(df, value, probs)
     empty = F.array_repeat(F.lit(None).cast("double"), n)
     prob_lookup = F.array(*[F.lit(float(p)) for p in probs])
     return (
-        df.agg(q.alias("q"))
-        .select(F.posexplode(F.coalesce(F.col("q"), empty)).alias("pos", "value"))
+        found.select(F.posexplode(F.coalesce(F.col("q"), empty)).alias("pos", "value"))
         .select(prob_lookup[F.col("pos")].alias("prob"), F.col("value").cast("double").alias("value"))
     )
 

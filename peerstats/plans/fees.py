@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from peerstats.functions.amounts import fee_amount, fee_text_present, pay_amount, ratio_value
 from peerstats.functions.categories import DEPARTMENT_RULES_BROAD, add_subject_column
-from peerstats.operators.quantiles import with_medians
-from peerstats.operators.stats import PROFILE_PROBS, exact_quantiles, quantile_profile, with_scalars
+from peerstats.operators.quantiles import all_quantiles, with_medians
+from peerstats.operators.stats import PROFILE_PROBS, quantile_profile, with_scalars
 from peerstats.plans.stipends import FOCAL_UNIVERSITY, LW_RATIO_HIGH, LW_RATIO_LOW, ratio_in_bounds, text_present
 
 # Exclusive bounds on the parsed fee that remove the clear outliers.
@@ -128,9 +128,7 @@ def fee_vs_living_wage(lw_by_university: DataFrame, by_university: DataFrame) ->
 def trim_fees_by_quantile(current: DataFrame, p_lo: float = 0.05, p_hi: float = 0.95) -> DataFrame:
     """Current reports with a parsed fee strictly between its p_lo and p_hi quantiles."""
     fees = parsed_fees(current).select("report_id", "fee")
-    bounds = fees.agg(exact_quantiles("fee", (p_lo, p_hi)).alias("b")).select(
-        F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi")
-    )
+    bounds = all_quantiles(fees, "fee", (p_lo, p_hi)).select(F.col("q")[0].alias("lo"), F.col("q")[1].alias("hi"))
     return with_scalars(fees, bounds, ["lo", "hi"]).filter(
         (F.col("fee") > F.col("lo")) & (F.col("fee") < F.col("hi"))
     )

@@ -502,6 +502,107 @@ SELECT g.grid_index::BIGINT AS grid_index, g.rent,
        sum(exp(-0.5 * pow((g.rent - x.rent) / g.bw, 2))) / (g.n * g.bw * sqrt(2 * pi())) AS density, g.med AS median_rent
 FROM g, x GROUP BY g.grid_index, g.rent, g.n, g.bw, g.med"""
 
+LIVING_WAGE_GAP_COST_SQL = f"""WITH {_INSTITUTION},
+c AS (
+  SELECT c.institution, c.location, c.academic_year, w.living_wage, coalesce(c.n_students, 0) AS n, c.annual_stipend AS s
+  FROM stipend_classes c LEFT JOIN w ON w.location = c.location
+    AND w.year = TRY_CAST(split_part(c.academic_year, '-', 1) AS INTEGER)),
+t AS (
+  SELECT institution, location, academic_year, living_wage, sum(n)::BIGINT AS n_students, sum(n * s)::DOUBLE AS payroll,
+         CASE WHEN living_wage IS NOT NULL THEN coalesce(sum(n) FILTER (s < living_wage), 0) END::BIGINT AS n_below,
+         CASE WHEN living_wage IS NOT NULL THEN coalesce(sum(n * (living_wage - s)) FILTER (s < living_wage), 0) END::DOUBLE AS gap_cost
+  FROM c GROUP BY institution, location, academic_year, living_wage)
+SELECT *, CASE WHEN payroll <> 0 THEN gap_cost / payroll END AS gap_share FROM t"""
+
+LW_RATIO_AFTER_FEES_SQL = f"""WITH {_INSTITUTION},
+f AS (
+  SELECT DISTINCT regexp_replace(school, '\\bU\\b', 'University', 'g') AS institution, location,
+         CASE WHEN lower({_trim_white('waiver')}) = 'yes' THEN 0.0 ELSE 2 * semester_fee END::DOUBLE AS yearly_fee
+  FROM school_fees)
+SELECT r.institution, r.location, r.academic_year, f.yearly_fee, r.weighted_stipend, r.living_wage, r.lw_ratio,
+       (r.weighted_stipend - f.yearly_fee) / r.living_wage AS lw_ratio_net
+FROM ratios r JOIN f ON f.institution = r.institution AND f.location = r.location
+WHERE f.yearly_fee IS NOT NULL AND r.degree = 'PhD' AND r.term_months = 12"""
+
+_YEAR_TEXT = _trim_white("split_part(academic_year, '-', 1)")
+
+SUBJECT_ADJUSTED_RATIOS_SQL = f"""WITH {_CLEAN},
+e AS (
+  SELECT university, lw_ratio, avg(lw_ratio) OVER (PARTITION BY department_clean, {_YEAR_TEXT}) AS expected
+  FROM stipends_clean)
+SELECT university, count(*)::BIGINT AS n, avg(lw_ratio) AS avg_lw_ratio, avg(expected) AS expected_lw_ratio,
+       avg(lw_ratio) / avg(expected) AS adjusted_ratio
+FROM e WHERE university IS NOT NULL GROUP BY university HAVING count(*) > 1"""
+
+
+def _percentile(value: str, group: str) -> str:
+    own = f"PARTITION BY {group}, {value}"
+    below = f"(rank() OVER (PARTITION BY {group} ORDER BY {value} NULLS LAST) - 1)"
+    share = f"100.0 * ({below} + count(*) OVER ({own}) / 2.0) / count({value}) OVER (PARTITION BY {group})"
+    return f"CASE WHEN {group} IS NOT NULL AND {value} IS NOT NULL THEN {share} END"
+
+
+OFFER_STANDING_SQL = f"""WITH {_CURRENT},
+kept AS (
+  SELECT report_id, university, department, {_pay('overall_pay')} AS overall_pay, {_num('lw_ratio')} AS lw_ratio
+  FROM current_reports
+  WHERE {_present('gross_pay_12m')} AND {_present('lw_ratio')} AND {_num('lw_ratio')} > 0.57 AND {_num('lw_ratio')} < 1.58),
+r AS (
+  SELECT k.report_id, k.university, s.department_clean, k.overall_pay, k.lw_ratio
+  FROM kept k LEFT JOIN {_subject_table(DEPARTMENT_RULES, 'kept')} s ON k.department IS NOT DISTINCT FROM s.dep_key)
+SELECT *, {_percentile('overall_pay', 'university')} AS pay_percentile,
+       {_percentile('lw_ratio', 'department_clean')} AS ratio_percentile FROM r"""
+
+_RENTS = f"""{_SURVEY},
+rents AS (
+  SELECT s.institution, year(c.started_at AT TIME ZONE 'UTC')::INTEGER AS year, c.status, c.stipend_term, c.rent
+  FROM survey_clean c JOIN response_schools s ON s.response_id = c.response_id
+  WHERE c.rent IS NOT NULL AND s.institution IS NOT NULL)"""
+
+
+def _plain_name(x: str) -> str:
+    return f"regexp_replace({_trim_white(f'lower({x})')}, '(?s)\\s*\\([^()]*\\)$', '')"
+
+
+SCHOOL_AFFORDABILITY_SQL = f"""WITH {_RENTS}, {_CLEAN}, {_INSTITUTION},
+paid AS (SELECT institution, year, count(*)::BIGINT AS n_rents, median(rent) AS median_rent FROM rents GROUP BY ALL),
+earned AS (
+  SELECT {_plain_name('university')} AS name, {_YEAR_TEXT} AS year, count(*)::BIGINT AS n_reports,
+         median(overall_pay) AS median_pay, avg(lw_ratio) AS avg_lw_ratio
+  FROM stipends_clean GROUP BY ALL)
+SELECT p.institution, p.year, p.n_rents, p.median_rent, coalesce(e.n_reports, 0)::BIGINT AS n_reports, e.median_pay,
+       e.avg_lw_ratio, w.living_wage, CASE WHEN e.median_pay <> 0 THEN p.median_rent / (e.median_pay / 12) END AS rent_ratio
+FROM paid p
+LEFT JOIN earned e ON e.name = {_plain_name('p.institution')} AND e.year = p.year::VARCHAR
+LEFT JOIN universities u ON u.institution = p.institution
+LEFT JOIN w ON w.location = u.location AND w.year = p.year"""
+
+ENROLLMENT_WEIGHTED_RENT_SQL = f"""WITH {_RENTS},
+heads AS (
+  SELECT institution, TRY_CAST(split_part(academic_year, '-', 1) AS INTEGER) AS year,
+         CASE degree WHEN 'PhD' THEN 'Doctoral student' WHEN 'Masters' THEN 'Masters student' END AS status,
+         term_months || ' month stipend.' AS stipend_term, sum(n_students) AS heads
+  FROM stipend_classes GROUP BY ALL),
+used AS (SELECT r.*, h.heads FROM rents r JOIN heads h USING (institution, year, status, stipend_term) WHERE h.heads > 0),
+cells AS (SELECT institution, year, status, stipend_term, heads, median(rent) AS m FROM used GROUP BY ALL),
+weighted AS (SELECT institution, year, sum(m * heads) / sum(heads) AS weighted_rent, sum(heads) AS covered FROM cells GROUP BY ALL),
+everyone AS (SELECT institution, year, sum(heads) AS all_heads FROM heads GROUP BY ALL)
+SELECT u.institution, u.year, count(*)::BIGINT AS n_rents, median(u.rent) AS median_rent, any_value(w.weighted_rent) AS weighted_rent,
+       any_value(w.covered / e.all_heads)::DOUBLE AS covered_share
+FROM used u JOIN weighted w USING (institution, year) JOIN everyone e USING (institution, year)
+GROUP BY u.institution, u.year"""
+
+SURVEY_PUBLIC_RELEASE_SQL = f"""WITH {_SURVEY},
+a AS (
+  SELECT year(c.started_at AT TIME ZONE 'UTC')::INTEGER AS wave, s.department_clean, c.status, c.stipend_term, c.rent
+  FROM survey_clean c JOIN (SELECT DISTINCT response_id FROM survey_responses WHERE consent = 'Yes') y USING (response_id)
+  LEFT JOIN {_subject_table(DEPARTMENT_RULES, 'survey_clean')} s ON c.department IS NOT DISTINCT FROM s.dep_key),
+b AS (
+  SELECT wave, CASE WHEN count(*) OVER (PARTITION BY wave, department_clean, status, stipend_term) >= 5 THEN department_clean END
+         AS department_clean, status, stipend_term, rent FROM a)
+SELECT * FROM b QUALIFY count(*) OVER (PARTITION BY wave, department_clean, status, stipend_term) >= 5"""
+
+
 _REGISTRY = {
     "stipend_export_merge": STIPEND_EXPORT_MERGE_SQL,
     "stipend_stream_merge": STIPEND_EXPORT_MERGE_SQL,
@@ -539,6 +640,13 @@ _REGISTRY = {
     "peer_fee_by_state": PEER_FEE_BY_STATE_SQL,
     "institution_living_wage_ratios": INSTITUTION_LIVING_WAGE_RATIOS_SQL,
     "focal_living_wage_ratio": FOCAL_LIVING_WAGE_RATIO_SQL,
+    "living_wage_gap_cost": LIVING_WAGE_GAP_COST_SQL,
+    "lw_ratio_after_fees": LW_RATIO_AFTER_FEES_SQL,
+    "subject_adjusted_ratios": SUBJECT_ADJUSTED_RATIOS_SQL,
+    "offer_standing": OFFER_STANDING_SQL,
+    "school_affordability": SCHOOL_AFFORDABILITY_SQL,
+    "enrollment_weighted_rent": ENROLLMENT_WEIGHTED_RENT_SQL,
+    "survey_public_release": SURVEY_PUBLIC_RELEASE_SQL,
     "clean_rent_amount": CLEAN_RENT_AMOUNT_SQL,
     "apply_answer_corrections": APPLY_ANSWER_CORRECTIONS_SQL,
     "survey_clean": SURVEY_CLEAN_SQL,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from peerstats.functions.amounts import pay_amount, ratio_value
 from peerstats.functions.categories import DEPARTMENT_RULES, add_subject_column
 from peerstats.functions.text import trim_white_space
-from peerstats.operators.quantiles import with_medians
+from peerstats.operators.quantiles import all_quantiles, value_ranks, with_medians
 from peerstats.operators.stats import (
     PROFILE_PROBS,
     QUARTILE_PROBS,
@@ -63,17 +63,13 @@ def ratio_in_bounds(ratio: F.Column, low: float = LW_RATIO_LOW, high: float = LW
     return (ratio > F.lit(low)) & (ratio < F.lit(high))
 
 
-def stipends_clean(current: DataFrame, low: float = LW_RATIO_LOW, high: float = LW_RATIO_HIGH) -> DataFrame:
-    """The cleaned table of 12-month stipends.
+def clean_reports(current: DataFrame, low: float = LW_RATIO_LOW, high: float = LW_RATIO_HIGH) -> DataFrame:
+    """Reports that state a 12-month pay and a ratio strictly inside ``(low, high)``, pay and ratio parsed.
 
-    Keeps rows with a 12-month pay and a living-wage ratio strictly inside
-    ``(low, high)``; pay is parsed with the punctuation-stripping rule (a
-    failed parse keeps its row, as null); duplicates over the projected
-    columns are dropped.  The subject is derived after deduplication: it
-    is a function of the department alone, so this gives the same rows
-    while canonicalising fewer of them.
+    A pay that can't be parsed keeps its row, as null.
     """
-    kept = current.filter(text_present("gross_pay_12m") & text_present("lw_ratio")).select(
+    return current.filter(text_present("gross_pay_12m") & text_present("lw_ratio")).select(
+        "report_id",
         "university",
         "department",
         pay_amount(F.col("overall_pay")).alias("overall_pay"),
@@ -81,6 +77,16 @@ def stipends_clean(current: DataFrame, low: float = LW_RATIO_LOW, high: float =
         "academic_year",
         "program_year",
     ).filter(ratio_in_bounds(F.col("lw_ratio"), low, high))
+
+
+def stipends_clean(current: DataFrame, low: float = LW_RATIO_LOW, high: float = LW_RATIO_HIGH) -> DataFrame:
+    """The cleaned table of 12-month stipends.
+
+    These are ``clean_reports`` without their ids and without duplicates.  The
+    subject is derived after deduplication: it is a function of the department
+    alone, so this gives the same rows while canonicalising fewer of them.
+    """
+    kept = clean_reports(current, low, high).drop("report_id")
     return add_subject_column(kept.distinct(), "department", "department_clean", DEPARTMENT_RULES).select(
         *CLEAN_COLUMNS
     )
@@ -168,6 +174,11 @@ def computed_living_wage_benchmark(peers: DataFrame, focal: DataFrame, name: str
     return out.withColumn("band", quartile_band(F.col("avg_lw_ratio"), F.col("q25"), F.col("q50"), F.col("q75")))
 
 
+def plain_name(name: F.Column) -> F.Column:
+    """An institution's name without case, outer white space and a trailing ``(...)``."""
+    return F.regexp_replace(trim_white_space(F.lower(name)), r"(?s)\s*\([^()]*\)$", "")
+
+
 def lw_ratio_by_state(clean: DataFrame, universities: DataFrame) -> DataFrame:
     """Cleaned ratios per state, the state taken from the institution's listed location.
 
@@ -175,14 +186,13 @@ def lw_ratio_by_state(clean: DataFrame, universities: DataFrame) -> DataFrame:
     Reports of a university that fits no listed institution, or several, and
     of one without a state in its location, form the group of the null state.
     """
-    plain = lambda c: F.regexp_replace(trim_white_space(F.lower(c)), r"(?s)\s*\([^()]*\)$", "")
     listed = (
-        universities.groupBy(plain(F.col("institution")).alias("key"))
+        universities.groupBy(plain_name(F.col("institution")).alias("key"))
         .agg(F.count(F.lit(1)).alias("n_listed"), F.min("location").alias("location"))
         .filter(F.col("n_listed") == 1)
     )
     state = F.when(F.instr("location", ",") > 0, trim_white_space(F.substring_index("location", ",", -1)))
-    joined = clean.withColumn("key", plain(F.col("university"))).join(listed, "key", "left").withColumn("state", state)
+    joined = clean.withColumn("key", plain_name(F.col("university"))).join(listed, "key", "left").withColumn("state", state)
     summary = joined.groupBy("state").agg(
         F.count_distinct(F.when(F.col("n_listed") == 1, F.col("key"))).cast("long").alias("n_universities"),
         F.count(F.lit(1)).cast("long").alias("n_reports"),
@@ -271,9 +281,7 @@ def trim_lw_ratio_by_quantile(current: DataFrame, p_lo: float = 0.05, p_hi: floa
     ratios = current.filter(text_present("gross_pay_12m")).select(
         "report_id", ratio_value(F.col("lw_ratio")).alias("lw_ratio")
     ).filter(F.col("lw_ratio").isNotNull())
-    bounds = ratios.agg(exact_quantiles("lw_ratio", (p_lo, p_hi)).alias("b")).select(
-        F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi")
-    )
+    bounds = all_quantiles(ratios, "lw_ratio", (p_lo, p_hi)).select(F.col("q")[0].alias("lo"), F.col("q")[1].alias("hi"))
     return with_scalars(ratios, bounds, ["lo", "hi"]).filter(
         (F.col("lw_ratio") > F.col("lo")) & (F.col("lw_ratio") < F.col("hi"))
     )
@@ -314,11 +322,9 @@ def focal_lw_percentile(
 
 def department_lw_gap(clean: DataFrame) -> DataFrame:
     """Each subject's median ratio beside the median of all cleaned reports, and the gap."""
-    overall = clean.agg(F.median("lw_ratio").alias("overall_median"))
-    by_subject = clean.groupBy("department_clean").agg(
-        F.count(F.lit(1)).cast("long").alias("n"),
-        F.median("lw_ratio").alias("median_lw_ratio"),
-    )
+    overall = all_quantiles(clean, "lw_ratio", [0.5]).select(F.col("q")[0].alias("overall_median"))
+    counted = clean.groupBy("department_clean").agg(F.count(F.lit(1)).cast("long").alias("n"))
+    by_subject = with_medians(counted, clean, "department_clean", {"median_lw_ratio": "lw_ratio"})
     return with_scalars(by_subject, overall, ["overall_median"]).withColumn(
         "gap", F.col("median_lw_ratio") - F.col("overall_median")
     )
@@ -355,3 +361,64 @@ def university_lw_trend(clean: DataFrame, min_reports: int = 2) -> DataFrame:
         .filter(F.col("n_years") >= 2)
         .withColumn("change", F.col("last_avg_lw_ratio") - F.col("first_avg_lw_ratio"))
     )
+
+
+def year_text(academic_year: F.Column) -> F.Column:
+    """An academic year's text up to its first ``-``, trimmed."""
+    return trim_white_space(F.substring_index(academic_year, "-", 1))
+
+
+def subject_adjusted_ratios(clean: DataFrame) -> DataFrame:
+    """Each university's mean ratio against what its subjects and start years earn over all universities.
+
+    ``expected_lw_ratio`` is the mean, over the university's reports, of the mean
+    ratio of all reports with the same subject and start year; ``adjusted_ratio``
+    is above 1 where the university pays more than that.  Universities with one
+    report, and reports without a university, have no row of their own.
+    The reports are summed per university, subject and year first, so the join
+    and the later sums only see these groups.
+    """
+    cells = clean.groupBy("university", "department_clean", year_text(F.col("academic_year")).alias("start_year")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("lw_ratio").alias("total")
+    )
+    overall = cells.groupBy(F.col("department_clean").alias("__subject"), F.col("start_year").alias("__year")).agg(
+        (F.sum("total") / F.sum("n")).alias("expected")
+    )
+    same = F.col("department_clean").eqNullSafe(F.col("__subject")) & F.col("start_year").eqNullSafe(F.col("__year"))
+    n = F.sum("n")
+    return (
+        cells.filter(F.col("university").isNotNull())
+        .join(overall, same)
+        .groupBy("university")
+        .agg(
+            n.cast("long").alias("n"),
+            (F.sum("total") / n).alias("avg_lw_ratio"),
+            (F.sum(F.col("expected") * F.col("n")) / n).alias("expected_lw_ratio"),
+        )
+        .filter(F.col("n") > 1)
+        .withColumn("adjusted_ratio", F.col("avg_lw_ratio") / F.col("expected_lw_ratio"))
+    )
+
+
+def _with_percentile(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """``df`` with the mid-rank percentile of ``value`` among the rows of the same non-null ``group``."""
+    ranks = value_ranks(df.filter(F.col(group).isNotNull()), group, value).select(
+        F.col("g").alias("__g"),
+        F.col("v").alias("__v"),
+        (F.lit(100.0) * (F.col("below") + F.col("n") / 2) / F.col("total")).alias(name),
+    )
+    return df.join(ranks, (F.col(group) == F.col("__g")) & (F.col(value) == F.col("__v")), "left").drop("__g", "__v")
+
+
+def offer_standing(current: DataFrame) -> DataFrame:
+    """Where each 12-month stipend stands: its pay within the university, its ratio within the subject.
+
+    A percentile is the share of smaller values plus half that of equal ones, the
+    report's own included, so a lone value has 50.  It is null without a group
+    or a value.
+    """
+    rows = add_subject_column(clean_reports(current), "department", "department_clean", DEPARTMENT_RULES).select(
+        "report_id", "university", "department_clean", "overall_pay", "lw_ratio"
+    )
+    placed = _with_percentile(rows, "university", "overall_pay", "pay_percentile")
+    return _with_percentile(placed, "department_clean", "lw_ratio", "ratio_percentile")

@@ -10,6 +10,8 @@ funded cohort, gross and net of the annual fee.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
 from typing import Sequence
 
 from pyspark.sql import DataFrame
@@ -413,3 +415,29 @@ def cohort_rent_change(clean: DataFrame, minimums: DataFrame, min_rents: int = 1
         "min_stipend",
         F.try_divide(change, F.col("min_stipend") / month).alias("rent_change_share"),
     )
+
+
+def survey_public_release(clean: DataFrame, min_shared: int = 5) -> DataFrame:
+    """Consented answers fit to publish: no combination of traits is shared by fewer than ``min_shared`` responses.
+
+    Traits are wave, subject, status and stipend term.  Rare combinations first
+    lose their subject; responses whose traits are still rare are withheld.
+    Both decisions are made on the counted combinations, and one join brings
+    them back to the responses.
+    """
+    answers = add_subject_column(
+        clean.filter(F.col("consent") == F.lit("Yes")), "department", "department_clean", DEPARTMENT_RULES
+    ).select(
+        F.year(utc_date(F.col("started_at"))).cast("int").alias("wave"), "department_clean", "status", "stipend_term", "rent"
+    )
+    traits = ["wave", "department_clean", "status", "stipend_term"]
+    counted = answers.groupBy(*traits).agg(F.count(F.lit(1)).alias("n"))
+    counted = counted.withColumn("released", F.when(F.col("n") >= min_shared, F.col("department_clean")))
+    rest = ["wave", "released", "status", "stipend_term"]
+    enough = counted.groupBy(*[F.col(c).alias(f"__{c}") for c in rest]).agg(F.sum("n").alias("total"))
+    enough = enough.filter(F.col("total") >= min_shared)
+    kept = counted.join(enough, reduce(and_, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in rest]), "left_semi")
+    kept = kept.select(*[F.col(c).alias(f"__{c}") for c in traits], "released")
+    return answers.join(kept, reduce(and_, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in traits])).select(
+        "wave", F.col("released").alias("department_clean"), "status", "stipend_term", "rent"
+    )

@@ -19,6 +19,7 @@ SCHOOL_FEES = "school_fees"
 STIPEND_CLASSES = "stipend_classes"
 LIVING_WAGES = "living_wages"
 UNIVERSITIES = "universities"
+RESPONSE_SCHOOLS = "response_schools"
 
 # The stipend export's columns, in export order.
 STIPEND_COLUMNS = (

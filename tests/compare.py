@@ -8,7 +8,16 @@ import os
 
 import duckdb
 
-TABLES = ("stipend_reports", "survey_responses", "answer_corrections", "school_fees", "stipend_classes", "living_wages")
+TABLES = (
+    "stipend_reports",
+    "survey_responses",
+    "answer_corrections",
+    "school_fees",
+    "stipend_classes",
+    "living_wages",
+    "response_schools",
+    "universities",
+)
 
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
