@@ -92,8 +92,8 @@ def stipends_clean(current: DataFrame, low: float = LW_RATIO_LOW, high: float =
     )
 
 
-def stipend_rejects(current: DataFrame) -> DataFrame:
-    """Current reports the cleaned table leaves out, with the first check each fails."""
+def first_failures(reports: DataFrame, *keep: str) -> DataFrame:
+    """Each report with the first check of the cleaned table that it fails, null if it passes all."""
     raw = F.col("lw_ratio")
     ratio = ratio_value(raw)
     reason = (
@@ -102,9 +102,12 @@ def stipend_rejects(current: DataFrame) -> DataFrame:
         .when(ratio.isNull(), F.lit("lw_ratio_unparseable"))
         .when(~ratio_in_bounds(ratio), F.lit("lw_ratio_out_of_range"))
     )
-    return current.select("report_id", reason.alias("reason"), raw.alias("lw_ratio")).filter(
-        F.col("reason").isNotNull()
-    )
+    return reports.select("report_id", *keep, reason.alias("reason"), raw.alias("lw_ratio"))
+
+
+def stipend_rejects(current: DataFrame) -> DataFrame:
+    """Current reports the cleaned table leaves out, with the first check each fails."""
+    return first_failures(current).filter(F.col("reason").isNotNull())
 
 
 def lw_ratio_profile(clean: DataFrame) -> DataFrame:

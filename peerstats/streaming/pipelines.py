@@ -1,16 +1,13 @@
 """Structured Streaming versions of the report's merge and cleaning jobs.
 
-Each pipeline reads a raw table as a stream of Parquet files and handles
-every micro-batch in ``foreachBatch``: the batch is upserted into a keyed,
-versioned table (version = batch id + 1, so a replayed batch rewrites the
-same version), then the derived table is recomputed from that version and
-published as ``published/v=<batch id + 1>``.  The stream's checkpoint
-records which files each batch read, so a restart neither loses nor
-repeats input, and results do not depend on where batches were cut.
-
-``survey_daily_counts_stream`` instead uses Spark's streaming state: a
-de-duplication of response ids and a per-day count whose changed rows are
-upserted after each batch.
+Each pipeline reads a raw table as a stream of Parquet files and upserts every
+micro-batch into a keyed, versioned table (version = batch id + 1, so a replayed
+batch rewrites the same version).  What a batch writes is in proportion to the
+batch.  The derived table is published from the keyed one when the available
+input is processed, or after each batch where readers follow it live.  The
+stream's checkpoint records which files each batch read, so a restart neither
+loses nor repeats input, and results do not depend on where batches were cut.
+No pipeline keeps state in Spark's state store.
 """
 
 from __future__ import annotations
@@ -23,7 +20,15 @@ from pyspark.sql import functions as F
 from peerstats.operators.versions import snapshot_changes
 from peerstats.plans import stipends, survey
 from peerstats.sources.tables import table_path
-from peerstats.streaming.merge import commit_version, last_commit, read_version, upsert_version
+from peerstats.streaming.merge import (
+    Combine,
+    commit_version,
+    last_commit,
+    latest_by,
+    read_current,
+    read_version,
+    upsert_version,
+)
 
 Derive = Callable[[DataFrame], DataFrame]
 
@@ -46,9 +51,9 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, max_files: Opt
     return reader.parquet(path)
 
 
-def _publish(df: DataFrame, out_dir: str, version: int) -> None:
+def _publish(df: DataFrame, out_dir: str, version: int, mark: Optional[int] = None) -> None:
     df.write.mode("overwrite").parquet(f"{out_dir}/v={version}")
-    commit_version(df.sparkSession, out_dir, version)
+    commit_version(df.sparkSession, out_dir, version, mark=mark)
 
 
 def read_published(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -62,51 +67,72 @@ def read_published(spark: SparkSession, out_dir: str) -> DataFrame:
 def run_upsert_pipeline(
     stream: DataFrame,
     work_dir: str,
-    key: str,
-    order: str,
-    derive: Optional[Derive],
+    combine: Combine,
+    derive: Optional[Derive] = None,
     prepare: Optional[Derive] = None,
+    each_batch: bool = False,
 ) -> DataFrame:
-    """Upsert each batch by ``key`` (latest ``order`` wins) and publish ``derive(table)``.
+    """Merge each batch, after ``prepare``, into the keyed table and publish ``derive`` of it.
 
-    With ``derive`` None the keyed table itself is the output, and its
-    committed versions are read directly instead of being copied.  Runs
-    until the available input is processed and returns the published table.
+    Runs until the available input is processed and returns the published
+    table; without ``derive`` that is the keyed table itself.  With
+    ``each_batch`` the derived table is published after every batch.
     """
     spark = stream.sparkSession
-    table_dir = f"{work_dir}/table"
+    table_dir = f"{work_dir}/versions"
     out_dir = f"{work_dir}/published"
 
+    def publish(session: SparkSession) -> None:
+        """Publish the table's latest version unless that was done before."""
+        table, published = last_commit(session, table_dir), last_commit(session, out_dir)
+        if table is not None and (published is None or published[0] < table[0]):
+            _publish(derive(read_current(session, table_dir, combine)), out_dir, table[0])
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch) if prepare else batch
-        current = upsert_version(batch.sparkSession, rows, table_dir, batch_id + 1, key, order)
-        if derive is not None:
-            _publish(derive(current), out_dir, batch_id + 1)
+        upsert_version(batch.sparkSession, rows, table_dir, batch_id + 1, combine)
+        if derive is not None and each_batch:
+            publish(batch.sparkSession)
 
     query = (
         stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
+        .option("checkpointLocation", f"{work_dir}/progress")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_published(spark, table_dir if derive is None else out_dir)
+    if derive is None:
+        current = read_current(spark, table_dir, combine)
+        if current is None:
+            raise RuntimeError(f"no input has arrived yet for {work_dir}")
+        return current
+    publish(spark)
+    return read_published(spark, out_dir)
+
+
+LATEST_REPORT = latest_by("report_id", "exported_at")
+LATEST_RESPONSE = latest_by("response_id", "started_at")
 
 
 def stipend_stream_merge(
     spark: SparkSession, source_dir: str, work_dir: str, max_files: Optional[int] = None
 ) -> DataFrame:
     """Current reports kept up to date from a stream of export rows."""
-    stream = read_stream(spark, source_dir, "stipend_reports", max_files)
-    return run_upsert_pipeline(stream, work_dir, "report_id", "exported_at", None)
+    return run_upsert_pipeline(read_stream(spark, source_dir, "stipend_reports", max_files), work_dir, LATEST_REPORT)
 
 
 def stipend_stream_rejects(
     spark: SparkSession, source_dir: str, work_dir: str, max_files: Optional[int] = None
 ) -> DataFrame:
-    """Quarantine table of current reports that fail the cleaning filters."""
+    """Quarantine table of current reports that fail the cleaning filters.
+
+    The keyed table holds each report's check only, so a later edit that passes
+    takes the report out of quarantine.
+    """
     stream = read_stream(spark, source_dir, "stipend_reports", max_files)
-    return run_upsert_pipeline(stream, work_dir, "report_id", "exported_at", stipends.stipend_rejects)
+    rejected = lambda table: table.filter(F.col("reason").isNotNull()).drop("exported_at")
+    check = lambda batch: stipends.first_failures(batch, "exported_at")
+    return run_upsert_pipeline(stream, work_dir, LATEST_REPORT, rejected, check)
 
 
 def stipend_stream_university_means(
@@ -114,11 +140,8 @@ def stipend_stream_university_means(
 ) -> DataFrame:
     """Mean living-wage ratio per university over the current reports, after each batch."""
     stream = read_stream(spark, source_dir, "stipend_reports", max_files)
-
-    def derive(table: DataFrame) -> DataFrame:
-        return stipends.living_wage_by_university(stipends.stipends_clean(table))
-
-    return run_upsert_pipeline(stream, work_dir, "report_id", "exported_at", derive)
+    means = lambda table: stipends.living_wage_by_university(stipends.stipends_clean(table))
+    return run_upsert_pipeline(stream, work_dir, LATEST_REPORT, means, each_batch=True)
 
 
 def snapshot_changes_stream(
@@ -126,39 +149,15 @@ def snapshot_changes_stream(
 ) -> DataFrame:
     """Per-snapshot new, edited and repeated counts from a stream of export rows.
 
-    Batches are reduced to row counts per (report, snapshot) and summed
-    into the keyed table, so a report is new in the snapshot holding its
-    least snapshot time whatever the arrival order.
+    Batches are reduced to row counts per (report, snapshot), which add up in
+    the keyed table, so a report is new in the snapshot holding its least
+    snapshot time whatever the arrival order.
     """
     stream = read_stream(spark, source_dir, "stipend_reports", max_files)
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("report_id", "exported_at").agg(F.count(F.lit(1)).alias("rows"))
-
-    table_dir = f"{work_dir}/table"
-    out_dir = f"{work_dir}/published"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        version = batch_id + 1
-        counts = prepare(batch)
-        previous = last_commit(session, table_dir, before=version)
-        if previous is not None:
-            counts = read_version(session, table_dir, previous[0]).unionByName(counts)
-        summed = counts.groupBy("report_id", "exported_at").agg(F.sum("rows").cast("long").alias("rows"))
-        summed.write.mode("overwrite").parquet(f"{table_dir}/v={version}")
-        commit_version(session, table_dir, version)
-        table = session.read.parquet(f"{table_dir}/v={version}")
-        _publish(snapshot_changes(table, "report_id", "exported_at", weight="rows"), out_dir, version)
-
-    query = (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return read_published(spark, out_dir)
+    add_up = lambda rows: rows.groupBy("report_id", "exported_at").agg(F.sum("rows").cast("long").alias("rows"))
+    count = lambda batch: batch.groupBy("report_id", "exported_at").agg(F.count(F.lit(1)).alias("rows"))
+    changes = lambda table: snapshot_changes(table, "report_id", "exported_at", weight="rows")
+    return run_upsert_pipeline(stream, work_dir, add_up, changes, count)
 
 
 def _survey_pipeline(
@@ -178,11 +177,10 @@ def _survey_pipeline(
         through = ((mark or 0) + 31 * n + 961 * table.count()) % (1 << 62)
         if last is None or last[1] != through:
             version = 1 if last is None else last[0] + 1
-            tail(survey.clean_survey(table, corrections)).write.mode("overwrite").parquet(f"{out_dir}/v={version}")
-            commit_version(spark, out_dir, version, through)
+            _publish(tail(survey.clean_survey(table, corrections)), out_dir, version, through)
 
     stream = read_stream(spark, source_dir, "survey_responses", max_files)
-    publish(run_upsert_pipeline(stream, work_dir, "response_id", "started_at", None, survey.distinct_responses))
+    publish(run_upsert_pipeline(stream, work_dir, LATEST_RESPONSE, prepare=survey.distinct_responses))
     return read_published(spark, out_dir)
 
 
@@ -203,39 +201,12 @@ def rent_by_cohort_stream(
 def survey_daily_counts_stream(
     spark: SparkSession, source_dir: str, work_dir: str, max_files: Optional[int] = None
 ) -> DataFrame:
-    """Live per-day started / finished / consented counts with late responses folded in.
-
-    Days are UTC dates of ``started_at``.  A response that arrives late, in
-    any order, still updates its own day, and a repeated row counts once.
-    No watermark is set: one would drop responses that arrive more than its
-    delay behind the newest start seen, and the final counts must equal the
-    batch counts.  The de-duplication state therefore keeps one key per
-    response (as the keyed tables of the other pipelines do) and the count
-    state one row per day.
+    """Per-day started, finished and consented counts with late responses folded in.
+
+    Days are UTC dates of ``started_at``.  The keyed table holds what is counted
+    of each response, so one that arrives late, in any order, updates its own
+    day, and a repeated row counts once.
     """
     stream = read_stream(spark, source_dir, "survey_responses", max_files)
-    counts = (
-        stream.filter(F.col("response_id").isNotNull() & F.col("started_at").isNotNull())
-        .dropDuplicates(["response_id"])
-        .groupBy(survey.utc_date(F.col("started_at")).alias("day"))
-        .agg(
-            F.count(F.lit(1)).cast("long").alias("started"),
-            F.count("submitted_at").cast("long").alias("finished"),
-            F.count(F.when(F.col("consent") == F.lit("Yes"), F.lit(1))).cast("long").alias("consented"),
-        )
-    )
-    table_dir = f"{work_dir}/table"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch", F.lit(batch_id).cast("long"))
-        upsert_version(batch.sparkSession, rows, table_dir, batch_id + 1, "day", "batch")
-
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return read_published(spark, table_dir).select("day", "started", "finished", "consented")
+    counted = lambda batch: survey.distinct_responses(batch.select("response_id", "started_at", "submitted_at", "consent"))
+    return run_upsert_pipeline(stream, work_dir, LATEST_RESPONSE, survey.survey_daily_counts, counted)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from peerstats import jobs
-from peerstats.streaming import pipelines
+from peerstats.streaming import merge, pipelines
 from tests.compare import compare_rows, spark_rows
 
 CHUNKS = 4
@@ -81,3 +81,19 @@ def test_registered_streams_resume_from_their_own_checkpoint(spark, data_root):
     source = os.path.join(data_root, "sf0.001")
     first = jobs.stipend_stream_merge(spark, source).inputFiles()
     assert jobs.stipend_stream_merge(spark, source).inputFiles() == first
+
+
+def test_a_small_batch_leaves_the_large_folder_alone(spark, tmp_path):
+    combine = merge.latest_by("id", "at")
+    table = str(tmp_path / "table")
+    for version, ids in enumerate([range(1000), range(5), range(3), range(2000, 2002)], start=1):
+        rows = spark.createDataFrame([(i, version) for i in ids], "id long, at long")
+        merge.upsert_version(spark, rows, table, version, combine)
+        merge.upsert_version(spark, rows, table, version, combine)  # a retry changes nothing
+    sizes = {v: merge.read_version(spark, table, v).count() for v in (1, 2, 3, 4)}
+    assert sizes == {1: 1000, 2: 5, 3: 3, 4: 2}
+    merge.upsert_version(spark, spark.createDataFrame([(7, 5), (8, 5)], "id long, at long"), table, 5, combine)
+    assert merge.read_version(spark, table, 5).count() == 9  # versions 2 to 4 are small enough to join it
+    current = {r["id"]: r["at"] for r in merge.read_current(spark, table, combine).collect()}
+    expected = dict.fromkeys(range(1000), 1) | dict.fromkeys(range(5), 2) | dict.fromkeys(range(3), 3)
+    assert current == expected | {2000: 4, 2001: 4, 7: 5, 8: 5}
