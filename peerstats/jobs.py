@@ -240,9 +240,12 @@ def fee_share_of_pay(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fee_vs_living_wage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean living-wage ratio beside mean fee, both from one pass over the reports."""
+    used = [c for c in STIPEND_COLUMNS if c not in ("gross_pay_9m", "gross_pay_3m", "comments", "submitted_at", "exported_at")]
+    current = _current(spark, source_dir).select(*used).checkpoint()
     return fees.fee_vs_living_wage(
-        stipends.living_wage_by_university(_clean(spark, source_dir)),
-        fees.fees_by_university(_fees_clean(spark, source_dir)),
+        stipends.living_wage_by_university(stipends.stipends_clean(current)),
+        fees.fees_by_university(fees.fees_clean(current)),
     )
 
 
