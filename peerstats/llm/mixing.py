@@ -1,28 +1,32 @@
-"""A bit-level language model of words: hashed-context predictors mixed by gated weights.
-
-A word is coded as its bytes and a blank, bit by bit.  Several predictors count,
-for the bytes before it hashed into a fixed table, how often the next bit was 0
-and 1.  Their log-odds are combined by a weight vector that a gate picks by how
-often the longer contexts have been seen.  The weights are learned online, by a
-gradient step per block of words; while a word trains them, one of its own
-occurrences is taken out of the counts.  A further table, filled in the same
+"""A bit-level language model of texts: hashed-context predictors mixed by gated weights.
+
+A text is coded byte by byte and each byte bit by bit.  Several predictors count,
+for the bytes before it hashed into a table, how often the next bit was 0 and 1.
+The contexts run on across blanks, so the first letters of a word depend on the
+words before it.  The predictors' log-odds are combined by a weight vector that a
+gate picks by how often the longer contexts have been seen.  The weights are
+learned online, by a gradient step per block of bytes; while texts train them,
+their own bytes are taken out of the counts.  A further table, filled in the same
 pass, corrects probabilities that turn out too high or too low after the bits
 already seen in the byte.
 
-The counts take each different word once, which makes them a model of how new
-words are spelled.  The share that a word has in the corpus is mixed in last,
-with a weight learned in the same way, so that known words are remembered whole.
+A byte's probability depends on the bytes in reach of the longest context and on
+nothing else, so that equal runs of bytes in a block are worked out once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-#: Bytes of context per predictor and the size of its table.
+#: Bytes of context per predictor, and the most slots (as a power of two) that its table needs or may take in memory.
 ORDERS = (1, 2, 3, 4, 6)
-TABLE_BITS = (16, 18, 19, 20, 20)
+MAX_TABLE_BITS = (16, 18, 20, 22, 22)
+REACH = max(ORDERS)
+#: Bytes worked on at once.
+BLOCK = 1 << 20
 GATES = 16
 BUCKETS = 33
 PRIOR = 0.4
@@ -31,66 +35,101 @@ _STEP = np.uint64(0x100000001B3)
 
 
 @dataclass
-class Model:
-    """Log-odds and how well they are founded per table, weights, corrections, share of whole words."""
+class Mixer:
+    """What training learns.
+
+    Weights by gate, how often a bit was 0 and 1 by the byte's bits so far and the
+    mixed log-odds, and the weights' mean squared slopes, which set their step.
+    """
 
-    odds: list[np.ndarray]
-    levels: list[np.ndarray]
     weights: np.ndarray
-    corrections: np.ndarray
-    whole_words: float = 0.0
+    hits: np.ndarray
+    squares: np.ndarray
+
+
+class Model:
+    """Log-odds and how well they are founded per table, weights, corrections."""
+
+    def __init__(self, counts: list[np.ndarray], mixer: Mixer):
+        self.odds = [_log_odds(x) for x in counts]
+        self.levels = [_level(x) for x in counts]
+        self.weights = mixer.weights.astype(np.float32)
+        self.corrections = (mixer.hits[:, :, 1] / mixer.hits.sum(axis=2)).astype(np.float32)
+
+
+def table_bits(n_words: int) -> list[int]:
+    """The size of each predictor's table, as a power of two, for a corpus of so many different words."""
+    wanted = max(16, (32 * n_words).bit_length())
+    return [min(wanted, most) for most in MAX_TABLE_BITS]
 
 
-def empty_counts() -> list[np.ndarray]:
+def empty_counts(bits: list[int], dtype: type = np.uint32) -> list[np.ndarray]:
     """A table of zeros and ones seen for each predictor."""
-    return [np.zeros((1 << bits, 2), dtype=np.float32) for bits in TABLE_BITS]
-
-
-class _Coded:
-    """Bytes of a block of words, each word followed by a blank, with their hashed contexts."""
-
-    def __init__(self, words: list[bytes]):
-        self.bytes = np.frombuffer(b" ".join(words) + b" ", dtype=np.uint8)
-        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        self.word = np.repeat(np.arange(len(words)), lengths)
-        into = np.arange(len(self.bytes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        before = np.zeros(len(into), dtype=np.uint64)
-        self.contexts = []
-        for order in range(1, max(ORDERS) + 1):
-            previous = np.where(into >= order, np.roll(self.bytes, order), 0).astype(np.uint64)
-            before = before | previous << np.uint64(8 * (order - 1))
-            if order in ORDERS:
-                self.contexts.append((before + np.uint64(order)) * _MIX)
-
-    def bits(self):
-        """For each bit of a byte: the byte's bits so far (with a leading 1), the bit, the predictors' slots."""
-        for shift in range(7, -1, -1):
-            so_far = (self.bytes.astype(np.int64) | 256) >> (shift + 1)
-            salt = so_far.astype(np.uint64) * _STEP
-            slots = [((c ^ salt) * _MIX >> np.uint64(64 - b)).astype(np.int64) for c, b in zip(self.contexts, TABLE_BITS)]
-            yield so_far, self.bytes >> shift & 1, slots
-
-
-def add_counts(counts: list[np.ndarray], words: list[bytes]) -> None:
-    """Count the bits of ``words`` once each."""
-    coded = _Coded(words)
-    for _, bit, slots in coded.bits():
-        for table, slot in zip(counts, slots):
-            np.add.at(table.reshape(-1), slot * 2 + bit, np.float32(1))
+    return [np.zeros((1 << b, 2), dtype=dtype) for b in bits]
 
 
-def _log_odds(counts: np.ndarray) -> np.ndarray:
-    return np.log((counts[:, 1] + PRIOR) / (counts[:, 0] + PRIOR))
+def _runs(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of the texts' bytes: each with the bytes in reach before it, and the number of its text.
+
+    A run has its last byte lowest and the byte before that one highest, so that
+    sorted runs with a context in common are neighbours.
+    """
+    parts, owners, held = [], [], 0
+    for number, text in enumerate(texts):
+        text = bytes(REACH) + text
+        for at in range(0, len(text) - REACH, BLOCK):
+            parts.append(text[at : at + BLOCK + REACH])
+            owners.append(number)
+            held += len(parts[-1])
+            if held >= BLOCK:
+                yield _joined(parts, owners)
+                parts, owners, held = [], [], 0
+    if parts:
+        yield _joined(parts, owners)
+
+
+def _joined(parts: list[bytes], owners: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    joined = np.frombuffer(b"".join(parts), dtype=np.uint8).astype(np.uint64)
+    lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+    runs = joined.copy()
+    for k in range(1, REACH + 1):
+        runs[k:] |= joined[:-k] << np.uint64(8 * (REACH + 1 - k))
+    own = np.ones(len(runs), dtype=bool)
+    own[(np.cumsum(lengths) - lengths)[:, None] + np.arange(REACH)] = False
+    return runs[own], np.repeat(owners, lengths - REACH)
+
+
+def _bits(runs: np.ndarray, sizes: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """For each bit of the runs' last bytes: the byte's bits so far (with a leading 1), the bit, the predictors' slots."""
+    last = (runs & np.uint64(255)).view(np.int64)
+    contexts = [((runs >> np.uint64(8 * (REACH + 1 - order))) + np.uint64(order)) * _MIX for order in ORDERS]
+    for shift in range(7, -1, -1):
+        so_far = (last | 256) >> (shift + 1)
+        salt = so_far.view(np.uint64) * _STEP
+        yield so_far, last >> shift & 1, [((c ^ salt) * _MIX >> np.uint64(64 - b)).view(np.int64) for c, b in zip(contexts, sizes)]
+
+
+def _sizes(tables: list[np.ndarray]) -> list[int]:
+    return [len(x).bit_length() - 1 for x in tables]
+
+
+def add_counts(counts: list[np.ndarray], texts: list[bytes]) -> None:
+    """Count every bit of ``texts``."""
+    for runs, _ in _runs(texts):
+        runs, times = np.unique(runs, return_counts=True)
+        times = times.astype(counts[0].dtype)
+        for _, bit, slots in _bits(runs, _sizes(counts)):
+            for table, slot in zip(counts, slots):
+                np.add.at(table.reshape(-1), slot * 2 + bit, times)
 
 
-def _level(counts: np.ndarray) -> np.ndarray:
-    return np.searchsorted((0.5, 3.5, 30.5), counts.sum(axis=1)).astype(np.uint8)
+def _log_odds(counts: np.ndarray) -> np.ndarray:
+    return np.log((counts[..., 1] + np.float32(PRIOR)) / (counts[..., 0] + np.float32(PRIOR))).astype(np.float32)
 
 
-def _without_own(table: np.ndarray, slot: np.ndarray, bit: np.ndarray) -> np.ndarray:
-    both = table[slot]
-    both[np.arange(len(bit)), bit] -= 1
-    return np.maximum(both, 0)
+def _level(counts: np.ndarray) -> np.ndarray:
+    total = counts.sum(axis=-1)
+    return (total > 0.5).astype(np.uint8) + (total > 3.5) + (total > 30.5)
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
@@ -101,68 +140,65 @@ def _bucket(odds: np.ndarray) -> np.ndarray:
     return np.rint(np.clip(odds, -8, 8) * 2).astype(np.int64) + BUCKETS // 2
 
 
-def train(counts: list[np.ndarray], words: list[bytes], block: int = 500, rate: float = 0.02) -> Model:
-    """Learn weights and corrections online from different ``words`` that the counts hold.
-
-    The share of whole words is left at zero, for ``whole_word_share`` to set.
-    """
-    weights = np.full((GATES, len(ORDERS)), 0.3)
-    squares = np.full_like(weights, 1e-4)
+def untrained() -> Mixer:
     start = _squash((np.arange(BUCKETS) - BUCKETS // 2) / 2)
     hits = np.stack([np.tile(1 - start, (256, 1)), np.tile(start, (256, 1))], axis=2) * 20
-    for at in range(0, len(words), block):
-        coded = _Coded(words[at : at + block])
-        for so_far, bit, slots in coded.bits():
-            others = [_without_own(table, slot, bit) for table, slot in zip(counts, slots)]
-            odds = np.stack([_log_odds(x) for x in others])
-            gate = 4 * _level(others[-1]).astype(np.int64) + _level(others[-3])
-            mixed = (weights[gate].T * odds).sum(axis=0)
-            error = bit - _squash(mixed)
-            total = np.maximum(np.bincount(gate, minlength=GATES), 1)
-            for i in range(len(ORDERS)):
-                slope = np.bincount(gate, weights=error * odds[i], minlength=GATES) / total
-                squares[:, i] = 0.99 * squares[:, i] + 0.01 * slope**2
-                weights[:, i] += rate * slope / np.sqrt(squares[:, i] + 1e-8)
-            np.add.at(hits, (so_far, _bucket(mixed), bit), 1.0)
-    corrections = (hits[:, :, 1] / hits.sum(axis=2)).astype(np.float32)
-    odds, levels = [_log_odds(x) for x in counts], [_level(x) for x in counts]
-    return Model(odds, levels, weights.astype(np.float32), corrections)
-
-
-def spelled(model: Model, words: list[bytes]) -> np.ndarray:
-    """log10 of each word's probability by its bits, its closing blank included."""
-    coded = _Coded(words)
-    total = np.zeros(len(coded.bytes))
-    for so_far, bit, slots in coded.bits():
+    return Mixer(np.full((GATES, len(ORDERS)), 0.3), hits, np.full((GATES, len(ORDERS)), 1e-4))
+
+
+def train(mixer: Mixer, counts: list[np.ndarray], texts: list[bytes], block: int = 2000, rate: float = 0.02) -> None:
+    """Improve the mixer on ``texts``, which the counts hold, as if they didn't hold the text at hand."""
+    for runs, owner in _runs(texts):
+        coded = [
+            (so_far, bit, [_without_own(table, slot, bit, owner) for table, slot in zip(counts, slots)])
+            for so_far, bit, slots in _bits(runs, _sizes(counts))
+        ]
+        for at in range(0, len(runs), block):
+            for so_far, bit, others in coded:
+                _step(mixer, so_far[at : at + block], bit[at : at + block], [x[at : at + block] for x in others], rate)
+
+
+def _without_own(table: np.ndarray, slot: np.ndarray, bit: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """The counts in each slot, less those of the text that the bit belongs to."""
+    _, same = np.unique(owner * len(table) + slot, return_inverse=True)
+    own = np.stack([np.bincount(same, weights=1 - bit), np.bincount(same, weights=bit)], axis=1)
+    return np.maximum(table[slot] - own[same].astype(np.float32), 0)
+
+
+def _step(mixer: Mixer, so_far: np.ndarray, bit: np.ndarray, seen: list[np.ndarray], rate: float) -> None:
+    odds = np.stack([_log_odds(x) for x in seen])
+    gate = 4 * _level(seen[-1]).astype(np.int64) + _level(seen[-3])
+    mixed = (mixer.weights[gate].T * odds).sum(axis=0)
+    error = bit - _squash(mixed)
+    total = np.maximum(np.bincount(gate, minlength=GATES), 1)
+    for i in range(len(ORDERS)):
+        slope = np.bincount(gate, weights=error * odds[i], minlength=GATES) / total
+        mixer.squares[:, i] = 0.99 * mixer.squares[:, i] + 0.01 * slope**2
+        mixer.weights[:, i] += rate * slope / np.sqrt(mixer.squares[:, i] + 1e-8)
+    np.add.at(mixer.hits, (so_far, _bucket(mixed), bit), 1.0)
+
+
+def log10_probabilities(model: Model, texts: list[bytes]) -> np.ndarray:
+    """log10 of each text's probability, byte after byte."""
+    total = np.zeros(len(texts))
+    for runs, owner in _runs(texts):
+        order = np.argsort(runs)
+        runs = runs[order]
+        first = np.concatenate(([True], runs[1:] != runs[:-1]))
+        found = _last_bytes(model, runs[first])
+        total += np.bincount(owner[order], weights=found[np.cumsum(first) - 1], minlength=len(texts))
+    return total
+
+
+def _last_bytes(model: Model, runs: np.ndarray) -> np.ndarray:
+    """log10 of the probability of each run's last byte after the others."""
+    product = np.ones(len(runs))
+    for so_far, bit, slots in _bits(runs, _sizes(model.odds)):
         gate = 4 * model.levels[-1][slots[-1]].astype(np.int64) + model.levels[-3][slots[-3]]
         mixed = np.zeros(len(bit), dtype=np.float32)
         for i, slot in enumerate(slots):
-            mixed += model.weights[gate, i] * model.odds[i][slot]
+            mixed += model.weights[:, i][gate] * model.odds[i][slot]
         one = 0.5 * _squash(mixed) + 0.5 * model.corrections[so_far, _bucket(mixed)]
         one = np.clip(one, 1e-6, 1 - 1e-6)
-        total += np.log10(np.where(bit == 1, one, 1 - one))
-    return np.bincount(coded.word, weights=total, minlength=len(words))
-
-
-def whole_word_share(model: Model, words: list[bytes], times: np.ndarray, n_tokens: int) -> float:
-    """The weight of whole words that makes ``words`` most likely, each judged by its other occurrences."""
-    if not len(words) or n_tokens < 2:
-        return 0.0
-    spelling = 10 ** spelled(model, words)
-    share = np.maximum(times - 1, 0) / (n_tokens - 1)
-    weight = 0.5
-    for _ in range(50):
-        part = weight * share / (weight * share + (1 - weight) * spelling)
-        weight = float((part * times).sum() / times.sum())
-    return min(weight, 0.99)
-
-
-def log10_probabilities(model: Model, words: list[bytes], times: np.ndarray, n_tokens: int) -> np.ndarray:
-    """log10 of each word's probability, given how often it occurs among the ``n_tokens`` learned from."""
-    if not words:
-        return np.zeros(0)
-    whole = model.whole_words * times / max(n_tokens, 1)
-    # Adds two probabilities given as logarithms, of which the spelling's may be too small for a float.
-    return np.logaddexp(
-        np.log(np.maximum(whole, 1e-300)), spelled(model, words) * np.log(10) + np.log1p(-model.whole_words)
-    ) / np.log(10)
+        product *= np.where(bit == 1, one, 1 - one)
+    return np.log10(product)

@@ -1,13 +1,14 @@
 """Language-model scores of whole texts, beside those of plain word frequencies.
 
-The words of all training texts are counted first.  From the different words the
-context-mixing model of ``mixing`` is learned: its bit counts are summed over
-all words, its few weights are fitted on a bounded number of them.  Every word's
-log-probability is then computed once, in a table of all words.
-
-A document's score is the sum over its words.  The most frequent words' values
-are broadcast as a table of fixed size; only a document's other words are looked
-up by a join.
+The context-mixing model of ``mixing`` counts every occurrence in the training
+texts and scores each text from its first byte to its last, so the order of the
+words matters.  The tasks that count fill tables of their own, which are then
+added up; the size of the tables follows the number of different words, and the
+number of texts that the weights are learned from follows the corpus.
+
+For the word frequencies, a document's score is the sum over its words.  The most
+frequent words' values are broadcast as a table of fixed size; only a document's
+other words are looked up by a join.
 """
 
 from __future__ import annotations
@@ -28,11 +29,18 @@ from peerstats.llm.inputs import settled, slices
 
 #: Different words that a task counts before it passes its counts on.
 HELD_WORDS = 300_000
-MAX_FITTED_WORDS = 50_000
 MAX_BROADCAST_WORDS = 200_000
-#: Tasks that sum bit counts, each into tables of its own, and slots per row of those tables.
+#: The least number of tasks that count bits, the training words per further task, and slots per row of their tables.
 COUNTING_TASKS = 12
+TASK_TOKENS = 20_000_000
 SLOTS = 1 << 15
+#: Weights are learned from one text in so many, or from more in a corpus of few words.
+FITTED_SHARE = 256
+FITTED_TOKENS = 200_000
+#: Texts coded at once; the more there are, the more runs of bytes they share.
+CODED_ROWS = 400
+#: Texts learned from at once, which takes more memory.
+FITTED_ROWS = 50
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -40,6 +48,11 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), b""]
 
 
+def coded(words: list[bytes]) -> bytes:
+    """The text as the model reads it: each of its ``tokens`` followed by a blank."""
+    return b" ".join(words) + b" "
+
+
 def count_words(documents: DataFrame, is_training: Column) -> DataFrame:
     """``(word, n)``: every word of ``documents`` with its number in the training texts."""
 
@@ -61,13 +74,15 @@ def count_words(documents: DataFrame, is_training: Column) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def fit_model(known: DataFrame, n_words: int, n_tokens: int) -> mixing.Model:
-    """The word model learned from ``known``, which has every training word with its number ``n``."""
+def fit_model(training: DataFrame, n_words: int, n_tokens: int) -> mixing.Model:
+    """The model learned from the column ``text`` of ``training``, which has ``n_tokens`` with ``n_words`` different ones."""
+    sizes = mixing.table_bits(n_words)
+    tasks = max(COUNTING_TASKS, n_tokens // TASK_TOKENS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = mixing.empty_counts()
-        for batch in slices(batches, 10_000):
-            mixing.add_counts(counts, batch.column(0).to_pylist())
+        counts = mixing.empty_counts(sizes)
+        for batch in slices(batches, CODED_ROWS):
+            mixing.add_counts(counts, [coded(tokens(x)) for x in batch.column(0).to_pylist()])
         for table, both in enumerate(counts):
             for at in range(0, len(both), SLOTS):
                 if both[at : at + SLOTS].any():
@@ -75,23 +90,44 @@ def fit_model(known: DataFrame, n_words: int, n_tokens: int) -> mixing.Model:
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in row], ["table", "at", "counts"])
 
     def total(rows: pd.DataFrame) -> pd.DataFrame:
-        both = sum(np.frombuffer(x, dtype=np.float32) for x in rows["counts"])
-        return rows.iloc[:1].assign(counts=[both.tobytes()])
+        both = sum(np.frombuffer(x, dtype=np.uint32).astype(float) for x in rows["counts"])
+        return rows.iloc[:1].assign(counts=[both.astype(np.float32).tobytes()])
 
     columns = "table long, at long, counts binary"
-    parts = known.select("word").repartition(COUNTING_TASKS).mapInArrow(count, columns)
-    counts = mixing.empty_counts()
-    for row in parts.groupBy("table", "at").applyInPandas(total, columns).collect():
+    parts = training.select("text").coalesce(tasks).mapInArrow(count, columns)
+    counts = mixing.empty_counts(sizes, np.float32)
+    for row in parts.groupBy("table", "at").applyInPandas(total, columns).toLocalIterator():
         both = np.frombuffer(row["counts"], dtype=np.float32).reshape(-1, 2)
         counts[row["table"]][row["at"] : row["at"] + len(both)] = both
-
-    if n_words > MAX_FITTED_WORDS:
-        known = known.filter(F.pmod(F.xxhash64("word"), F.lit(n_words)) < MAX_FITTED_WORDS)
-    rows = known.orderBy(F.xxhash64("word", F.lit(1))).collect()
-    words, times = [bytes(r["word"]) for r in rows], np.array([r["n"] for r in rows], dtype=float)
-    model = mixing.train(counts, words)
-    model.whole_words = mixing.whole_word_share(model, words, times, n_tokens)
-    return model
+    return mixing.Model(counts, _fit_mixer(training, counts, n_tokens, tasks))
+
+
+def _fit_mixer(training: DataFrame, counts: list[np.ndarray], n_tokens: int, tasks: int) -> mixing.Mixer:
+    """The mean of the weights that tasks learn from their texts, and the sum of what they saw."""
+    shared = training.sparkSession.sparkContext.broadcast(counts)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mixer, n_bytes = mixing.untrained(), 0
+        for batch in slices(batches, FITTED_ROWS):
+            texts = [coded(tokens(x)) for x in batch.column(0).to_pylist()]
+            mixing.train(mixer, shared.value, texts)
+            n_bytes += sum(map(len, texts))
+        if n_bytes:
+            row = [n_bytes], [mixer.weights.tobytes()], [mixer.hits.tobytes()]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in row], ["n_bytes", "weights", "hits"])
+
+    share = min(FITTED_SHARE, max(1, n_tokens // FITTED_TOKENS))
+    fitted = training.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(share)) == 0).select("text").coalesce(tasks)
+    learned = fitted.mapInArrow(learn, "n_bytes long, weights binary, hits binary").collect()
+    mixer = mixing.untrained()
+    if learned:
+        start = mixer.hits
+        mixer.weights = np.average(
+            [np.frombuffer(r["weights"]).reshape(mixer.weights.shape) for r in learned], axis=0, weights=[r["n_bytes"] for r in learned]
+        )
+        mixer.hits = start + sum(np.frombuffer(r["hits"]).reshape(start.shape) - start for r in learned)
+    shared.unpersist()
+    return mixer
 
 
 def _least_broadcast(scored: DataFrame) -> int:
@@ -119,35 +155,30 @@ def score_documents(documents: DataFrame, is_training: Column) -> DataFrame:
     counted = settled(count_words(documents, is_training), "word-counts")
     known = counted.filter("n > 0")
     n_words, n_tokens = known.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    model = spark.sparkContext.broadcast(fit_model(known, n_words, n_tokens))
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 5_000):
-            times = np.asarray(batch.column(1), dtype=float)
-            found = mixing.log10_probabilities(model.value, batch.column(0).to_pylist(), times, n_tokens)
-            base = np.log10((times + 0.1) / (n_tokens + 0.1 * (n_words + 1)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(base), pa.array(found)], ["word", "n", "base", "score"])
-
-    scored = settled(counted.mapInArrow(look_up, "word binary, n long, base double, score double"), "word-scores")
+    model = spark.sparkContext.broadcast(fit_model(documents.filter(is_training), n_words, n_tokens))
+    base = F.log10((F.col("n") + 0.1) / F.lit(n_tokens + 0.1 * (n_words + 1)))
+    scored = counted.withColumn("base", base)
     least = _least_broadcast(scored)
     frequent = scored.filter(F.col("n") >= least).toPandas()
     places = {bytes(w): i for i, w in enumerate(frequent["word"])}
-    values = frequent[["base", "score"]].to_numpy(dtype=float).reshape(-1, 2)
+    values = frequent["base"].to_numpy(dtype=float)
     table = spark.sparkContext.broadcast((places, values))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, values = table.value
         row = TaskContext.get().partitionId() << 40
-        for batch in slices(batches):
+        for batch in slices(batches, CODED_ROWS):
             out = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = tokens(text)
+            split = [tokens(x) for x in batch.column(1).to_pylist()]
+            texts = [coded(x) for x in split]
+            scores = mixing.log10_probabilities(model.value, texts).tolist()
+            for doc_id, found, text, score in zip(batch.column(0).to_pylist(), split, texts, scores):
                 at = np.fromiter(map(places.get, found, repeat(-1)), np.int64, len(found))
                 rare = Counter(found[i] for i in np.flatnonzero(at < 0).tolist())
                 at = at[at >= 0]
-                base, score = values[at].sum(axis=0).tolist()
+                base = float(values[at].sum())
                 rest = [{"word": w, "times": n} for w, n in rare.items()]
-                out.append((row, doc_id, len(found), sum(map(len, found)) + len(found), len(at), base, score, rest))
+                out.append((row, doc_id, len(found), len(text), len(at), base, score, rest))
                 row += 1
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), _SUMS)], schema=_SUMS)
 
@@ -160,7 +191,6 @@ def score_documents(documents: DataFrame, is_training: Column) -> DataFrame:
         .agg(
             F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
             F.sum(F.col("times") * F.col("base")).alias("more_base"),
-            F.sum(F.col("times") * F.col("score")).alias("more_score"),
         )
     )
     more = lambda c: F.coalesce(F.col(c), F.lit(0))
@@ -172,7 +202,7 @@ def score_documents(documents: DataFrame, is_training: Column) -> DataFrame:
             (F.col("n_known") + more("more_known")).cast("long").alias("n_known"),
             F.lit(n_tokens).cast("long").alias("train_tokens"),
             (F.col("base") + more("more_base")).alias("base_score"),
-            (F.col("score") + more("more_score")).alias("score"),
+            "score",
             "n_bytes",
         )
         .withColumn("bits_per_byte", -F.col("score") * float(np.log2(10)) / F.col("n_bytes"))
