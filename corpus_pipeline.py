@@ -17,13 +17,26 @@ from peerstats.llm.jobs import BYTE_VOCABULARY
 from peerstats.sources.tables import read_table
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` whose ``doc_id`` isn't in ``ids``; documents without an id stay.
+#: Tells rows apart, as ids may be missing or repeat.
+ROW = "number of the row"
 
-    The ids are written first, so that Spark knows their size when it chooses
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row, written once so that every later read sees the same numbers."""
+    return settled(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+
+
+def texts_by_row(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows whose number isn't in ``dropped``, without their numbers.
+
+    The numbers are written first, so that Spark knows their size when it chooses
     between broadcasting them and a shuffle.
     """
-    return docs.join(settled(ids.select("doc_id").distinct(), "dropped-ids"), "doc_id", "left_anti").select(docs.columns)
+    return rows.join(settled(dropped.select(ROW).distinct(), "dropped-rows"), ROW, "left_anti").drop(ROW)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -37,19 +50,21 @@ def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 def one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near-duplicates.
 
-    Rows that share an id become one row.  Documents without an id stay.
+    A document without an id is kept only if no other of its group has one.
     """
-    groups = settled(simhash.near_duplicates(docs), "duplicate-groups")
-    kept = without(docs, groups.filter("doc_id <> component_id"))
-    repeated = groups.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    return without(kept, repeated).unionByName(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+    rows = numbered(docs)
+    groups = simhash.near_duplicates(texts_by_row(rows)).select(F.col("doc_id").alias(ROW), "component_id")
+    members = settled(groups.join(rows.select(ROW, "doc_id"), ROW), "duplicate-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no id"), "doc_id", ROW))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select(F.col("first")[ROW].alias(ROW))
+    return without(rows, members.join(kept, ROW, "left_anti")).select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that contain no item of the ``benchmark`` table."""
-    return without(docs, contamination.contained_items(docs, read_table(spark, source_dir, "benchmark")))
+    rows = numbered(docs)
+    found = contamination.contained_items(texts_by_row(rows), read_table(spark, source_dir, "benchmark"))
+    return without(rows, found.select(F.col("doc_id").alias(ROW))).select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -53,8 +53,12 @@ def test_stages_take_empty_tables(spark, source_dir):
         assert stage(spark, docs, source_dir).count() == 0
 
 
-def test_documents_without_an_id_stay(spark, source_dir):
-    docs = spark.createDataFrame([(None, "some text", None, None, 9), (1, "some text", None, None, 9)], SCHEMA)
+def test_rows_with_missing_or_repeated_ids_are_judged_by_their_own_text(spark, source_dir):
+    x, y, z = CLEAN[1], CLEAN[2], CLEAN[3]
+    leaked = f"{sentence(110, 50)} {ITEM} {sentence(111, 50)}"
+    texts = [(5, x), (7, x), (5, y), (3, y), (None, x), (None, z), (None, z), (None, leaked), (9, leaked), (9, CLEAN[4])]
+    docs = spark.createDataFrame([(i, t, "la", "s", len(t)) for i, t in texts], SCHEMA)
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, source_dir)
-    assert docs.count() == 2
+    kept = sorted(((r["doc_id"], r["text"]) for r in docs.collect()), key=repr)
+    assert kept == sorted([(5, x), (3, y), (None, z), (9, CLEAN[4])], key=repr)
