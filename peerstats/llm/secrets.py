@@ -5,7 +5,8 @@ and long hexadecimal strings.  Any other run of at least 20 letters, digits and
 ``+/=_-`` goes through a battery of randomness tests over the smallest alphabet
 that holds it: chi-squared uniformity of its characters, the number of runs of
 one character class, and the correlation of neighbouring characters.  A string
-that a test finds unlikely for a random one is ordinary.  For the others, the
+that a test finds unlikely for a random one is ordinary, and doesn't count among
+the strings tested from then on.  For the others, the
 probability that ordinary text changes its character class so often is the
 p-value of a find, and the Benjamini-Hochberg procedure, weighted by length
 because long strings give more evidence, keeps the share of false finds small.
@@ -112,7 +113,8 @@ def random_strings(text: str) -> list[Span]:
     tested = []
     for m in CANDIDATE.finditer(text):
         random, ordinary = randomness(m[0])
-        tested.append((ordinary if random >= LEAST_RANDOM else 1.0, m.start(), m.end()))
+        if random >= LEAST_RANDOM:
+            tested.append((ordinary, m.start(), m.end()))
     if not tested:
         return []
     mean = sum(end - start for _, start, end in tested) / len(tested)
