@@ -50,18 +50,19 @@ def high_probability(x: Column, m: Mixture) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(a - b))
 
 
-def fit_two_gaussians(values: DataFrame, value: str, weight: str, tol: float = 1e-12, bins: int = BINS) -> Mixture:
+def fit_two_gaussians(values: DataFrame, value: str, weight: str, tol: float = 1e-12, bins: int = BINS) -> Mixture | None:
     """Fit the mixture to ``value`` weighted by ``weight`` (rows with a null value or no weight ignored).
 
     A value is replaced by the mean of its bin, which moves it by less than the
     range of the values over ``bins``.  EM never lowers the likelihood, so it
     ends once a step raises the log-likelihood per unit weight by less than ``tol``.
+    None without values to fit.
     """
     data = values.select(F.col(value).cast("double").alias("x"), F.col(weight).cast("double").alias("w"))
     data = data.filter(F.col("x").isNotNull() & ~F.isnan("x") & (F.col("w") > 0))
     low, high = data.agg(F.min("x"), F.max("x")).first()
     if low is None:
-        raise ValueError("no values to fit")
+        return None
     bin_of = F.floor((F.col("x") - F.lit(low)) * F.lit(bins / max(high - low, VARIANCE_FLOOR)))
     counted = data.groupBy(bin_of.alias("bin")).agg(F.sum("w").alias("w"), (F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("x"))
     rows = np.array(sorted((r["x"], r["w"]) for r in counted.collect()))

@@ -4,7 +4,7 @@ Exact quantiles interpolate linearly at 0-based rank ``(n - 1) * p`` (Hyndman
 and Fan type 7).  Groups with a bounded number of distinct values use Spark's
 ``percentile`` aggregate, whose memory grows with that number.  Quantiles over a
 whole table, and those of groups that may hold most of its rows, come from
-``quantiles``, which spreads the values.  Approximate variants use
+``quantiles``, which counts or spreads the values first.  Approximate variants use
 ``percentile_approx`` (a bounded-size sketch per group).
 
 Global statistics are attached to rows with a scalar subquery

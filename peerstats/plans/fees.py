@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from peerstats.functions.amounts import fee_amount, fee_text_present, pay_amount, ratio_value
 from peerstats.functions.categories import DEPARTMENT_RULES_BROAD, add_subject_column
-from peerstats.operators.quantiles import all_quantiles, with_medians
+from peerstats.operators.quantiles import all_quantiles, grouped_quantiles
 from peerstats.operators.stats import PROFILE_PROBS, quantile_profile, with_scalars
 from peerstats.plans.stipends import FOCAL_UNIVERSITY, LW_RATIO_HIGH, LW_RATIO_LOW, ratio_in_bounds, text_present
 
@@ -114,8 +114,8 @@ def focal_fee_lookup(by_university: DataFrame, focal: str = FOCAL_UNIVERSITY) ->
 def fee_share_of_pay(clean: DataFrame) -> DataFrame:
     """Median share of parsed pay taken by the parsed fee, per university."""
     paid = clean.filter(F.col("overall_pay") > 0).withColumn("share", F.col("fees") / F.col("overall_pay"))
-    counted = paid.groupBy("university").agg(F.count(F.lit(1)).cast("long").alias("n"))
-    return with_medians(counted, paid, "university", {"median_share": "share"})
+    found = grouped_quantiles(paid, "university", "share", [0.5], "q")
+    return found.select(F.col("g").alias("university"), "n", F.col("q")[0].alias("median_share"))
 
 
 def fee_vs_living_wage(lw_by_university: DataFrame, by_university: DataFrame) -> DataFrame:
@@ -153,7 +153,8 @@ def fee_basis_mixture(
     ``semester``; those outside are ``out_of_range`` with no probability.
     Output per report: the fee, the basis, the probability that it is a
     yearly amount, and the fitted component medians ``exp(mean)`` in dollars.
-    Columns named in ``keep`` are carried through from the reports.
+    Columns named in ``keep`` are carried through from the reports.  Without a
+    fee inside the bounds there is no fit, and its columns are null.
     """
     from peerstats.operators.mixture import fit_two_gaussians, high_probability
 
@@ -165,7 +166,8 @@ def fee_basis_mixture(
     inside = (F.col("fee") > F.lit(fee_low)) & (F.col("fee") < F.lit(fee_high))
     distinct = fees.filter(inside).groupBy("log_fee").agg(F.count(F.lit(1)).alias("n_reports"))
     model = fit_two_gaussians(distinct, "log_fee", "n_reports")
-    p_year = F.when(inside, high_probability(F.col("log_fee"), model))
+    fitted = lambda value: (F.lit(value(model)) if model else F.lit(None)).cast("double")
+    p_year = F.when(inside, high_probability(F.col("log_fee"), model)) if model else F.lit(None).cast("double")
     basis = (
         F.when(~inside, F.lit("out_of_range"))
         .when(p_year > 0.5, F.lit("year"))
@@ -177,9 +179,9 @@ def fee_basis_mixture(
         "fee",
         basis.alias("basis"),
         p_year.alias("p_year"),
-        F.lit(float(math.exp(model.mean[0]))).alias("semester_center"),
-        F.lit(float(math.exp(model.mean[1]))).alias("year_center"),
-        F.lit(float(model.weight[1])).alias("year_weight"),
+        fitted(lambda m: math.exp(m.mean[0])).alias("semester_center"),
+        fitted(lambda m: math.exp(m.mean[1])).alias("year_center"),
+        fitted(lambda m: m.weight[1]).alias("year_weight"),
     )
 
 

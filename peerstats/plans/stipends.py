@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from peerstats.functions.amounts import pay_amount, ratio_value
 from peerstats.functions.categories import DEPARTMENT_RULES, add_subject_column
 from peerstats.functions.text import trim_white_space
-from peerstats.operators.quantiles import all_quantiles, value_ranks, with_medians
+from peerstats.operators.quantiles import all_quantiles, count_quantiles, counted, value_ranks
 from peerstats.operators.stats import (
     PROFILE_PROBS,
     QUARTILE_PROBS,
@@ -196,12 +196,12 @@ def lw_ratio_by_state(clean: DataFrame, universities: DataFrame) -> DataFrame:
     )
     state = F.when(F.instr("location", ",") > 0, trim_white_space(F.substring_index("location", ",", -1)))
     joined = clean.withColumn("key", plain_name(F.col("university"))).join(listed, "key", "left").withColumn("state", state)
-    summary = joined.groupBy("state").agg(
+    return joined.groupBy("state").agg(
         F.count_distinct(F.when(F.col("n_listed") == 1, F.col("key"))).cast("long").alias("n_universities"),
         F.count(F.lit(1)).cast("long").alias("n_reports"),
         F.avg("lw_ratio").alias("avg_lw_ratio"),
+        F.median("lw_ratio").alias("median_lw_ratio"),
     )
-    return with_medians(summary, joined, "state", {"median_lw_ratio": "lw_ratio"})
 
 
 def department_lw_summary(clean: DataFrame) -> DataFrame:
@@ -243,14 +243,16 @@ def department_benchmark(clean: DataFrame) -> DataFrame:
 
 def university_pay_summary(clean: DataFrame) -> DataFrame:
     """Per university: rows, median pay, and median, least and greatest ratio."""
-    summary = clean.groupBy("university").agg(
-        F.count(F.lit(1)).cast("long").alias("n"),
-        F.min("lw_ratio").alias("min_lw_ratio"),
-        F.max("lw_ratio").alias("max_lw_ratio"),
-    )
-    medians = {"median_pay": "overall_pay", "median_lw_ratio": "lw_ratio"}
-    return with_medians(summary, clean, "university", medians).select(
-        "university", "n", "median_pay", "median_lw_ratio", "min_lw_ratio", "max_lw_ratio"
+    return (
+        counted(clean, "university", "overall_pay", "lw_ratio")
+        .groupBy("university")
+        .agg(
+            F.sum("n").alias("n"),
+            count_quantiles("overall_pay", [0.5])[0].alias("median_pay"),
+            count_quantiles("lw_ratio", [0.5])[0].alias("median_lw_ratio"),
+            F.min("lw_ratio").alias("min_lw_ratio"),
+            F.max("lw_ratio").alias("max_lw_ratio"),
+        )
     )
 
 
@@ -325,9 +327,10 @@ def focal_lw_percentile(
 
 def department_lw_gap(clean: DataFrame) -> DataFrame:
     """Each subject's median ratio beside the median of all cleaned reports, and the gap."""
-    overall = all_quantiles(clean, "lw_ratio", [0.5]).select(F.col("q")[0].alias("overall_median"))
-    counted = clean.groupBy("department_clean").agg(F.count(F.lit(1)).cast("long").alias("n"))
-    by_subject = with_medians(counted, clean, "department_clean", {"median_lw_ratio": "lw_ratio"})
+    counts = counted(clean, "department_clean", "lw_ratio")
+    median = count_quantiles("lw_ratio", [0.5])[0]
+    overall = counts.agg(median.alias("overall_median"))
+    by_subject = counts.groupBy("department_clean").agg(F.sum("n").alias("n"), median.alias("median_lw_ratio"))
     return with_scalars(by_subject, overall, ["overall_median"]).withColumn(
         "gap", F.col("median_lw_ratio") - F.col("overall_median")
     )

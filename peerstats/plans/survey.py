@@ -33,8 +33,6 @@ from peerstats.operators.stats import (
 )
 
 CORRECTABLE = ("rent_text", "stipend_term", "status", "department")
-# Column position of the rent answer in the survey export (1-based).
-RENT_POSITION = 12
 
 # Yearly minimum stipend per (term label, degree label), and the annual fee.
 MIN_STIPENDS: tuple[tuple[str, str, float], ...] = (
@@ -77,12 +75,6 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.filter(F.col("response_id").isNotNull() & F.col("started_at").isNotNull()).distinct()
 
 
-def rent_column(responses: DataFrame, position: int = RENT_POSITION) -> DataFrame:
-    """Expose the export's ``position``-th column as ``rent_text``, whatever its header."""
-    name = responses.columns[position - 1]
-    return responses if name == "rent_text" else responses.withColumnRenamed(name, "rent_text")
-
-
 def latest_corrections(corrections: DataFrame) -> DataFrame:
     """Per (response_id, question): the applied value and the number of corrections.
 
@@ -97,7 +89,7 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
 
 def apply_answer_corrections(responses: DataFrame, corrections: DataFrame) -> DataFrame:
     """Applied corrections of existing responses, with the answer they replace."""
-    answers = distinct_responses(rent_column(responses).select("response_id", "started_at", *CORRECTABLE))
+    answers = distinct_responses(responses.select("response_id", "started_at", *CORRECTABLE))
     long = answers.select(
         "response_id",
         F.explode(
@@ -118,10 +110,7 @@ def clean_survey(responses: DataFrame, corrections: DataFrame, columns: Sequence
     repeated rows are removed, so the others are neither read nor shuffled.  A
     corrected rent is parsed from its corrected value with the strict number rule.
     """
-    base = rent_column(responses)
-    if columns:
-        base = base.select("response_id", "started_at", *columns)
-    base = distinct_responses(base)
+    base = distinct_responses(responses.select("response_id", "started_at", *columns) if columns else responses)
     kept = [q for q in CORRECTABLE if q in base.columns]
     applied = latest_corrections(corrections).filter(F.col("question").isin(*kept))
     wide = applied.groupBy("response_id").agg(
@@ -147,7 +136,7 @@ def survey_clean_table(clean: DataFrame) -> DataFrame:
 
 def clean_rent_amount(responses: DataFrame) -> DataFrame:
     """Raw rent text and its parsed value per response (no corrections)."""
-    return distinct_responses(rent_column(responses).select("response_id", "started_at", "rent_text")).select(
+    return distinct_responses(responses.select("response_id", "started_at", "rent_text")).select(
         "response_id", "rent_text", rent_amount(F.col("rent_text")).alias("rent")
     )
 

@@ -61,14 +61,31 @@ DECLARED = {
 }
 
 
+# Answers whose place in the export is fixed while their header may be reworded (1-based).
+PLACED = {SURVEY_RESPONSES: {12: "rent_text"}}
+
+
+def named_by_place(table: DataFrame, places: dict[int, str]) -> DataFrame:
+    """``table`` with the columns at the given places renamed; others that had one of these names go."""
+    if all(table.columns[at - 1 : at] == [name] for at, name in places.items()):
+        return table
+    if len(table.columns) < max(places):
+        raise ValueError(f"the table has no column {max(places)}")
+    renamed = [places.get(at, f"{c}, column {at}" if c in places.values() else c) for at, c in enumerate(table.columns, 1)]
+    return table.toDF(*renamed).drop(*[c for c in renamed if c not in table.columns and c not in places.values()])
+
+
 def table_path(source_dir: str, name: str) -> str:
     """Location of table ``name`` inside ``source_dir``."""
     return os.path.join(source_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one raw input table; an export that lacks a declared column or has it in another type fails."""
-    table = spark.read.parquet(table_path(source_dir, name))
+    """Read one raw input table; an export that lacks a declared column or has it in another type fails.
+
+    Columns declared by their place are found there, whatever their header.
+    """
+    table = named_by_place(spark.read.parquet(table_path(source_dir, name)), PLACED.get(name, {}))
     found = dict(table.dtypes)
     wrong = {c: found.get(c) for c, kind in DECLARED.get(name, {}).items() if found.get(c) != kind}
     if wrong:

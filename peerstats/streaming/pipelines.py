@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from peerstats.operators.versions import snapshot_changes
 from peerstats.plans import stipends, survey
-from peerstats.sources.tables import table_path
+from peerstats.sources.tables import PLACED, named_by_place, table_path
 from peerstats.streaming.merge import (
     Combine,
     commit_version,
@@ -38,7 +38,8 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, max_files: Opt
 
     A table stored as a folder of part files is streamed file by file
     (``max_files`` per batch); a table stored as a single file is picked out
-    of ``source_dir`` by name.
+    of ``source_dir`` by name.  Columns declared by their place are found there,
+    whatever their header.
     """
     path = table_path(source_dir, table)
     snapshot = spark.read.parquet(path)
@@ -47,8 +48,10 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, max_files: Opt
         reader = reader.option("maxFilesPerTrigger", max_files)
     files = snapshot.inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith(f"/{table}.parquet"):
-        return reader.option("pathGlobFilter", f"{table}.parquet").parquet(source_dir)
-    return reader.parquet(path)
+        stream = reader.option("pathGlobFilter", f"{table}.parquet").parquet(source_dir)
+    else:
+        stream = reader.parquet(path)
+    return named_by_place(stream, PLACED.get(table, {}))
 
 
 def _publish(df: DataFrame, out_dir: str, version: int, mark: Optional[int] = None) -> None:

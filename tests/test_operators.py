@@ -6,6 +6,7 @@ import random
 import re
 import uuid
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from peerstats.operators.clusters import connected_components, name_clusters
@@ -290,6 +291,46 @@ def test_snapshot_merge_takes_split_and_late_snapshots(spark, tmp_path):
     assert len([f for f in os.listdir(table) if f.startswith("v=")]) == len(arrivals)
 
 
+def test_survey_queries_take_the_rent_by_place_whatever_its_header(spark, data_root, tmp_path):
+    from peerstats import jobs
+
+    given = os.path.join(data_root, "sf0.001")
+    survey = read_table(spark, given, "survey_responses")
+    names = ["Rent per month?" if c == "rent_text" else c for c in survey.columns]
+    survey.toDF(*names).write.parquet(str(tmp_path / "survey_responses.parquet"))
+    os.symlink(os.path.join(given, "answer_corrections.parquet"), tmp_path / "answer_corrections.parquet")
+    for job in (jobs.survey_clean, jobs.clean_rent_amount, jobs.apply_answer_corrections, jobs.rent_by_cohort,
+                jobs.rent_burden_by_wave, jobs.rent_by_housing_type, jobs.survey_department_rent, jobs.rent_quantile_profile,
+                jobs.survey_public_release, jobs.survey_daily_counts, jobs.survey_stream_clean):
+        renamed, expected = job(spark, str(tmp_path)), job(spark, given)
+        assert renamed.schema == expected.schema
+        assert sorted(map(repr, renamed.collect())) == sorted(map(repr, expected.collect())), job.__name__
+
+
+def test_fee_mixture_without_a_fee_in_bounds_has_no_fit(spark):
+    from peerstats.plans.fees import fee_basis_by_university, fee_basis_mixture
+
+    schema = "report_id long, university string, fees string"
+    empty = spark.createDataFrame([], schema)
+    assert fee_basis_mixture(empty).count() == fee_basis_by_university(empty).count() == 0
+    row = fee_basis_mixture(spark.createDataFrame([(1, "A", "$90,000"), (2, "A", None)], schema)).collect()
+    assert [(r["report_id"], r["basis"], r["p_year"], r["year_center"]) for r in row] == [(1, "out_of_range", None, None)]
+
+
+def test_leading_bits_keep_the_order(spark):
+    import numpy as np
+
+    from peerstats.operators.quantiles import leading_bits
+
+    rng = np.random.default_rng(5)
+    values = np.concatenate([rng.normal(size=3000) * 10.0 ** rng.integers(-300, 300, 3000), [0.0, -0.0, 1e300, float("inf"), float("-inf")]])
+    values = np.sort(np.concatenate([values, np.nextafter(values, 1), np.linspace(1, 1 + 1e-12, 500)]))
+    rows = spark.createDataFrame([(i, float(v)) for i, v in enumerate(values)], "i int, v double")
+    cut = np.array([r["p"] for r in rows.select("i", leading_bits(F.col("v")).alias("p")).orderBy("i").collect()])
+    assert (cut[1:] >= cut[:-1]).all()
+    assert len(np.unique(cut[(values >= 1) & (values < 1 + 1e-12)])) == 1
+
+
 def test_survey_profile_reads_only_the_rent_answer(spark, data_root):
     from peerstats import jobs
 
