@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerstats.llm import contamination, language, neighbours, packing, scoring, secrets, simhash, token_files, tokens, urls
+from peerstats.llm import (
+    contamination, inner_products, language, neighbours, packing, scoring, secrets, simhash, token_files, tokens, urls
+)
 from peerstats.llm.inputs import id_remainder
 from peerstats.sources.tables import read_table
 
@@ -104,3 +106,9 @@ def document_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents written as packed token files, and what the files hold."""
     documents = read_table(spark, source_dir, "documents")
     return token_files.token_file_index(documents, tokens.tokenizer_path(BYTE_VOCABULARY))
+
+
+def greatest_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 5 greatest inner products of every fiftieth vector id with all others, on components in 256ths."""
+    rows = read_table(spark, source_dir, "embeddings").select("vec_id", inner_products.scaled(F.col("embedding")).alias("vector"))
+    return inner_products.greatest_products(rows, F.col("vec_id") % 50 == 0)
