@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerstats.plans import fees, living_wage, peers, schools, stipends, survey
+from peerstats.plans import fees, living_wage, peers, reliability, schools, stipends, survey
 from peerstats.operators import versions
 from peerstats.sources import csv as csv_io
 from peerstats.sources.tables import (
@@ -321,6 +321,27 @@ def offer_standing(spark: SparkSession, source_dir: str) -> DataFrame:
     return stipends.offer_standing(_current(spark, source_dir))
 
 
+# ---------------------------------------------------------------- reliability
+
+
+def university_ratios_shrunk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean ratios of all universities, those with few reports drawn towards the overall mean."""
+    return reliability.university_ratios_shrunk(_clean(spark, source_dir))
+
+
+def benchmark_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Percentile of every benchmark row among the peers, with a 95% interval."""
+    clean = _clean(spark, source_dir)
+    return reliability.benchmark_intervals(clean, stipends.living_wage_by_university(clean))
+
+
+def reported_ratio_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reported ratios beside those that follow from pay and the local living wage."""
+    return reliability.reported_ratio_audit(
+        _current(spark, source_dir), read_table(spark, source_dir, UNIVERSITIES), read_table(spark, source_dir, LIVING_WAGES)
+    )
+
+
 # ---------------------------------------------------------------- schools
 
 
@@ -347,6 +368,13 @@ def enrollment_weighted_rent(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def survey_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A weight per survey response that makes answers match real enrolment."""
+    responses = _survey(spark, source_dir, "status", "stipend_term")
+    placed = schools.at_known_schools(responses, read_table(spark, source_dir, RESPONSE_SCHOOLS))
+    return schools.survey_weights(placed, read_table(spark, source_dir, STIPEND_CLASSES))
+
+
 # ---------------------------------------------------------------- survey
 
 

@@ -603,6 +603,35 @@ b AS (
 SELECT * FROM b QUALIFY count(*) OVER (PARTITION BY wave, department_clean, status, stipend_term) >= 5"""
 
 
+UNIVERSITY_RATIOS_SHRUNK_SQL = f"""WITH {_CLEAN},
+g AS (
+  SELECT university, count(*)::BIGINT AS n, avg(lw_ratio) AS m, var_pop(lw_ratio) * count(*) AS spread
+  FROM stipends_clean WHERE university <> 'University of Brennick Vale (UBV)' GROUP BY university),
+t AS (SELECT sum(n) AS n_all, count(*) AS k, sum(n * m) / sum(n) AS mu, sum(spread) AS spread, sum(n * n) AS squares FROM g),
+b AS (
+  SELECT t.*, t.spread / nullif(t.n_all - t.k, 0) AS within,
+         ((SELECT sum(n * (m - t.mu) ** 2) FROM g) / nullif(t.k - 1, 0) - t.spread / nullif(t.n_all - t.k, 0))
+         / ((t.n_all - t.squares / t.n_all) / nullif(t.k - 1, 0)) AS between_
+  FROM t),
+r AS (
+  SELECT g.*, b.mu, CASE WHEN b.k < 2 OR b.n_all = b.k THEN NULL WHEN b.between_ <= 0 THEN 0
+                         ELSE b.between_ / (b.between_ + b.within / g.n) END AS trust
+  FROM g, b)
+SELECT university, n, m AS avg_lw_ratio, trust::DOUBLE AS trust, mu + trust * (m - mu) AS adjusted_lw_ratio FROM r"""
+
+REPORTED_RATIO_AUDIT_SQL = f"""WITH {_CURRENT}, {_INSTITUTION},
+listed AS (
+  SELECT {_plain_name('institution')} AS key, min(location) AS location FROM universities GROUP BY key HAVING count(*) = 1),
+r AS (
+  SELECT c.report_id, l.location, {_pay('overall_pay')} AS pay, {_num('lw_ratio')} AS lw_ratio,
+         CASE WHEN regexp_full_match({_YEAR_TEXT}, '[0-9]{{4}}') THEN {_YEAR_TEXT}::INTEGER END AS start
+  FROM current_reports c LEFT JOIN listed l ON l.key = {_plain_name('c.university')}
+  WHERE {_present('gross_pay_12m')})
+SELECT r.report_id, r.location, r.pay, r.lw_ratio, w.year::INTEGER AS wage_year, w.living_wage,
+       r.pay / nullif(w.living_wage, 0) AS computed_ratio, r.lw_ratio - r.pay / nullif(w.living_wage, 0) AS difference
+FROM r LEFT JOIN w ON w.location = r.location AND w.year <= r.start
+QUALIFY row_number() OVER (PARTITION BY r.report_id ORDER BY w.year DESC NULLS LAST) = 1"""
+
 _REGISTRY = {
     "stipend_export_merge": STIPEND_EXPORT_MERGE_SQL,
     "stipend_stream_merge": STIPEND_EXPORT_MERGE_SQL,
@@ -644,6 +673,8 @@ _REGISTRY = {
     "lw_ratio_after_fees": LW_RATIO_AFTER_FEES_SQL,
     "subject_adjusted_ratios": SUBJECT_ADJUSTED_RATIOS_SQL,
     "offer_standing": OFFER_STANDING_SQL,
+    "university_ratios_shrunk": UNIVERSITY_RATIOS_SHRUNK_SQL,
+    "reported_ratio_audit": REPORTED_RATIO_AUDIT_SQL,
     "school_affordability": SCHOOL_AFFORDABILITY_SQL,
     "enrollment_weighted_rent": ENROLLMENT_WEIGHTED_RENT_SQL,
     "survey_public_release": SURVEY_PUBLIC_RELEASE_SQL,

@@ -182,20 +182,32 @@ def plain_name(name: F.Column) -> F.Column:
     return F.regexp_replace(trim_white_space(F.lower(name)), r"(?s)\s*\([^()]*\)$", "")
 
 
-def lw_ratio_by_state(clean: DataFrame, universities: DataFrame) -> DataFrame:
-    """Cleaned ratios per state, the state taken from the institution's listed location.
+def with_location(reports: DataFrame, universities: DataFrame) -> DataFrame:
+    """``reports`` with the ``location`` of their university, its name as ``key`` and ``n_listed``.
 
     Names are compared without case, outer white space and a trailing ``(...)``.
-    Reports of a university that fits no listed institution, or several, and
-    of one without a state in its location, form the group of the null state.
+    Where a university fits no listed institution, or several, all but the key are null.
     """
     listed = (
         universities.groupBy(plain_name(F.col("institution")).alias("key"))
         .agg(F.count(F.lit(1)).alias("n_listed"), F.min("location").alias("location"))
         .filter(F.col("n_listed") == 1)
     )
-    state = F.when(F.instr("location", ",") > 0, trim_white_space(F.substring_index("location", ",", -1)))
-    joined = clean.withColumn("key", plain_name(F.col("university"))).join(listed, "key", "left").withColumn("state", state)
+    return reports.withColumn("key", plain_name(F.col("university"))).join(listed, "key", "left")
+
+
+def state_of(location: F.Column) -> F.Column:
+    """The text after a location's last comma, or null."""
+    return F.when(F.instr(location, ",") > 0, trim_white_space(F.substring_index(location, ",", -1)))
+
+
+def lw_ratio_by_state(clean: DataFrame, universities: DataFrame) -> DataFrame:
+    """Cleaned ratios per state, the state taken from the institution's listed location.
+
+    Reports of a university that isn't listed once, and of one without a state in its
+    location, form the group of the null state.
+    """
+    joined = with_location(clean, universities).withColumn("state", state_of(F.col("location")))
     return joined.groupBy("state").agg(
         F.count_distinct(F.when(F.col("n_listed") == 1, F.col("key"))).cast("long").alias("n_universities"),
         F.count(F.lit(1)).cast("long").alias("n_reports"),
