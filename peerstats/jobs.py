@@ -342,6 +342,23 @@ def reported_ratio_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def university_pay_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods of equal living-wage ratio per university, and the changes between them."""
+    return reliability.university_pay_shifts(_clean(spark, source_dir))
+
+
+def snapshot_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distance of each export snapshot's ratios from all earlier ones, from a summary kept under the shared folder."""
+    summary = reliability.summarise_snapshots(_reports(spark, source_dir), output_dir(spark, source_dir, "snapshot_values"))
+    return reliability.snapshot_drift(summary)
+
+
+def published_ratio_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Living-wage ratios by state, subject and year fit to publish, written under the shared folder."""
+    tables = reliability.published_ratio_tables(_clean(spark, source_dir), read_table(spark, source_dir, UNIVERSITIES))
+    return write_table(tables, output_dir(spark, source_dir, "published_ratio_tables"))
+
+
 # ---------------------------------------------------------------- schools
 
 

@@ -1,13 +1,15 @@
 """Survey weights, shrunken ratios, intervals of percentiles and audits, on small made-up rows and the tables."""
 
+import datetime as dt
+import itertools
 import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from peerstats import jobs
 from peerstats.operators.raking import fit_margins
+from peerstats.operators.segments import cheapest_cut
 from peerstats.plans import reliability, stipends
 
 CLEAN = "university string, lw_ratio double"
@@ -104,3 +106,91 @@ def test_audit_takes_the_living_wage_in_force(spark):
     assert rows[1] == (20000.0, 0.9, 2018, 25000.0, 0.8, pytest.approx(0.1))
     assert rows[2] == (None, None, 2016, 20800.0, None, None)
     assert rows[3] == rows[5] == (10.0, 1.0, None, None, None, None) and rows.keys() == {1, 2, 3, 4, 5}
+
+
+def all_cuts(counts, means, spreads, price):
+    """The starts of the best cut by trying every one."""
+    n, found = len(counts), []
+    for inner in itertools.chain.from_iterable(itertools.combinations(range(1, n), k) for k in range(n)):
+        starts, cost = [0, *inner], 0.0
+        for a, b in zip(starts, [*starts[1:], n]):
+            level = np.average(means[a:b], weights=counts[a:b])
+            cost += price + spreads[a:b].sum() + (counts[a:b] * (means[a:b] - level) ** 2).sum()
+        found.append((cost, starts))
+    least = min(c for c, _ in found)
+    return min((s for c, s in found if c <= least + 1e-9), key=lambda s: (len(s), s))
+
+
+def test_cuts_equal_an_exhaustive_search():
+    draw = np.random.default_rng(9)
+    for i in range(300):
+        n = draw.integers(1, 9)
+        means = np.round(draw.normal(0, 1, n), i % 3) if i % 4 else np.zeros(n)
+        args = draw.integers(1, 5, n), means, draw.integers(0, 2, n) / 3, [0.0, 0.3, 1.0, 4.0][i % 4]
+        assert cheapest_cut(*args) == all_cuts(*args)
+
+
+def test_pay_shift_of_a_made_up_university(spark):
+    rows = [("A", f"{y} - {y + 1}", 0.8 + 0.2 * (y >= 2015) + d) for y in (2010, 2012, 2015, 2016) for d in (-0.01, 0.01, 0.0)]
+    rows += [("B", "2010-11", 0.9), ("B", "20-21", 0.1), (None, "2010", 0.9), ("B", None, 0.9)]
+    clean = spark.createDataFrame(rows, "university string, academic_year string, lw_ratio double")
+    found = sorted(map(tuple, reliability.university_pay_shifts(clean).collect()))
+    assert found == [
+        ("A", 2010, 2012, 6, pytest.approx(0.8), None), ("A", 2015, 2016, 6, pytest.approx(1.0), pytest.approx(0.2)), ("B", 2010, 2010, 1, 0.9, None)
+    ]
+    assert reliability.university_pay_shifts(clean.limit(0)).count() == 0
+
+
+def test_drift_reads_only_new_snapshots(spark, tmp_path):
+    time = lambda day: dt.datetime(2020, 1, day)
+    rows = [(1, time(1), "0.5"), (2, time(1), "0.7"), (2, time(1), "0.7"), (3, time(1), "n/a"), (1, time(5), "0.7"), (4, time(5), "0.9"), (5, time(9), None)]
+    schema = "report_id long, exported_at timestamp, lw_ratio string"
+    table, summary = str(tmp_path / "reports"), str(tmp_path / "summary")
+    spark.createDataFrame(rows, schema).write.parquet(table)
+    drift = lambda: [tuple(r)[1:] for r in reliability.snapshot_drift(reliability.summarise_snapshots(spark.read.parquet(table), summary)).orderBy("exported_at").collect()]
+    first = drift()
+    assert first == [(3, 2, 0, None), (2, 2, 2, 0.5), (1, 0, 4, None)]
+    written = lambda: {f: os.path.getmtime(os.path.join(d, f)) for d, _, files in os.walk(summary) for f in files if f.endswith(".parquet")}
+    before = written()
+    spark.createDataFrame([(7, time(12), "0.5"), (8, time(12), "0.5")], schema).write.mode("append").parquet(table)
+    assert drift() == [*first, (2, 2, 4, 0.75)]
+    assert before.items() <= written().items() and len(written()) == len(before) + 1
+    empty = spark.createDataFrame([], schema)
+    assert reliability.snapshot_drift(reliability.summarise_snapshots(empty, str(tmp_path / "none"))).count() == 0
+
+
+def hide(rows, least):
+    """Cells of all subtotals with the hidden ones, by the rounds as they are stated."""
+    cells = {}
+    for row in rows:
+        for fixed in itertools.product([False, True], repeat=3):
+            cells.setdefault(tuple((f, v if f else None) for f, v in zip(fixed, row)), []).append(1)
+    n = {c: len(v) for c, v in cells.items()}
+    hidden = {c for c in n if n[c] < least}
+    while True:
+        more = set()
+        for parent in n:
+            for t in range(3):
+                if parent[t][0]:
+                    continue
+                line = [c for c in n if c[t][0] and c[:t] + c[t + 1 :] == parent[:t] + parent[t + 1 :]] + [parent]
+                if sum(c in hidden for c in line) == 1:
+                    more.add(min((c for c in line if c not in hidden), key=lambda c: (n[c], c[t][1] is not None, c[t][1] or "")))
+        if not more:
+            return n, hidden
+        hidden |= more
+
+
+def test_published_tables_hide_what_subtraction_would_show(spark):
+    draw = np.random.default_rng(12)
+    places = {"A": "Town, AA", "B": "City, BB", "C": "Place, CC", "D": None}
+    state = {k: v and v[-2:] for k, v in places.items()}
+    rows = [(draw.choice(list("ABCD"), p=[0.5, 0.3, 0.15, 0.05]), draw.choice(["art", "law", None]), draw.choice(["2019", "2020", "2021"])) for _ in range(150)]
+    clean = spark.createDataFrame([(str(u), s, f"{y}-x", 0.9) for u, s, y in rows], "university string, department_clean string, academic_year string, lw_ratio double")
+    listed = spark.createDataFrame(list(places.items()), "institution string, location string")
+    found = reliability.published_ratio_tables(clean, listed).collect()
+    n, hidden = hide([(state[u], s, str(y)) for u, s, y in rows], 5)
+    expected = {(*[f for f, _ in c], *[v for _, v in c], c in hidden, None if c in hidden else n[c]) for c in n}
+    assert {tuple(r)[:8] for r in found} == expected and len(found) == len(n)
+    assert any(n[c] >= 5 for c in hidden)
+    assert reliability.published_ratio_tables(clean.limit(0), listed).count() == 0
