@@ -11,12 +11,13 @@ pass, corrects probabilities that turn out too high or too low after the bits
 already seen in the byte.
 
 A byte's probability depends on the bytes in reach of the longest context and on
-nothing else, so that equal runs of bytes in a block are worked out once.
+nothing else.  So texts are reduced to their different runs of bytes, with the number
+of times each occurs, before anything is counted, learned or scored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,13 +26,17 @@ import numpy as np
 ORDERS = (1, 2, 3, 4, 6)
 MAX_TABLE_BITS = (16, 18, 20, 22, 22)
 REACH = max(ORDERS)
-#: Bytes worked on at once.
+#: Bytes worked on at once, runs per step of the weights, and runs whose scores a worker remembers.
 BLOCK = 1 << 20
+STEP_RUNS = 4096
+REMEMBERED_RUNS = 1 << 22
 GATES = 16
 BUCKETS = 33
 PRIOR = 0.4
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0x100000001B3)
+#: Comes after every run, as no text has such bytes.
+_LAST = np.array([~np.uint64(0)])
 
 
 @dataclass
@@ -47,12 +52,26 @@ class Mixer:
     squares: np.ndarray
 
 
+class Tables:
+    """Log-odds per slot of each table, and how well they are founded in the two tables that the gates look at."""
+
+    def __init__(self, counts: Iterable[np.ndarray]):
+        self.odds, levels = [], []
+        for table in counts:
+            self.odds.append(_log_odds(table))
+            levels.append(_level(table))
+        self.levels = levels[-1], levels[-3]
+
+    def gates(self, slots: list[np.ndarray]) -> np.ndarray:
+        return 4 * self.levels[0][slots[-1]].astype(np.int64) + self.levels[1][slots[-3]]
+
+
 class Model:
-    """Log-odds and how well they are founded per table, weights, corrections."""
+    """Tables, weights and corrections, with the scores of runs seen before."""
 
     def __init__(self, counts: list[np.ndarray], mixer: Mixer):
-        self.odds = [_log_odds(x) for x in counts]
-        self.levels = [_level(x) for x in counts]
+        self.tables = Tables(counts)
+        self.runs, self.scores = _LAST.copy(), np.zeros(1)
         self.weights = mixer.weights.astype(np.float32)
         self.corrections = (mixer.hits[:, :, 1] / mixer.hits.sum(axis=2)).astype(np.float32)
 
@@ -113,14 +132,38 @@ def _sizes(tables: list[np.ndarray]) -> list[int]:
     return [len(x).bit_length() - 1 for x in tables]
 
 
-def add_counts(counts: list[np.ndarray], texts: list[bytes]) -> None:
-    """Count every bit of ``texts``."""
+def _starts(runs: np.ndarray) -> np.ndarray:
+    """Where each different run begins in sorted ``runs``."""
+    return np.flatnonzero(np.concatenate((np.ones(min(len(runs), 1), bool), runs[1:] != runs[:-1])))
+
+
+def distinct_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The different runs of ``texts``, sorted, and how often each occurs."""
+    parts = []
     for runs, _ in _runs(texts):
-        runs, times = np.unique(runs, return_counts=True)
-        times = times.astype(counts[0].dtype)
-        for _, bit, slots in _bits(runs, _sizes(counts)):
+        runs.sort()
+        starts = _starts(runs)
+        parts.append((runs[starts], np.diff(starts, append=len(runs))))
+    return merged_runs(parts)
+
+
+def merged_runs(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Several results of ``distinct_runs`` as one."""
+    if len(parts) == 1:
+        return parts[0]
+    runs, times = (np.concatenate([np.empty(0, kind), *(p[i] for p in parts)]) for i, kind in enumerate((np.uint64, np.int64)))
+    order = np.argsort(runs, kind="stable")
+    starts = _starts(runs[order])
+    return runs[order][starts], np.add.reduceat(times[order], starts) if len(starts) else times
+
+
+def add_counts(counts: list[np.ndarray], runs: np.ndarray, times: np.ndarray) -> None:
+    """Count every bit of the last bytes of ``runs``."""
+    times = times.astype(counts[0].dtype)
+    for at in range(0, len(runs), BLOCK):
+        for _, bit, slots in _bits(runs[at : at + BLOCK], _sizes(counts)):
             for table, slot in zip(counts, slots):
-                np.add.at(table.reshape(-1), slot * 2 + bit, times)
+                np.add.at(table.reshape(-1), slot * 2 + bit, times[at : at + BLOCK])
 
 
 def _log_odds(counts: np.ndarray) -> np.ndarray:
@@ -146,36 +189,30 @@ def untrained() -> Mixer:
     return Mixer(np.full((GATES, len(ORDERS)), 0.3), hits, np.full((GATES, len(ORDERS)), 1e-4))
 
 
-def train(mixer: Mixer, counts: list[np.ndarray], texts: list[bytes], block: int = 2000, rate: float = 0.02) -> None:
-    """Improve the mixer on ``texts``, which the counts hold, as if they didn't hold the text at hand."""
-    for runs, owner in _runs(texts):
-        coded = [
-            (so_far, bit, [_without_own(table, slot, bit, owner) for table, slot in zip(counts, slots)])
-            for so_far, bit, slots in _bits(runs, _sizes(counts))
-        ]
-        for at in range(0, len(runs), block):
-            for so_far, bit, others in coded:
-                _step(mixer, so_far[at : at + block], bit[at : at + block], [x[at : at + block] for x in others], rate)
-
-
-def _without_own(table: np.ndarray, slot: np.ndarray, bit: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """The counts in each slot, less those of the text that the bit belongs to."""
-    _, same = np.unique(owner * len(table) + slot, return_inverse=True)
-    own = np.stack([np.bincount(same, weights=1 - bit), np.bincount(same, weights=bit)], axis=1)
-    return np.maximum(table[slot] - own[same].astype(np.float32), 0)
-
-
-def _step(mixer: Mixer, so_far: np.ndarray, bit: np.ndarray, seen: list[np.ndarray], rate: float) -> None:
-    odds = np.stack([_log_odds(x) for x in seen])
-    gate = 4 * _level(seen[-1]).astype(np.int64) + _level(seen[-3])
-    mixed = (mixer.weights[gate].T * odds).sum(axis=0)
-    error = bit - _squash(mixed)
-    total = np.maximum(np.bincount(gate, minlength=GATES), 1)
-    for i in range(len(ORDERS)):
-        slope = np.bincount(gate, weights=error * odds[i], minlength=GATES) / total
-        mixer.squares[:, i] = 0.99 * mixer.squares[:, i] + 0.01 * slope**2
-        mixer.weights[:, i] += rate * slope / np.sqrt(mixer.squares[:, i] + 1e-8)
-    np.add.at(mixer.hits, (so_far, _bucket(mixed), bit), 1.0)
+def train(mixer: Mixer, counts: list[np.ndarray], runs: np.ndarray, times: np.ndarray, rate: float = 0.02) -> None:
+    """Improve the mixer on all ``runs``, which the counts hold, as if they didn't hold them."""
+    own = empty_counts(_sizes(counts))
+    add_counts(own, runs, times)
+    tables = Tables(np.maximum(table - part, 0) for table, part in zip(counts, own))
+    order = np.random.default_rng(len(runs)).permutation(len(runs))
+    for at in range(0, len(runs), STEP_RUNS):
+        block = order[at : at + STEP_RUNS]
+        weight = times[block].astype(float)
+        for so_far, bit, slots in _bits(runs[block], _sizes(counts)):
+            _step(mixer, so_far, bit, [odds[slot] for odds, slot in zip(tables.odds, slots)], tables.gates(slots), weight, rate)
+
+
+def _step(
+    mixer: Mixer, so_far: np.ndarray, bit: np.ndarray, odds: list[np.ndarray], gate: np.ndarray, weight: np.ndarray, rate: float
+) -> None:
+    mixed = sum(mixer.weights[:, i][gate] * x for i, x in enumerate(odds))
+    error = (bit - _squash(mixed)) * weight
+    total = np.maximum(np.bincount(gate, weights=weight, minlength=GATES), 1)
+    slopes = np.stack([np.bincount(gate, weights=error * x, minlength=GATES) / total for x in odds], axis=1)
+    mixer.squares[:] = 0.99 * mixer.squares + 0.01 * slopes**2
+    mixer.weights += rate * slopes / np.sqrt(mixer.squares + 1e-8)
+    place = (so_far * BUCKETS + _bucket(mixed)) * 2 + bit
+    mixer.hits += np.bincount(place, weights=weight, minlength=mixer.hits.size).reshape(mixer.hits.shape)
 
 
 def log10_probabilities(model: Model, texts: list[bytes]) -> np.ndarray:
@@ -184,20 +221,34 @@ def log10_probabilities(model: Model, texts: list[bytes]) -> np.ndarray:
     for runs, owner in _runs(texts):
         order = np.argsort(runs)
         runs = runs[order]
-        first = np.concatenate(([True], runs[1:] != runs[:-1]))
-        found = _last_bytes(model, runs[first])
-        total += np.bincount(owner[order], weights=found[np.cumsum(first) - 1], minlength=len(texts))
+        starts = _starts(runs)
+        times = np.diff(starts, append=len(runs))
+        total += np.bincount(owner[order], weights=np.repeat(_scores(model, runs[starts]), times), minlength=len(texts))
     return total
 
 
+def _scores(model: Model, runs: np.ndarray) -> np.ndarray:
+    """log10 of the probability of each sorted run's last byte after the others; remembered ones are looked up."""
+    at = np.searchsorted(model.runs, runs)
+    new = model.runs[at] != runs
+    scores = model.scores[at]
+    scores[new] = _last_bytes(model, runs[new])
+    if len(model.runs) + new.sum() > REMEMBERED_RUNS:
+        model.runs, model.scores = np.append(runs, _LAST), np.append(scores, 0.0)
+    else:
+        model.runs = np.insert(model.runs, at[new], runs[new])
+        model.scores = np.insert(model.scores, at[new], scores[new])
+    return scores
+
+
 def _last_bytes(model: Model, runs: np.ndarray) -> np.ndarray:
-    """log10 of the probability of each run's last byte after the others."""
     product = np.ones(len(runs))
-    for so_far, bit, slots in _bits(runs, _sizes(model.odds)):
-        gate = 4 * model.levels[-1][slots[-1]].astype(np.int64) + model.levels[-3][slots[-3]]
+    tables = model.tables
+    for so_far, bit, slots in _bits(runs, _sizes(tables.odds)):
+        gate = tables.gates(slots)
         mixed = np.zeros(len(bit), dtype=np.float32)
         for i, slot in enumerate(slots):
-            mixed += model.weights[:, i][gate] * model.odds[i][slot]
+            mixed += model.weights[:, i][gate] * tables.odds[i][slot]
         one = 0.5 * _squash(mixed) + 0.5 * model.corrections[so_far, _bucket(mixed)]
         one = np.clip(one, 1e-6, 1 - 1e-6)
         product *= np.where(bit == 1, one, 1 - one)

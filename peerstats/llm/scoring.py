@@ -1,10 +1,10 @@
 """Language-model scores of whole texts, beside those of plain word frequencies.
 
 The context-mixing model of ``mixing`` counts every occurrence in the training
-texts and scores each text from its first byte to its last, so the order of the
-words matters.  The tasks that count fill tables of their own, which are then
-added up; the size of the tables follows the number of different words, and the
-number of texts that the weights are learned from follows the corpus.
+texts, learns its weights from all of them, and scores each text from its first byte
+to its last, so the order of the words matters.  The tasks that count and learn have
+tables of their own, which are added up in levels, so that no task adds up more than
+a fixed number; the size of the tables follows the number of different words.
 
 For the word frequencies, a document's score is the sum over its words.  The most
 frequent words' values are broadcast as a table of fixed size; only a document's
@@ -34,13 +34,13 @@ MAX_BROADCAST_WORDS = 200_000
 COUNTING_TASKS = 12
 TASK_TOKENS = 20_000_000
 SLOTS = 1 << 15
-#: Weights are learned from one text in so many, or from more in a corpus of few words.
-FITTED_SHARE = 256
-FITTED_TOKENS = 200_000
+#: Tables that one task adds up.
+ADDED_TABLES = 64
+#: Weights are learned from so many words at once, or from this share of a small corpus, against the counts of all others.
+PART_TOKENS = 2_500_000
+PARTS = 16
 #: Texts coded at once; the more there are, the more runs of bytes they share.
 CODED_ROWS = 400
-#: Texts learned from at once, which takes more memory.
-FITTED_ROWS = 50
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -74,60 +74,80 @@ def count_words(documents: DataFrame, is_training: Column) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+_PART = "task long, table long, at long, sums binary"
+
+
+def _part(table: int, at: int, sums: np.ndarray) -> pa.RecordBatch:
+    row = [TaskContext.get().partitionId()], [table], [at], [sums.astype(np.float32).tobytes()]
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in row], ["task", "table", "at", "sums"])
+
+
+def _added_up(parts: DataFrame, tasks: int) -> DataFrame:
+    """The sums of all tasks per table and place, a fixed number of tasks at a time."""
+
+    def total(rows: pd.DataFrame) -> pd.DataFrame:
+        both = sum(np.frombuffer(x, dtype=np.float32).astype(float) for x in rows["sums"])
+        return rows.iloc[:1].assign(sums=[both.astype(np.float32).tobytes()])
+
+    while True:
+        level = parts.withColumn("task", F.floor(F.col("task") / ADDED_TABLES))
+        parts, tasks = level.groupBy("table", "at", "task").applyInPandas(total, _PART), -(-tasks // ADDED_TABLES)
+        if tasks <= 1:
+            return parts
+
+
+def _distinct_runs(batches: Iterator[pa.RecordBatch], part_tokens: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The different runs of bytes in the texts of each ``part_tokens`` words, and how often they occur."""
+    held, n = [], 0
+    for batch in slices(batches, CODED_ROWS):
+        texts = [tokens(x) for x in batch.column(0).to_pylist()]
+        held.append(mixing.distinct_runs([coded(x) for x in texts]))
+        n += sum(map(len, texts))
+        if n >= part_tokens:
+            yield mixing.merged_runs(held)
+            held, n = [], 0
+    if held:
+        yield mixing.merged_runs(held)
+
+
 def fit_model(training: DataFrame, n_words: int, n_tokens: int) -> mixing.Model:
     """The model learned from the column ``text`` of ``training``, which has ``n_tokens`` with ``n_words`` different ones."""
     sizes = mixing.table_bits(n_words)
     tasks = max(COUNTING_TASKS, n_tokens // TASK_TOKENS)
+    part_tokens = min(PART_TOKENS, n_tokens // PARTS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = mixing.empty_counts(sizes)
-        for batch in slices(batches, CODED_ROWS):
-            mixing.add_counts(counts, [coded(tokens(x)) for x in batch.column(0).to_pylist()])
+        for runs, times in _distinct_runs(batches, part_tokens):
+            mixing.add_counts(counts, runs, times)
         for table, both in enumerate(counts):
             for at in range(0, len(both), SLOTS):
                 if both[at : at + SLOTS].any():
-                    row = [table], [at], [both[at : at + SLOTS].tobytes()]
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in row], ["table", "at", "counts"])
-
-    def total(rows: pd.DataFrame) -> pd.DataFrame:
-        both = sum(np.frombuffer(x, dtype=np.uint32).astype(float) for x in rows["counts"])
-        return rows.iloc[:1].assign(counts=[both.astype(np.float32).tobytes()])
+                    yield _part(table, at, both[at : at + SLOTS])
 
-    columns = "table long, at long, counts binary"
-    parts = training.select("text").coalesce(tasks).mapInArrow(count, columns)
+    texts = training.select("text").coalesce(tasks)
     counts = mixing.empty_counts(sizes, np.float32)
-    for row in parts.groupBy("table", "at").applyInPandas(total, columns).toLocalIterator():
-        both = np.frombuffer(row["counts"], dtype=np.float32).reshape(-1, 2)
+    for row in _added_up(texts.mapInArrow(count, _PART), tasks).toLocalIterator():
+        both = np.frombuffer(row["sums"], dtype=np.float32).reshape(-1, 2)
         counts[row["table"]][row["at"] : row["at"] + len(both)] = both
-    return mixing.Model(counts, _fit_mixer(training, counts, n_tokens, tasks))
-
 
-def _fit_mixer(training: DataFrame, counts: list[np.ndarray], n_tokens: int, tasks: int) -> mixing.Mixer:
-    """The mean of the weights that tasks learn from their texts, and the sum of what they saw."""
     shared = training.sparkSession.sparkContext.broadcast(counts)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, n_bytes = mixing.untrained(), 0
-        for batch in slices(batches, FITTED_ROWS):
-            texts = [coded(tokens(x)) for x in batch.column(0).to_pylist()]
-            mixing.train(mixer, shared.value, texts)
-            n_bytes += sum(map(len, texts))
+        mixer, start, n_bytes = mixing.untrained(), mixing.untrained(), 0
+        for runs, times in _distinct_runs(batches, part_tokens):
+            mixing.train(mixer, shared.value, runs, times)
+            n_bytes += times.sum()
         if n_bytes:
-            row = [n_bytes], [mixer.weights.tobytes()], [mixer.hits.tobytes()]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in row], ["n_bytes", "weights", "hits"])
+            yield _part(0, 0, np.concatenate(([n_bytes], n_bytes * mixer.weights.ravel(), (mixer.hits - start.hits).ravel())))
 
-    share = min(FITTED_SHARE, max(1, n_tokens // FITTED_TOKENS))
-    fitted = training.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(share)) == 0).select("text").coalesce(tasks)
-    learned = fitted.mapInArrow(learn, "n_bytes long, weights binary, hits binary").collect()
     mixer = mixing.untrained()
-    if learned:
-        start = mixer.hits
-        mixer.weights = np.average(
-            [np.frombuffer(r["weights"]).reshape(mixer.weights.shape) for r in learned], axis=0, weights=[r["n_bytes"] for r in learned]
-        )
-        mixer.hits = start + sum(np.frombuffer(r["hits"]).reshape(start.shape) - start for r in learned)
+    for row in _added_up(texts.mapInArrow(learn, _PART), tasks).collect():
+        n_bytes, *sums = np.frombuffer(row["sums"], dtype=np.float32).astype(float)
+        mixer.weights = np.reshape(sums[: mixer.weights.size], mixer.weights.shape) / n_bytes
+        mixer.hits += np.reshape(sums[mixer.weights.size :], mixer.hits.shape)
     shared.unpersist()
-    return mixer
+    return mixing.Model(counts, mixer)
 
 
 def _least_broadcast(scored: DataFrame) -> int:
