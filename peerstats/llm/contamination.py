@@ -7,7 +7,8 @@ partition's sketches hold one hash more than its largest item may miss at the
 wanted containment.  A document that contains enough of an item therefore
 always holds a hash of its sketch, however long the document is.  For every
 such pair the exact share of the item's shingles is then counted on the
-shingles' texts.
+shingles' texts.  An item too short for a shingle of the full width is a single
+narrower one, and is looked for among the documents' runs of so many words.
 
 Everything is a column expression, so documents are scanned once per block of
 sketches and nothing but the candidate pairs is joined.
@@ -40,9 +41,7 @@ def words(text: Column) -> Column:
     return F.when(plain == "", F.array().cast("array<string>")).otherwise(F.split(plain, " "))
 
 
-def _each_shingle(text: Column, make: Callable[..., Column]) -> Column:
-    n = SHINGLE_WORDS
-
+def _each_shingle(text: Column, make: Callable[..., Column], n: int) -> Column:
     def shingles(w: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(w) - n, F.lit(0)))
         return (
@@ -54,29 +53,29 @@ def _each_shingle(text: Column, make: Callable[..., Column]) -> Column:
     return _with(words(text), shingles)
 
 
-def shingle_hashes(text: Column) -> Column:
-    """64-bit hashes of the text's shingles; a shorter text is one shingle."""
-    return _each_shingle(text, F.xxhash64)
+def shingle_hashes(text: Column, n_words: int = SHINGLE_WORDS) -> Column:
+    """64-bit hashes of the text's shingles of ``n_words``; a shorter text is one shingle."""
+    return _each_shingle(text, F.xxhash64, n_words)
 
 
-def shingle_texts(text: Column) -> Column:
+def shingle_texts(text: Column, n_words: int = SHINGLE_WORDS) -> Column:
     """The text's shingles, words joined by blanks; a shorter text is one shingle."""
-    return _each_shingle(text, lambda *w: F.concat_ws(" ", *w))
+    return _each_shingle(text, lambda *w: F.concat_ws(" ", *w), n_words)
 
 
-def item_sketches(items: DataFrame) -> DataFrame:
-    """``(number, sketch)`` of the items that have a word.
+def item_sketches(items: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
+    """``(number, sketch)`` of the items whose shingles have ``width`` words.
 
     Partition p holds the items of 2^p to 2^(p+1) - 1 different shingles.
     """
-    hashes = F.array_sort(F.array_distinct(shingle_hashes(F.col("text"))))
-    sized = items.filter(F.size(words(F.col("text"))) > 0).select("number", hashes.alias("hashes"))
+    hashes = F.array_sort(F.array_distinct(shingle_hashes(F.col("text"), width)))
+    sized = items.filter(F.least("n_words", F.lit(SHINGLE_WORDS)) == width).select("number", hashes.alias("hashes"))
     largest = F.pow(F.lit(2), F.floor(F.log2(F.size("hashes"))) + 1) - 1
     kept = F.floor(largest * F.lit(round(1 - CONTAINMENT, 6))).cast("int") + 1
     return sized.select("number", F.slice("hashes", F.lit(1), kept).alias("sketch"))
 
 
-def _candidates(text: Column, sketches: list[Row]) -> Column:
+def _candidates(text: Column, sketches: list[Row], width: int) -> Column:
     """Numbers of the items of which the text holds a sketch hash."""
     numbers: dict[int, list[int]] = {}
     for row in sketches:
@@ -85,42 +84,54 @@ def _candidates(text: Column, sketches: list[Row]) -> Column:
     keys = ", ".join(f"{h}L" for h in numbers)
     values = ", ".join(f"array({', '.join(f'{n}L' for n in found)})" for found in numbers.values())
     items_of = F.expr(f"map_from_arrays(array({keys}), array({values}))")
-    held = F.filter(shingle_hashes(text), lambda h: h.isin(list(numbers)))
+    held = F.filter(shingle_hashes(text, width), lambda h: h.isin(list(numbers)))
     return F.array_distinct(F.flatten(F.transform(held, lambda h: items_of[h])))
 
 
+def _contained(documents: DataFrame, items: DataFrame, width: int) -> list[DataFrame]:
+    """Pairs of documents and contained items whose shingles have ``width`` words, one table per block of sketches."""
+    sketches = item_sketches(items.withColumnRenamed("item_text", "text"), width)
+    n_hashes = sketches.agg(F.sum(F.size("sketch"))).first()[0] or 0
+    n_blocks = -(-n_hashes // BLOCK_HASHES)
+    wanted = F.array_distinct(shingle_texts(F.col("item_text"), width))
+    found = []
+    for block in range(n_blocks):
+        own = sketches.filter(F.pmod(F.hash("number"), F.lit(n_blocks)) == block).collect()
+        if own:
+            pairs = documents.select("doc_id", "text", F.explode(_candidates(F.col("text"), own, width)).alias("number"))
+            found.append(
+                pairs.join(items, "number").select(
+                    "doc_id",
+                    "item_id",
+                    F.size(F.array_intersect(wanted, shingle_texts(F.col("text"), width))).alias("n_shared"),
+                    F.size(wanted).alias("n_item"),
+                    "n_words",
+                )
+            )
+    return found
+
+
 def contained_items(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """``(doc_id, item_id, n_shared, n_item, containment)`` for every item that a document contains.
+    """``(doc_id, item_id, n_shared, n_item, containment, n_words)`` for every item that a document contains.
 
     An item is contained if at least 80% of its different five-word shingles
-    occur in the document.  An item of fewer than five words is contained only
-    in a document that consists of the same words.  Null texts and texts
-    without a word neither contain nor are contained.  Equal rows of
-    ``documents`` are each reported; equal rows of ``items`` count once.
+    occur in the document.  An item of fewer than five words is contained where
+    exactly these words follow each other; ``n_words``, the item's length, lets
+    callers treat such matches apart.  Null texts and texts without a word neither
+    contain nor are contained.  Equal rows of ``documents`` are each reported;
+    equal rows of ``items`` count once.
     """
     numbered = settled(
         items.select("item_id", F.col("text").alias("item_text")).distinct()
-        .withColumn("number", F.monotonically_increasing_id()),
+        .withColumns({"number": F.monotonically_increasing_id(), "n_words": F.size(words(F.col("item_text")))}),
         "test-items",
     )
-    sketches = item_sketches(numbered.withColumnRenamed("item_text", "text"))
-    n_hashes = sketches.agg(F.sum(F.size("sketch"))).first()[0] or 0
-    n_blocks = max(1, -(-n_hashes // BLOCK_HASHES))
-    found = []
-    for block in range(n_blocks):
-        own = sketches.filter(F.pmod(F.hash("number"), F.lit(n_blocks)) == block).collect()
-        if own:
-            found.append(documents.select("doc_id", "text", F.explode(_candidates(F.col("text"), own)).alias("number")))
+    widths = numbered.filter("n_words > 0").select(F.least("n_words", F.lit(SHINGLE_WORDS)).alias("width")).distinct().collect()
+    found = [pairs for row in widths for pairs in _contained(documents, numbered, row["width"])]
     if not found:
-        found = [documents.select("doc_id", "text", F.lit(0).cast("long").alias("number")).limit(0)]
-    pairs = reduce(DataFrame.unionByName, found).join(numbered, "number")
-    wanted = F.array_distinct(shingle_texts(F.col("item_text")))
-    counted = pairs.select(
-        "doc_id",
-        "item_id",
-        F.size(F.array_intersect(wanted, shingle_texts(F.col("text")))).alias("n_shared"),
-        F.size(wanted).alias("n_item"),
-    )
-    return counted.withColumn("containment", F.col("n_shared") / F.col("n_item")).filter(
-        F.col("n_shared") >= F.lit(CONTAINMENT) * F.col("n_item") - 1e-9
-    )
+        kinds = documents.select("doc_id").schema.fields + items.select("item_id").schema.fields
+        counts = ", ".join(f"{c} int" for c in ("n_shared", "n_item", "n_words"))
+        found = [documents.sparkSession.createDataFrame([], ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kinds) + ", " + counts)]
+    return reduce(DataFrame.unionByName, found).select(
+        "doc_id", "item_id", "n_shared", "n_item", (F.col("n_shared") / F.col("n_item")).alias("containment"), "n_words"
+    ).filter(F.col("n_shared") >= F.lit(CONTAINMENT) * F.col("n_item") - 1e-9)

@@ -1,6 +1,7 @@
 """The pipeline's stages on a small corpus made up for the test."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.rows import ODD_TEXTS, sentence
@@ -62,3 +63,11 @@ def test_rows_with_missing_or_repeated_ids_are_judged_by_their_own_text(spark, s
         docs = stage(spark, docs, source_dir)
     kept = sorted(((r["doc_id"], r["text"]) for r in docs.collect()), key=repr)
     assert kept == sorted([(5, x), (3, y), (None, z), (9, CLEAN[4])], key=repr)
+
+
+def test_missing_languages_are_filled_in(spark, data_root):
+    given = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").filter("lang IS NOT NULL")
+    hidden = F.when(F.col("doc_id") % 10 != 0, F.col("lang"))
+    docs = corpus_pipeline.known_language(spark, given.withColumn("lang", hidden), "")
+    rows = docs.join(given.select("doc_id", F.col("lang").alias("true")), "doc_id").filter("doc_id % 10 = 0").select("lang", "true").collect()
+    assert sum(r["lang"] == r["true"] for r in rows) >= 0.95 * len(rows) > 50
