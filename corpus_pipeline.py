@@ -40,11 +40,15 @@ def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents with a language; those whose text is null or has no letter go."""
+    """Documents with a language, which is filled in where it wasn't known.
+
+    Those whose text is null or has no letter go.
+    """
     found = language.language_of(F.col("text"), language.language_prototypes(docs))
     marked = docs.withColumn("language of the text", found)
-    lang = F.coalesce(F.col("language of the text.lang"), F.lit(""))  # null if no document names a language
-    return marked.filter(lang != language.UNDETERMINED).select(docs.columns)
+    predicted = F.col("language of the text.lang")  # null if no document names a language
+    kept = marked.filter(F.coalesce(predicted, F.lit("")) != language.UNDETERMINED)
+    return kept.withColumn("lang", F.coalesce("lang", predicted)).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -61,9 +65,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that contain no item of the ``benchmark`` table."""
+    """Documents that contain no item of the ``benchmark`` table.
+
+    Items of a few words only occur in ordinary text too, and take no document out.
+    """
     rows = numbered(docs)
     found = contamination.contained_items(texts_by_row(rows), read_table(spark, source_dir, "benchmark"))
+    found = found.filter(F.col("n_words") >= contamination.SHINGLE_WORDS)
     return without(rows, found.select(F.col("doc_id").alias(ROW))).select(docs.columns)
 
 
