@@ -5,11 +5,14 @@ and long hexadecimal strings.  Any other run of at least 20 letters, digits and
 ``+/=_-`` goes through a battery of randomness tests over the smallest alphabet
 that holds it: chi-squared uniformity of its characters, the number of runs of
 one character class, and the correlation of neighbouring characters.  A string
-that a test finds unlikely for a random one is ordinary, and doesn't count among
-the strings tested from then on.  For the others, the
-probability that ordinary text changes its character class so often is the
-p-value of a find, and the Benjamini-Hochberg procedure, weighted by length
-because long strings give more evidence, keeps the share of false finds small.
+that a test finds unlikely for a random one is ordinary.
+
+Evidence that a string is not ordinary comes from its pairs of neighbouring
+characters, compared with how often such pairs occur in the corpus.  The probability
+of the string as ordinary text over that as a random string bounds its p-value: by
+Markov's inequality, ordinary text reaches a ratio of 1 to r in at most one case of r.
+The Benjamini-Hochberg procedure over all strings tested, weighted by length because
+long strings give more evidence, keeps the share of false finds small.
 """
 
 from __future__ import annotations
@@ -18,10 +21,14 @@ import math
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peerstats.llm.inputs import slices
+
 #: Kinds of spans, in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(
@@ -36,13 +43,17 @@ ALPHABETS = (
     "0123456789ABCDEF",
     "abcdefghijklmnopqrstuvwxyz",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "0123456789abcdefghijklmnopqrstuvwxyz",
     "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=_-",
 )
-#: How often ordinary text goes from one character class to another, per character.
-TEXT_CHANGE_RATE = 0.15
+#: Characters that pairs tell apart: letters in either case, digits, and all of ``+/=_-`` together.
+SYMBOLS = "abcdefghijklmnopqrstuvwxyz0123456789-"
+#: Occurrences that every pair is given beforehand, so that a small corpus says little.
+PRIOR_PAIRS = 20
 LEAST_RANDOM = 0.001
 FALSE_FINDS = 0.001
 
@@ -58,31 +69,54 @@ def _tail(z: float) -> float:
     return 0.5 * math.erfc(z / math.sqrt(2))
 
 
-def _change_tail(pairs: int, changes: int) -> float:
-    """Probability that ordinary text has at least ``changes`` class changes in ``pairs`` neighbouring pairs.
+def _symbols() -> np.ndarray:
+    """For each byte the place of its symbol, or the number of symbols for bytes outside words."""
+    places = np.full(256, len(SYMBOLS))
+    for place, char in enumerate(SYMBOLS):
+        places[[ord(char), ord(char.upper())]] = place
+    places[list(b"+/=_-")] = len(SYMBOLS) - 1
+    return places
 
-    It counts as 1 for no more changes than are expected.
-    """
-    if changes <= pairs * TEXT_CHANGE_RATE:
-        return 1.0
-    total = 0.0
-    for i in range(changes, pairs + 1):
-        term = math.exp(
-            math.lgamma(pairs + 1) - math.lgamma(i + 1) - math.lgamma(pairs - i + 1)
-            + i * math.log(TEXT_CHANGE_RATE) + (pairs - i) * math.log(1 - TEXT_CHANGE_RATE)
-        )
-        total += term
-        if term <= total * 1e-16:  # the terms only fall from here on
-            break
-    return min(1.0, total)
-
-
-def randomness(text: str) -> tuple[float, float]:
-    """How well ``text`` passes for random, and its p-value as ordinary text.
-
-    The first number is the smallest p-value of the three tests times three.
-    The second is the probability that ordinary text of this length changes its
-    character class at least as often.
+
+PLACES = _symbols()
+
+
+def count_pairs(texts: list[str]) -> np.ndarray:
+    """How often each pair of neighbouring symbols occurs in ``texts``."""
+    size = len(SYMBOLS) + 1
+    places = PLACES[np.frombuffer("\n".join(texts).encode("utf-8", "surrogatepass"), dtype=np.uint8)]
+    pairs = np.bincount(places[:-1] * size + places[1:], minlength=size * size) if len(places) else np.zeros(size * size, dtype=int)
+    return pairs.reshape(size, size)[:-1, :-1]
+
+
+def pair_probabilities(counts: np.ndarray) -> np.ndarray:
+    """log of the probability that a symbol follows another within a word."""
+    smoothed = counts + PRIOR_PAIRS
+    return np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+
+
+#: Pairs of a corpus that says nothing: every string is as likely ordinary as random or more.
+NO_PAIRS = pair_probabilities(np.zeros((len(SYMBOLS), len(SYMBOLS))))
+
+
+def corpus_pairs(documents: DataFrame) -> np.ndarray:
+    """``pair_probabilities`` of all texts of ``documents``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((count_pairs([x or "" for x in b.column(0).to_pylist()]) for b in slices(batches)), np.zeros(NO_PAIRS.shape, dtype=int))
+        yield pa.RecordBatch.from_arrays([pa.array(range(total.size)), pa.array(total.ravel())], ["pair", "n"])
+
+    counts = np.zeros(NO_PAIRS.size)
+    for row in documents.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        counts[row["pair"]] = row["n"]
+    return pair_probabilities(counts.reshape(NO_PAIRS.shape))
+
+
+def randomness(text: str, pairs: np.ndarray) -> tuple[float, float]:
+    """How well ``text`` passes for random, and a bound of its p-value as ordinary text.
+
+    The first number is the smallest p-value of the three tests times three.  The
+    digits of an ordinary number are as good as random, so nothing speaks against one.
     """
     n = len(text)
     alphabet = next((a for a in ALPHABETS if set(text) <= set(a)), ALPHABETS[-1])
@@ -105,16 +139,20 @@ def randomness(text: str) -> tuple[float, float]:
     together = sum((a - mean) * (b - mean) for a, b in zip(places, places[1:]))
     serial = 2 * _tail(abs(together / power) * math.sqrt(n)) if power else 0.0
 
-    return 3 * min(uniform, runs, serial), _change_tail(n - 1, changes)
+    if alphabet.isdigit():
+        return 3 * min(uniform, runs, serial), 1.0
+    symbols = PLACES[np.frombuffer(text.encode(), dtype=np.uint8)]
+    drawn = np.log(np.bincount(PLACES[np.frombuffer(alphabet.encode(), dtype=np.uint8)], minlength=len(SYMBOLS))[symbols[1:]] / k)
+    ratio = float((pairs[symbols[:-1], symbols[1:]] - drawn).sum())
+    return 3 * min(uniform, runs, serial), math.exp(min(ratio, 0.0))
 
 
-def random_strings(text: str) -> list[Span]:
+def random_strings(text: str, pairs: np.ndarray) -> list[Span]:
     """Strings of ``text`` that pass for random, false finds controlled over the whole text."""
     tested = []
     for m in CANDIDATE.finditer(text):
-        random, ordinary = randomness(m[0])
-        if random >= LEAST_RANDOM:
-            tested.append((ordinary, m.start(), m.end()))
+        random, ordinary = randomness(m[0], pairs)
+        tested.append((ordinary if random >= LEAST_RANDOM else 1.0, m.start(), m.end()))
     if not tested:
         return []
     mean = sum(end - start for _, start, end in tested) / len(tested)
@@ -123,11 +161,12 @@ def random_strings(text: str) -> list[Span]:
     return [("random", start, end) for _, start, end in weighted[:found]]
 
 
-def find_secrets(text: str | None) -> list[Span]:
+def find_secrets(text: str | None, pairs: np.ndarray = NO_PAIRS) -> list[Span]:
     """``(kind, start, end)`` in code points, end exclusive, by start, then in the order of KINDS.
 
     A random string that lies within a known form isn't listed again.  A null
-    text has no spans.
+    text has no spans.  Random strings are told by the ``pairs`` of ordinary text;
+    without them only known forms are found.
     """
     text = text or ""
     spans: list[Span] = []
@@ -136,40 +175,43 @@ def find_secrets(text: str | None) -> list[Span]:
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     known = list(spans)
-    spans += [s for s in random_strings(text) if not any(a <= s[1] and s[2] <= b for _, a, b in known)]
+    spans += [s for s in random_strings(text, pairs) if not any(a <= s[1] and s[2] <= b for _, a, b in known)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
-def secret_spans(text: Column) -> Column:
+def secret_spans(text: Column, pairs: np.ndarray) -> Column:
     """``find_secrets`` of a text column: array of ``(kind, start, end)``."""
 
     @F.pandas_udf("array<struct<kind:string,start:int,end:int>>")
     def find(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in parts:
-            yield pd.Series([[{"kind": k, "start": a, "end": b} for k, a, b in find_secrets(t)] for t in texts])
+            yield pd.Series([[{"kind": k, "start": a, "end": b} for k, a, b in find_secrets(t, pairs)] for t in texts])
 
     return find.asNondeterministic()(text)  # keeps Spark from running it once per use
 
 
 def scan_documents(documents: DataFrame) -> DataFrame:
     """``(doc_id, secrets)``, one row per row of ``documents``; ``secrets`` is empty where none is found."""
-    return documents.select("doc_id", secret_spans(F.col("text")).alias("secrets"))
+    return documents.select("doc_id", secret_spans(F.col("text"), corpus_pairs(documents)).alias("secrets"))
 
 
-def redact(text: Column, mark: str = "[secret]") -> Column:
-    """The text with every secret replaced by ``mark``; overlapping secrets become one mark."""
+def redact(text: Column, pairs: np.ndarray, mark: str = "[secret]") -> Column:
+    """The text with every secret replaced by ``mark``; overlapping secrets become one mark.
+
+    ``pairs`` are those of ``corpus_pairs``.
+    """
 
     @F.pandas_udf("string")
     def blank(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in parts:
-            yield texts.map(lambda t: t if t is None else redacted(t, mark))
+            yield texts.map(lambda t: t if t is None else redacted(t, mark, pairs))
 
     return blank(text)
 
 
-def redacted(text: str, mark: str) -> str:
+def redacted(text: str, mark: str, pairs: np.ndarray = NO_PAIRS) -> str:
     out, at = [], 0
-    for _, start, end in find_secrets(text):
+    for _, start, end in find_secrets(text, pairs):
         if start >= at:
             out += [text[at:start], mark]
         at = max(at, end)
