@@ -77,7 +77,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def without_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """All documents, with every secret in their texts replaced by a mark."""
-    redacted = docs.withColumn("text", secrets.redact(F.col("text")))
+    redacted = docs.withColumn("text", secrets.redact(F.col("text"), secrets.corpus_pairs(docs)))
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
