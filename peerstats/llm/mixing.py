@@ -143,7 +143,7 @@ def distinct_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     for runs, _ in _runs(texts):
         runs.sort()
         starts = _starts(runs)
-        parts.append((runs[starts], np.diff(starts, append=len(runs))))
+        parts.append((runs[starts], np.diff(starts, append=len(runs)).astype(np.uint32)))
     return merged_runs(parts)
 
 
@@ -151,10 +151,11 @@ def merged_runs(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
     """Several results of ``distinct_runs`` as one."""
     if len(parts) == 1:
         return parts[0]
-    runs, times = (np.concatenate([np.empty(0, kind), *(p[i] for p in parts)]) for i, kind in enumerate((np.uint64, np.int64)))
-    order = np.argsort(runs, kind="stable")
-    starts = _starts(runs[order])
-    return runs[order][starts], np.add.reduceat(times[order], starts) if len(starts) else times
+    runs, times = (np.concatenate([np.empty(0, kind), *(p[i] for p in parts)]) for i, kind in enumerate((np.uint64, np.uint32)))
+    order = np.argsort(runs)
+    runs, times = runs[order], times[order]
+    starts = _starts(runs)
+    return runs[starts], np.add.reduceat(times, starts) if len(starts) else times
 
 
 def add_counts(counts: list[np.ndarray], runs: np.ndarray, times: np.ndarray) -> None:

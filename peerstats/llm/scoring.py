@@ -37,8 +37,10 @@ SLOTS = 1 << 15
 #: Tables that one task adds up.
 ADDED_TABLES = 64
 #: Weights are learned from so many words at once, or from this share of a small corpus, against the counts of all others.
-PART_TOKENS = 2_500_000
-PARTS = 16
+PART_TOKENS = 5_000_000
+PARTS = 12
+#: Runs of bytes from several batches that are held before equal ones are put together.
+HELD_RUNS = 1 << 20
 #: Texts coded at once; the more there are, the more runs of bytes they share.
 CODED_ROWS = 400
 
@@ -102,6 +104,8 @@ def _distinct_runs(batches: Iterator[pa.RecordBatch], part_tokens: int) -> Itera
     for batch in slices(batches, CODED_ROWS):
         texts = [tokens(x) for x in batch.column(0).to_pylist()]
         held.append(mixing.distinct_runs([coded(x) for x in texts]))
+        if sum(len(runs) for runs, _ in held[1:]) >= max(HELD_RUNS, len(held[0][0])):
+            held = [mixing.merged_runs(held)]
         n += sum(map(len, texts))
         if n >= part_tokens:
             yield mixing.merged_runs(held)
