@@ -26,8 +26,9 @@ import numpy as np
 ORDERS = (1, 2, 3, 4, 6)
 MAX_TABLE_BITS = (16, 18, 20, 22, 22)
 REACH = max(ORDERS)
-#: Bytes worked on at once, runs per step of the weights, and runs whose scores a worker remembers.
+#: Bytes worked on at once, runs counted at once, runs per step of the weights, and runs whose scores a worker remembers.
 BLOCK = 1 << 20
+COUNTED_RUNS = 1 << 17
 STEP_RUNS = 4096
 REMEMBERED_RUNS = 1 << 22
 GATES = 16
@@ -161,10 +162,11 @@ def merged_runs(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
 def add_counts(counts: list[np.ndarray], runs: np.ndarray, times: np.ndarray) -> None:
     """Count every bit of the last bytes of ``runs``."""
     times = times.astype(counts[0].dtype)
-    for at in range(0, len(runs), BLOCK):
-        for _, bit, slots in _bits(runs[at : at + BLOCK], _sizes(counts)):
+    for at in range(0, len(runs), COUNTED_RUNS):
+        block = slice(at, at + COUNTED_RUNS)
+        for _, bit, slots in _bits(runs[block], _sizes(counts)):
             for table, slot in zip(counts, slots):
-                np.add.at(table.reshape(-1), slot * 2 + bit, times[at : at + BLOCK])
+                np.add.at(table.reshape(-1), slot * 2 + bit, times[block])
 
 
 def _log_odds(counts: np.ndarray) -> np.ndarray:
@@ -195,6 +197,7 @@ def train(mixer: Mixer, counts: list[np.ndarray], runs: np.ndarray, times: np.nd
     own = empty_counts(_sizes(counts))
     add_counts(own, runs, times)
     tables = Tables(np.maximum(table - part, 0) for table, part in zip(counts, own))
+    del own
     order = np.random.default_rng(len(runs)).permutation(len(runs))
     for at in range(0, len(runs), STEP_RUNS):
         block = order[at : at + STEP_RUNS]

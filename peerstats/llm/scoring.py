@@ -37,10 +37,10 @@ SLOTS = 1 << 15
 #: Tables that one task adds up.
 ADDED_TABLES = 64
 #: Weights are learned from so many words at once, or from this share of a small corpus, against the counts of all others.
-PART_TOKENS = 5_000_000
+PART_TOKENS = 2_500_000
 PARTS = 12
 #: Runs of bytes from several batches that are held before equal ones are put together.
-HELD_RUNS = 1 << 20
+HELD_RUNS = 1 << 19
 #: Texts coded at once; the more there are, the more runs of bytes they share.
 CODED_ROWS = 400
 
