@@ -61,6 +61,7 @@ class Tables:
         for table in counts:
             self.odds.append(_log_odds(table))
             levels.append(_level(table))
+            del table
         self.levels = levels[-1], levels[-3]
 
     def gates(self, slots: list[np.ndarray]) -> np.ndarray:
@@ -170,7 +171,9 @@ def add_counts(counts: list[np.ndarray], runs: np.ndarray, times: np.ndarray) ->
 
 
 def _log_odds(counts: np.ndarray) -> np.ndarray:
-    return np.log((counts[..., 1] + np.float32(PRIOR)) / (counts[..., 0] + np.float32(PRIOR))).astype(np.float32)
+    odds = (counts[..., 1] + np.float32(PRIOR)).astype(np.float32, copy=False)
+    odds /= counts[..., 0] + np.float32(PRIOR)
+    return np.log(odds, out=odds)
 
 
 def _level(counts: np.ndarray) -> np.ndarray:
@@ -194,10 +197,12 @@ def untrained() -> Mixer:
 
 def train(mixer: Mixer, counts: list[np.ndarray], runs: np.ndarray, times: np.ndarray, rate: float = 0.02) -> None:
     """Improve the mixer on all ``runs``, which the counts hold, as if they didn't hold them."""
-    own = empty_counts(_sizes(counts))
-    add_counts(own, runs, times)
-    tables = Tables(np.maximum(table - part, 0) for table, part in zip(counts, own))
-    del own
+    others = empty_counts(_sizes(counts), np.float32)
+    add_counts(others, runs, times)
+    for table, rest in zip(counts, others):
+        np.subtract(table, rest, out=rest)
+        np.maximum(rest, 0, out=rest)
+    tables = Tables(others.pop(0) for _ in counts)  # lets go of each table once it is read
     order = np.random.default_rng(len(runs)).permutation(len(runs))
     for at in range(0, len(runs), STEP_RUNS):
         block = order[at : at + STEP_RUNS]

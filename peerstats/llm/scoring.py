@@ -108,8 +108,9 @@ def _distinct_runs(batches: Iterator[pa.RecordBatch], part_tokens: int) -> Itera
             held = [mixing.merged_runs(held)]
         n += sum(map(len, texts))
         if n >= part_tokens:
-            yield mixing.merged_runs(held)
-            held, n = [], 0
+            part, held, n = mixing.merged_runs(held), [], 0
+            yield part
+            del part
     if held:
         yield mixing.merged_runs(held)
 
