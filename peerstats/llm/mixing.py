@@ -26,18 +26,18 @@ import numpy as np
 ORDERS = (1, 2, 3, 4, 6)
 MAX_TABLE_BITS = (16, 18, 20, 22, 22)
 REACH = max(ORDERS)
-#: Bytes worked on at once, runs counted at once, runs per step of the weights, and runs whose scores a worker remembers.
+#: Bytes worked on at once, runs counted at once, runs per step of the weights, and (as a power of two) runs whose scores a worker remembers.
 BLOCK = 1 << 20
 COUNTED_RUNS = 1 << 17
 STEP_RUNS = 4096
-REMEMBERED_RUNS = 1 << 22
+REMEMBERED_BITS = 22
 GATES = 16
 BUCKETS = 33
 PRIOR = 0.4
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0x100000001B3)
-#: Comes after every run, as no text has such bytes.
-_LAST = np.array([~np.uint64(0)])
+#: Equals no run, as no text has such bytes.
+_NO_RUN = ~np.uint64(0)
 
 
 @dataclass
@@ -73,7 +73,8 @@ class Model:
 
     def __init__(self, counts: list[np.ndarray], mixer: Mixer):
         self.tables = Tables(counts)
-        self.runs, self.scores = _LAST.copy(), np.zeros(1)
+        self.runs = np.full(1 << REMEMBERED_BITS, _NO_RUN)
+        self.scores = np.zeros(len(self.runs), dtype=np.float32)
         self.weights = mixer.weights.astype(np.float32)
         self.corrections = (mixer.hits[:, :, 1] / mixer.hits.sum(axis=2)).astype(np.float32)
 
@@ -154,7 +155,7 @@ def merged_runs(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
     if len(parts) == 1:
         return parts[0]
     runs, times = (np.concatenate([np.empty(0, kind), *(p[i] for p in parts)]) for i, kind in enumerate((np.uint64, np.uint32)))
-    order = np.argsort(runs)
+    order = np.argsort(runs, kind="stable")  # quick, as it merges sorted parts
     runs, times = runs[order], times[order]
     starts = _starts(runs)
     return runs[starts], np.add.reduceat(times, starts) if len(starts) else times
@@ -228,25 +229,26 @@ def log10_probabilities(model: Model, texts: list[bytes]) -> np.ndarray:
     """log10 of each text's probability, byte after byte."""
     total = np.zeros(len(texts))
     for runs, owner in _runs(texts):
-        order = np.argsort(runs)
-        runs = runs[order]
-        starts = _starts(runs)
-        times = np.diff(starts, append=len(runs))
-        total += np.bincount(owner[order], weights=np.repeat(_scores(model, runs[starts]), times), minlength=len(texts))
+        total += np.bincount(owner, weights=_scores(model, runs), minlength=len(texts))
     return total
 
 
 def _scores(model: Model, runs: np.ndarray) -> np.ndarray:
-    """log10 of the probability of each sorted run's last byte after the others; remembered ones are looked up."""
-    at = np.searchsorted(model.runs, runs)
-    new = model.runs[at] != runs
-    scores = model.scores[at]
-    scores[new] = _last_bytes(model, runs[new])
-    if len(model.runs) + new.sum() > REMEMBERED_RUNS:
-        model.runs, model.scores = np.append(runs, _LAST), np.append(scores, 0.0)
-    else:
-        model.runs = np.insert(model.runs, at[new], runs[new])
-        model.scores = np.insert(model.scores, at[new], scores[new])
+    """log10 of the probability of each run's last byte after the others.
+
+    Each run has one place in the model's memory, where the last run that was
+    scored there stays with its score.
+    """
+    place = (runs * _MIX >> np.uint64(64 - REMEMBERED_BITS)).view(np.int64)
+    scores = model.scores[place]
+    new = np.flatnonzero(model.runs[place] != runs)
+    if len(new):
+        different, which = np.unique(runs[new], return_inverse=True)
+        found = _last_bytes(model, different).astype(np.float32)
+        scores[new] = found[which]
+        # One run at a time per place, so that runs and scores stay together.
+        place, first = np.unique((different * _MIX >> np.uint64(64 - REMEMBERED_BITS)).view(np.int64), return_index=True)
+        model.runs[place], model.scores[place] = different[first], found[first]
     return scores
 
 
