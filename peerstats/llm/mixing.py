@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -73,11 +74,14 @@ class Model:
 
     def __init__(self, counts: list[np.ndarray], mixer: Mixer):
         self.tables = Tables(counts)
-        self.runs = np.full(1 << REMEMBERED_BITS, _NO_RUN)
-        self.scores = np.zeros(len(self.runs), dtype=np.float32)
         self.weights = mixer.weights.astype(np.float32)
         self.corrections = (mixer.hits[:, :, 1] / mixer.hits.sum(axis=2)).astype(np.float32)
 
+    @cached_property
+    def memory(self) -> tuple[np.ndarray, np.ndarray]:
+        """Runs by place, and their scores; made where it is first used, so that a model is sent without it."""
+        return np.full(1 << REMEMBERED_BITS, _NO_RUN), np.zeros(1 << REMEMBERED_BITS, dtype=np.float32)
+
 
 def table_bits(n_words: int) -> list[int]:
     """The size of each predictor's table, as a power of two, for a corpus of so many different words."""
@@ -240,15 +244,16 @@ def _scores(model: Model, runs: np.ndarray) -> np.ndarray:
     scored there stays with its score.
     """
     place = (runs * _MIX >> np.uint64(64 - REMEMBERED_BITS)).view(np.int64)
-    scores = model.scores[place]
-    new = np.flatnonzero(model.runs[place] != runs)
+    known, values = model.memory
+    scores = values[place]
+    new = np.flatnonzero(known[place] != runs)
     if len(new):
         different, which = np.unique(runs[new], return_inverse=True)
         found = _last_bytes(model, different).astype(np.float32)
         scores[new] = found[which]
         # One run at a time per place, so that runs and scores stay together.
         place, first = np.unique((different * _MIX >> np.uint64(64 - REMEMBERED_BITS)).view(np.int64), return_index=True)
-        model.runs[place], model.scores[place] = different[first], found[first]
+        known[place], values[place] = different[first], found[first]
     return scores
 
 

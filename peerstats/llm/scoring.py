@@ -151,7 +151,7 @@ def fit_model(training: DataFrame, n_words: int, n_tokens: int) -> mixing.Model:
         n_bytes, *sums = np.frombuffer(row["sums"], dtype=np.float32).astype(float)
         mixer.weights = np.reshape(sums[: mixer.weights.size], mixer.weights.shape) / n_bytes
         mixer.hits += np.reshape(sums[mixer.weights.size :], mixer.hits.shape)
-    shared.unpersist()
+    shared.destroy()
     return mixing.Model(counts, mixer)
 
 
