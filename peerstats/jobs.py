@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerstats.plans import fees, living_wage, peers, reliability, schools, stipends, survey
+from peerstats.plans import comparisons, fees, living_wage, offers, peers, reliability, schools, stipends, survey
 from peerstats.operators import versions
 from peerstats.sources import csv as csv_io
 from peerstats.sources.tables import (
@@ -321,6 +321,16 @@ def offer_standing(spark: SparkSession, source_dir: str) -> DataFrame:
     return stipends.offer_standing(_current(spark, source_dir))
 
 
+def expected_stipend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pay to expect for every reported 12-month stipend; the model stays under the shared folder, for new offers."""
+    return offers.expected_stipend(_current(spark, source_dir), output_dir(spark, source_dir, "pay_model"))
+
+
+def comparison_schools(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten institutions most like each one, per year, with their living-wage ratios."""
+    return comparisons.comparison_schools(institution_living_wage_ratios(spark, source_dir))
+
+
 # ---------------------------------------------------------------- reliability
 
 

@@ -351,6 +351,32 @@ ratios AS (
 
 INSTITUTION_LIVING_WAGE_RATIOS_SQL = f"WITH {_INSTITUTION} SELECT * FROM ratios"
 
+COMPARISON_SCHOOLS_SQL = f"""WITH {_INSTITUTION},
+sized AS (
+  SELECT institution, location, academic_year, ln(sum(n_students)) AS x, ln(max(living_wage)) AS y,
+         max(lw_ratio) FILTER (degree = 'PhD' AND term_months = 12) AS lw_ratio
+  FROM ratios GROUP BY ALL HAVING sum(n_students) > 0 AND max(living_wage) > 0),
+s AS (
+  SELECT * EXCLUDE (x, y),
+         CASE WHEN max(x) OVER v > min(x) OVER v THEN x / stddev_pop(x) OVER v ELSE 0 END AS x,
+         CASE WHEN max(y) OVER v > min(y) OVER v THEN y / stddev_pop(y) OVER v ELSE 0 END AS y
+  FROM sized WINDOW v AS (PARTITION BY academic_year)),
+pairs AS (
+  SELECT a.institution, a.location, a.academic_year, b.institution AS peer, b.location AS peer_location,
+         sqrt((a.x - b.x) ** 2 + (a.y - b.y) ** 2) AS distance, a.lw_ratio, b.lw_ratio AS peer_lw_ratio
+  FROM s a JOIN s b ON a.academic_year = b.academic_year AND (a.institution, a.location) <> (b.institution, b.location)),
+-- Nearest 40 of each school: enough to hold every tie at the tenth place in the tables compared.
+near AS (SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY institution, location, academic_year ORDER BY distance) <= 40),
+steps AS (
+  SELECT *, coalesce(distance - lag(distance) OVER d >= 1e-9, false)::INT AS step
+  FROM near WINDOW d AS (PARTITION BY institution, location, academic_year ORDER BY distance, peer, peer_location)),
+levels AS (
+  SELECT *, sum(step) OVER (PARTITION BY institution, location, academic_year ORDER BY distance, peer, peer_location) AS level FROM steps),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY institution, location, academic_year ORDER BY level, peer, peer_location)::INT AS rank FROM levels)
+SELECT institution, location, academic_year, rank, peer, peer_location, distance, lw_ratio, peer_lw_ratio
+FROM ranked WHERE rank <= 10"""
+
 FOCAL_LIVING_WAGE_RATIO_SQL = f"""WITH {_INSTITUTION} SELECT * FROM ratios
 WHERE institution = 'University of Brennick Vale' AND academic_year = '2020-2021' AND degree = 'PhD' AND term_months = 12"""
 
@@ -673,6 +699,7 @@ _REGISTRY = {
     "lw_ratio_after_fees": LW_RATIO_AFTER_FEES_SQL,
     "subject_adjusted_ratios": SUBJECT_ADJUSTED_RATIOS_SQL,
     "offer_standing": OFFER_STANDING_SQL,
+    "comparison_schools": COMPARISON_SCHOOLS_SQL,
     "university_ratios_shrunk": UNIVERSITY_RATIOS_SHRUNK_SQL,
     "reported_ratio_audit": REPORTED_RATIO_AUDIT_SQL,
     "school_affordability": SCHOOL_AFFORDABILITY_SQL,
