@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +30,8 @@ from peerstats.llm.inputs import settled
 SHARD_TURNS = 200_000
 #: Ids of conversations that are sorted and joined at once for a digest.
 ID_RANGE = 4096
+#: Nodes that a shard hands over at once.
+BATCH_NODES = 10_000
 #: Bytes that stand for a turn in a sequence.
 CODE = 16
 
@@ -206,7 +209,7 @@ def prefix_trie(turns: DataFrame, conv_ids: DataFrame | None = None, shard_turns
         held = [row for batch in batches for row in batch.to_pylist()]
         if held:
             nodes = shard_nodes(sorted(held, key=lambda row: row["codes"]), *beside[held[0]["shard"]])
-            while part := [row for row, _ in zip(nodes, range(10_000))]:
+            while part := list(islice(nodes, BATCH_NODES)):
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*part), _NODES)], schema=_NODES)
 
     nodes = settled(ranged.mapInArrow(build, _NODE_COLUMNS), "shard-nodes")

@@ -45,6 +45,12 @@ def test_trie_of_made_up_conversations(spark, shard_turns):
     assert sorted(map(tuple, trie.collect()), key=repr) == brute_force(conversations)
 
 
+def test_no_node_is_lost_between_batches(spark):
+    turns = spark.range(25_000).selectExpr("0L AS conv_id", "id AS turn", "'user' AS role", "string(id) AS text")
+    trie = prefixes.prefix_trie(turns)
+    assert sorted(r["depth"] for r in trie.select("depth").collect()) == list(range(25_001))
+
+
 def test_trie_of_odd_rows(spark):
     rows = [(1, 0, None, "a", 1, "x"), (1, None, "user", None, 1, "x"), (2, 0, "user", "", 1, "x"), (2, 0, "user", "", 1, "x"), (None, 0, "user", "b", 1, "x")]
     trie = prefixes.prefix_trie(spark.createDataFrame(rows, SCHEMA))
