@@ -6,7 +6,8 @@ header lacks a declared column fails), treat ``NA`` and empty unquoted
 fields as missing, trim unquoted fields, and accept quoted fields that hold
 commas, doubled quotes and line breaks.  ``multiLine`` makes a file one
 split, so exports should come as many part files; it can be turned off for
-files known to have no embedded line breaks.
+files known to have no embedded line breaks.  Files written here hold at most
+``FILE_ROWS`` rows, so no task has to read more than that at once.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Rows per written file: some 20 MB of stipend reports.
+FILE_ROWS = 100_000
+
 # Peer fee list: header as in the source file.
 PEER_FEES_SCHEMA = T.StructType(
     [
@@ -115,6 +119,7 @@ def write_csv(df: DataFrame, path: str, null_value: str = "NA", timestamp_format
     """
     (
         df.write.mode("overwrite")
+        .option("maxRecordsPerFile", FILE_ROWS)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

@@ -143,6 +143,15 @@ def test_csv_round_trip_is_exact(spark):
     assert got == sorted(rows, key=repr)
 
 
+def test_csv_files_hold_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(csv_io, "FILE_ROWS", 2)
+    path = f"{shared_dir(spark)}/csv-files-{uuid.uuid4().hex}"
+    csv_io.write_csv(spark.range(5).coalesce(1), path)
+    back = csv_io.read_csv_back(spark, path, T.StructType([T.StructField("id", T.LongType())]))
+    assert len(back.inputFiles()) == 3
+    assert sorted(r["id"] for r in back.collect()) == [0, 1, 2, 3, 4]
+
+
 def test_peer_fee_csv_reader(spark, tmp_path):
     # Made-up peer list in the source file's layout: quoted commas, NA and empty cells.
     text = (
