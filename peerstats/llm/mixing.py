@@ -17,7 +17,7 @@ of times each occurs, before anything is counted, learned or scored.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -27,8 +27,9 @@ import numpy as np
 ORDERS = (1, 2, 3, 4, 6)
 MAX_TABLE_BITS = (16, 18, 20, 22, 22)
 REACH = max(ORDERS)
-#: Bytes worked on at once, runs counted at once, runs per step of the weights, and (as a power of two) runs whose scores a worker remembers.
-BLOCK = 1 << 20
+#: Bytes worked on at once, runs sorted at once, runs counted at once, runs per step of the weights, and (as a power of two) runs whose scores a worker remembers.
+BLOCK = 1 << 19
+SORTED_RUNS = 1 << 21
 COUNTED_RUNS = 1 << 17
 STEP_RUNS = 4096
 REMEMBERED_BITS = 22
@@ -55,32 +56,40 @@ class Mixer:
 
 
 class Tables:
-    """Log-odds per slot of each table, and how well they are founded in the two tables that the gates look at."""
+    """Log-odds per slot of each table.
 
-    def __init__(self, counts: Iterable[np.ndarray]):
-        self.odds, levels = [], []
-        for table in counts:
-            self.odds.append(_log_odds(table))
-            levels.append(_level(table))
+    In the two tables that the gates look at, each value stands beside the level of
+    how well it is founded, so that one look into memory finds both.
+    """
+
+    def __init__(self, counts: list[np.ndarray]):
+        """Takes each table out of ``counts`` once it is read, to save memory."""
+        self.odds = []
+        for left in range(len(counts), 0, -1):
+            table = counts.pop(0)
+            odds = _log_odds(table)
+            self.odds.append(np.stack([odds, _level(table)], axis=1, dtype=np.float32) if left in (1, 3) else odds)
             del table
-        self.levels = levels[-1], levels[-3]
 
-    def gates(self, slots: list[np.ndarray]) -> np.ndarray:
-        return 4 * self.levels[0][slots[-1]].astype(np.int64) + self.levels[1][slots[-3]]
+    def look_up(self, slots: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+        """The log-odds in the predictors' slots, and the gates that they open."""
+        found = [table.take(slot, axis=0) for table, slot in zip(self.odds, slots)]
+        gates = 4 * found[-1][:, 1] + found[-3][:, 1]
+        return [x if x.ndim == 1 else x[:, 0] for x in found], gates.astype(np.int64)
 
 
 class Model:
     """Tables, weights and corrections, with the scores of runs seen before."""
 
     def __init__(self, counts: list[np.ndarray], mixer: Mixer):
-        self.tables = Tables(counts)
+        self.tables = Tables([*counts])
         self.weights = mixer.weights.astype(np.float32)
         self.corrections = (mixer.hits[:, :, 1] / mixer.hits.sum(axis=2)).astype(np.float32)
 
     @cached_property
-    def memory(self) -> tuple[np.ndarray, np.ndarray]:
-        """Runs by place, and their scores; made where it is first used, so that a model is sent without it."""
-        return np.full(1 << REMEMBERED_BITS, _NO_RUN), np.zeros(1 << REMEMBERED_BITS, dtype=np.float32)
+    def memory(self) -> np.ndarray:
+        """Runs by place, each beside its score; made where it is first used, so that a model is sent without it."""
+        return np.full((1 << REMEMBERED_BITS, 2), _NO_RUN)
 
 
 def table_bits(n_words: int) -> list[int]:
@@ -115,24 +124,35 @@ def _runs(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _joined(parts: list[bytes], owners: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    joined = np.frombuffer(b"".join(parts), dtype=np.uint8).astype(np.uint64)
+    joined = b"".join(parts)
     lengths = np.fromiter(map(len, parts), np.int64, len(parts))
-    runs = joined.copy()
-    for k in range(1, REACH + 1):
-        runs[k:] |= joined[:-k] << np.uint64(8 * (REACH + 1 - k))
+    # Eight bytes from each place on, the first one lowest: those in reach, the run's last byte, and one too many.
+    runs = np.ndarray(len(joined) - REACH, "<u8", joined + bytes(1), strides=(1,)).astype(np.uint64)
+    runs <<= np.uint64(8 * (8 - REACH))
+    runs >>= np.uint64(8 * (7 - REACH))
+    runs |= np.frombuffer(joined, dtype=np.uint8)[REACH:]
     own = np.ones(len(runs), dtype=bool)
-    own[(np.cumsum(lengths) - lengths)[:, None] + np.arange(REACH)] = False
+    own[np.cumsum(lengths)[:-1, None] - np.arange(1, REACH + 1)] = False
     return runs[own], np.repeat(owners, lengths - REACH)
 
 
-def _bits(runs: np.ndarray, sizes: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
-    """For each bit of the runs' last bytes: the byte's bits so far (with a leading 1), the bit, the predictors' slots."""
-    last = (runs & np.uint64(255)).view(np.int64)
-    contexts = [((runs >> np.uint64(8 * (REACH + 1 - order))) + np.uint64(order)) * _MIX for order in ORDERS]
-    for shift in range(7, -1, -1):
-        so_far = (last | 256) >> (shift + 1)
-        salt = so_far.view(np.uint64) * _STEP
-        yield so_far, last >> shift & 1, [((c ^ salt) * _MIX >> np.uint64(64 - b)).view(np.int64) for c, b in zip(contexts, sizes)]
+def _hashed(context: np.ndarray, order: int) -> np.ndarray:
+    return (context + np.uint64(order)) * _MIX
+
+
+def _slots(hashed: np.ndarray, salt: np.ndarray, size: int) -> np.ndarray:
+    return ((hashed ^ salt) * _MIX >> np.uint64(64 - size)).view(np.int64)
+
+
+def _contexts(runs: np.ndarray) -> list[np.ndarray]:
+    return [_hashed(runs >> np.uint64(8 * (REACH + 1 - order)), order) for order in ORDERS]
+
+
+def _next_bit(runs: np.ndarray, contexts: list[np.ndarray], sizes: list[int], shift: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The last byte's bits before the one at ``shift`` (with a leading 1), and the predictors' slots for that one."""
+    so_far = (runs & np.uint64(255) | np.uint64(256)) >> np.uint64(shift + 1)
+    salt = so_far * _STEP
+    return so_far.view(np.int64), [_slots(c, salt, b) for c, b in zip(contexts, sizes)]
 
 
 def _sizes(tables: list[np.ndarray]) -> list[int]:
@@ -144,13 +164,29 @@ def _starts(runs: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate((np.ones(min(len(runs), 1), bool), runs[1:] != runs[:-1])))
 
 
+def _summed(times: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sum of ``times`` from each start to the next."""
+    until = np.concatenate((np.zeros(1, np.int64), np.cumsum(times, dtype=np.int64)))
+    return np.diff(until[starts], append=until[-1]).astype(times.dtype)
+
+
 def distinct_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The different runs of ``texts``, sorted, and how often each occurs."""
-    parts = []
-    for runs, _ in _runs(texts):
+    parts, held = [], []
+
+    def sort() -> None:
+        runs = np.concatenate(held)
+        held.clear()
         runs.sort()
         starts = _starts(runs)
         parts.append((runs[starts], np.diff(starts, append=len(runs)).astype(np.uint32)))
+
+    for runs, _ in _runs(texts):
+        held.append(runs)
+        if sum(map(len, held)) >= SORTED_RUNS:
+            sort()
+    if held:
+        sort()
     return merged_runs(parts)
 
 
@@ -162,17 +198,37 @@ def merged_runs(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
     order = np.argsort(runs, kind="stable")  # quick, as it merges sorted parts
     runs, times = runs[order], times[order]
     starts = _starts(runs)
-    return runs[starts], np.add.reduceat(times, starts) if len(starts) else times
+    return runs[starts], _summed(times, starts)
 
 
 def add_counts(counts: list[np.ndarray], runs: np.ndarray, times: np.ndarray) -> None:
-    """Count every bit of the last bytes of ``runs``."""
-    times = times.astype(counts[0].dtype)
+    """Count every bit of the last bytes of sorted ``runs``.
+
+    Runs that agree in a predictor's context and in the byte's bits up to the counted
+    one are added up before they are looked for in its table.
+    """
     for at in range(0, len(runs), COUNTED_RUNS):
-        block = slice(at, at + COUNTED_RUNS)
-        for _, bit, slots in _bits(runs[block], _sizes(counts)):
-            for table, slot in zip(counts, slots):
-                np.add.at(table.reshape(-1), slot * 2 + bit, times[block])
+        keys, n, reach = runs[at : at + COUNTED_RUNS], times[at : at + COUNTED_RUNS], REACH
+        for order, table in sorted(zip(ORDERS, counts), key=lambda x: -x[0]):
+            if order < reach:
+                keys = keys >> np.uint64(8 * (reach - order + 1)) << np.uint64(8) | keys & np.uint64(255)
+                by_key = np.argsort(keys)
+                keys, n, reach = keys[by_key], n[by_key], order
+                starts = _starts(keys)
+                keys, n = keys[starts], _summed(n, starts)
+            _count_bits(table, order, keys, n)
+
+
+def _count_bits(table: np.ndarray, order: int, keys: np.ndarray, times: np.ndarray) -> None:
+    """Count the bits of the lowest bytes of sorted ``keys``, from the last bit to the first, after the bytes above."""
+    size, flat = _sizes([table])[0], table.reshape(-1)
+    for left in range(8, 0, -1):
+        so_far = (keys & np.uint64((1 << left) - 1) | np.uint64(1 << left)) >> np.uint64(1)
+        slot = _slots(_hashed(keys >> np.uint64(left), order), so_far * _STEP, size)
+        np.add.at(flat, slot * 2 + (keys & np.uint64(1)).view(np.int64), times.astype(table.dtype))
+        keys = keys >> np.uint64(1)
+        starts = _starts(keys)
+        keys, times = keys[starts], _summed(times, starts)
 
 
 def _log_odds(counts: np.ndarray) -> np.ndarray:
@@ -182,7 +238,7 @@ def _log_odds(counts: np.ndarray) -> np.ndarray:
 
 
 def _level(counts: np.ndarray) -> np.ndarray:
-    total = counts.sum(axis=-1)
+    total = counts[..., 0] + counts[..., 1]
     return (total > 0.5).astype(np.uint8) + (total > 3.5) + (total > 30.5)
 
 
@@ -202,24 +258,30 @@ def untrained() -> Mixer:
 
 def train(mixer: Mixer, counts: list[np.ndarray], runs: np.ndarray, times: np.ndarray, rate: float = 0.02) -> None:
     """Improve the mixer on all ``runs``, which the counts hold, as if they didn't hold them."""
-    others = empty_counts(_sizes(counts), np.float32)
+    sizes = _sizes(counts)
+    others = empty_counts(sizes, np.float32)
     add_counts(others, runs, times)
     for table, rest in zip(counts, others):
         np.subtract(table, rest, out=rest)
         np.maximum(rest, 0, out=rest)
-    tables = Tables(others.pop(0) for _ in counts)  # lets go of each table once it is read
+    del rest
+    tables = Tables(others)
     order = np.random.default_rng(len(runs)).permutation(len(runs))
     for at in range(0, len(runs), STEP_RUNS):
-        block = order[at : at + STEP_RUNS]
+        block = np.sort(order[at : at + STEP_RUNS])  # runs with contexts in common, which are neighbours, together
         weight = times[block].astype(float)
-        for so_far, bit, slots in _bits(runs[block], _sizes(counts)):
-            _step(mixer, so_far, bit, [odds[slot] for odds, slot in zip(tables.odds, slots)], tables.gates(slots), weight, rate)
+        drawn = runs[block]
+        contexts = _contexts(drawn)
+        for shift in range(7, -1, -1):
+            so_far, slots = _next_bit(drawn, contexts, sizes, shift)
+            bit = (drawn >> np.uint64(shift) & np.uint64(1)).view(np.int64)
+            _step(mixer, so_far, bit, *tables.look_up(slots), weight, rate)
 
 
 def _step(
     mixer: Mixer, so_far: np.ndarray, bit: np.ndarray, odds: list[np.ndarray], gate: np.ndarray, weight: np.ndarray, rate: float
 ) -> None:
-    mixed = sum(mixer.weights[:, i][gate] * x for i, x in enumerate(odds))
+    mixed = sum(weights.take(gate) * x for weights, x in zip(mixer.weights.T.copy(), odds))
     error = (bit - _squash(mixed)) * weight
     total = np.maximum(np.bincount(gate, weights=weight, minlength=GATES), 1)
     slopes = np.stack([np.bincount(gate, weights=error * x, minlength=GATES) / total for x in odds], axis=1)
@@ -244,28 +306,35 @@ def _scores(model: Model, runs: np.ndarray) -> np.ndarray:
     scored there stays with its score.
     """
     place = (runs * _MIX >> np.uint64(64 - REMEMBERED_BITS)).view(np.int64)
-    known, values = model.memory
-    scores = values[place]
-    new = np.flatnonzero(known[place] != runs)
+    remembered = model.memory.take(place, axis=0)
+    scores = remembered[:, 1].view(np.float64)
+    new = np.flatnonzero(remembered[:, 0] != runs)
     if len(new):
         different, which = np.unique(runs[new], return_inverse=True)
-        found = _last_bytes(model, different).astype(np.float32)
+        found = _last_bytes(model, different).astype(np.float32).astype(float)
         scores[new] = found[which]
-        # One run at a time per place, so that runs and scores stay together.
-        place, first = np.unique((different * _MIX >> np.uint64(64 - REMEMBERED_BITS)).view(np.int64), return_index=True)
-        known[place], values[place] = different[first], found[first]
+        place = (different * _MIX >> np.uint64(64 - REMEMBERED_BITS)).view(np.int64)
+        model.memory[place, 0], model.memory[place, 1] = different, found.view(np.uint64)
     return scores
 
 
 def _last_bytes(model: Model, runs: np.ndarray) -> np.ndarray:
+    """log10 of the probability of the last bytes of sorted ``runs``.
+
+    Runs that agree up to a bit have the same probability of a 1 there, which is worked out once.
+    """
     product = np.ones(len(runs))
     tables = model.tables
-    for so_far, bit, slots in _bits(runs, _sizes(tables.odds)):
-        gate = tables.gates(slots)
-        mixed = np.zeros(len(bit), dtype=np.float32)
-        for i, slot in enumerate(slots):
-            mixed += model.weights[:, i][gate] * tables.odds[i][slot]
+    sizes = _sizes(tables.odds)
+    for shift in range(7, -1, -1):
+        begun = runs >> np.uint64(shift + 1)
+        new = np.concatenate((np.ones(1, bool), begun[1:] != begun[:-1]))
+        so_far, slots = _next_bit(runs[new], _contexts(runs[new]), sizes, shift)
+        odds, gate = tables.look_up(slots)
+        mixed = np.zeros(len(gate), dtype=np.float32)
+        for weights, x in zip(model.weights.T.copy(), odds):
+            mixed += weights.take(gate) * x
         one = 0.5 * _squash(mixed) + 0.5 * model.corrections[so_far, _bucket(mixed)]
-        one = np.clip(one, 1e-6, 1 - 1e-6)
-        product *= np.where(bit == 1, one, 1 - one)
+        one = np.clip(one, 1e-6, 1 - 1e-6)[np.cumsum(new) - 1]
+        product *= np.where(runs >> np.uint64(shift) & np.uint64(1), one, 1 - one)
     return np.log10(product)

@@ -13,13 +13,13 @@ other words are looked up by a join.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,22 +55,31 @@ def coded(words: list[bytes]) -> bytes:
     return b" ".join(words) + b" "
 
 
+def split_words(texts: list[bytes]) -> pa.Array:
+    """The ``tokens`` of each ``coded`` text, as a list per text."""
+    return pc.split_pattern(pa.array([x[:-1] for x in texts], pa.binary()), pattern=" ")
+
+
 def count_words(documents: DataFrame, is_training: Column) -> DataFrame:
     """``(word, n)``: every word of ``documents`` with its number in the training texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-        for batch in slices(batches):
-            for text, training in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = tokens(text)
-                seen.update(found if training else dict.fromkeys(found, 0))
-            if len(seen) >= HELD_WORDS:
-                yield _words(seen)
-                seen = Counter()
-        yield _words(seen)
-
-    def _words(seen: Counter) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+        held = []
+        for batch in slices(batches, CODED_ROWS):
+            training = batch.column(1).fill_null(False)
+            for rows, taught in (training, True), (pc.invert(training), False):
+                texts = [coded(tokens(x)) for x in batch.column(0).filter(rows).to_pylist()]
+                words, n = split_words(texts).flatten().value_counts().flatten()
+                held.append(pa.table({"word": words, "n": n if taught else pa.repeat(pa.scalar(0, pa.int64()), len(n))}))
+            if sum(map(len, held)) >= 3 * HELD_WORDS:
+                held = [added_up(held)]
+                if len(held[0]) >= HELD_WORDS:
+                    yield from held.pop().to_batches()
+        if held:
+            yield from added_up(held).to_batches()
+
+    def added_up(held: list[pa.Table]) -> pa.Table:
+        return pa.concat_tables(held).group_by("word", use_threads=False).aggregate([("n", "sum")]).rename_columns(["word", "n"])
 
     counted = documents.select("text", is_training.alias("training")).mapInArrow(count, "word binary, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
@@ -100,17 +109,23 @@ def _added_up(parts: DataFrame, tasks: int) -> DataFrame:
 
 def _distinct_runs(batches: Iterator[pa.RecordBatch], part_tokens: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The different runs of bytes in the texts of each ``part_tokens`` words, and how often they occur."""
-    held, n = [], 0
+    held, texts, n_bytes, n = [], [], 0, 0
     for batch in slices(batches, CODED_ROWS):
-        texts = [tokens(x) for x in batch.column(0).to_pylist()]
-        held.append(mixing.distinct_runs([coded(x) for x in texts]))
-        if sum(len(runs) for runs, _ in held[1:]) >= max(HELD_RUNS, len(held[0][0])):
+        for words in map(tokens, batch.column(0).to_pylist()):
+            texts.append(coded(words))
+            n_bytes += len(texts[-1])
+            n += len(words)
+        if n_bytes >= mixing.SORTED_RUNS or n >= part_tokens:
+            held.append(mixing.distinct_runs(texts))
+            texts, n_bytes = [], 0
+        if held and sum(len(runs) for runs, _ in held[1:]) >= max(HELD_RUNS, len(held[0][0])):
             held = [mixing.merged_runs(held)]
-        n += sum(map(len, texts))
         if n >= part_tokens:
             part, held, n = mixing.merged_runs(held), [], 0
             yield part
             del part
+    if texts:
+        held.append(mixing.distinct_runs(texts))
     if held:
         yield mixing.merged_runs(held)
 
@@ -186,26 +201,33 @@ def score_documents(documents: DataFrame, is_training: Column) -> DataFrame:
     least = _least_broadcast(scored)
     frequent = scored.filter(F.col("n") >= least).toPandas()
     places = {bytes(w): i for i, w in enumerate(frequent["word"])}
-    values = frequent["base"].to_numpy(dtype=float)
+    values = np.append(frequent["base"].to_numpy(dtype=float), 0.0)  # the last one is for all other words
     table = spark.sparkContext.broadcast((places, values))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, values = table.value
         row = TaskContext.get().partitionId() << 40
         for batch in slices(batches, CODED_ROWS):
-            out = []
-            split = [tokens(x) for x in batch.column(1).to_pylist()]
-            texts = [coded(x) for x in split]
-            scores = mixing.log10_probabilities(model.value, texts).tolist()
-            for doc_id, found, text, score in zip(batch.column(0).to_pylist(), split, texts, scores):
-                at = np.fromiter(map(places.get, found, repeat(-1)), np.int64, len(found))
-                rare = Counter(found[i] for i in np.flatnonzero(at < 0).tolist())
-                at = at[at >= 0]
-                base = float(values[at].sum())
-                rest = [{"word": w, "times": n} for w, n in rare.items()]
-                out.append((row, doc_id, len(found), len(text), len(at), base, score, rest))
-                row += 1
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), _SUMS)], schema=_SUMS)
+            texts = [coded(tokens(x)) for x in batch.column(1).to_pylist()]
+            words = split_words(texts)
+            text = pc.list_parent_indices(words).to_numpy()
+            found = words.flatten().dictionary_encode()
+            which = found.indices.to_numpy()
+            at = np.fromiter(map(places.get, found.dictionary.to_pylist(), repeat(-1)), np.int64, len(found.dictionary))[which]
+            rare, times = np.unique((text << 32 | which)[at < 0], return_counts=True)
+            rest = pa.StructArray.from_arrays([found.dictionary.take(pa.array(rare & 0xFFFFFFFF)), pa.array(times)], ["word", "times"])
+            columns = [
+                np.arange(row, row + len(texts)),
+                batch.column(0),
+                words.value_lengths(),
+                [len(x) for x in texts],
+                np.bincount(text[at >= 0], minlength=len(texts)),
+                np.bincount(text, weights=values[at], minlength=len(texts)),
+                mixing.log10_probabilities(model.value, texts),
+                pa.ListArray.from_arrays(np.searchsorted(rare >> 32, np.arange(len(texts) + 1)).astype(np.int32), rest),
+            ]
+            row += len(texts)
+            yield pa.RecordBatch.from_arrays([pa.array(c).cast(f.type) for c, f in zip(columns, _SUMS)], schema=_SUMS)
 
     sums = settled(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(add_up, _SUM_COLUMNS), "document-sums")
     rare = (
