@@ -27,12 +27,16 @@ import numpy as np
 ORDERS = (1, 2, 3, 4, 6)
 MAX_TABLE_BITS = (16, 18, 20, 22, 22)
 REACH = max(ORDERS)
-#: Bytes worked on at once, runs sorted at once, runs counted at once, runs per step of the weights, and (as a power of two) runs whose scores a worker remembers.
+#: Bytes worked on at once, runs sorted at once, runs counted, merged or scored at once, runs per step of the weights, and (as a power of two) runs whose scores a worker remembers.
 BLOCK = 1 << 19
 SORTED_RUNS = 1 << 21
 COUNTED_RUNS = 1 << 17
+MERGED_RUNS = 1 << 16
+SCORED_RUNS = 1 << 16
 STEP_RUNS = 4096
 REMEMBERED_BITS = 22
+#: Slots whose log-odds are worked out at once.
+SLOTS = 1 << 16
 GATES = 16
 BUCKETS = 33
 PRIOR = 0.4
@@ -67,9 +71,15 @@ class Tables:
         self.odds = []
         for left in range(len(counts), 0, -1):
             table = counts.pop(0)
-            odds = _log_odds(table)
-            self.odds.append(np.stack([odds, _level(table)], axis=1, dtype=np.float32) if left in (1, 3) else odds)
-            del table
+            odds = np.empty((len(table), 2) if left in (1, 3) else len(table), dtype=np.float32)
+            for at in range(0, len(table), SLOTS):
+                some, out = table[at : at + SLOTS], odds[at : at + SLOTS]
+                if odds.ndim == 1:
+                    out[:] = _log_odds(some)
+                else:
+                    out[:, 0], out[:, 1] = _log_odds(some), _level(some)
+            self.odds.append(odds)
+            del table, some
 
     def look_up(self, slots: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
         """The log-odds in the predictors' slots, and the gates that they open."""
@@ -191,14 +201,26 @@ def distinct_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def merged_runs(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Several results of ``distinct_runs`` as one."""
+    """Several results of ``distinct_runs`` as one.
+
+    They are merged range by range, so that little more memory is taken than for the parts and the result.
+    """
     if len(parts) == 1:
         return parts[0]
-    runs, times = (np.concatenate([np.empty(0, kind), *(p[i] for p in parts)]) for i, kind in enumerate((np.uint64, np.uint32)))
-    order = np.argsort(runs, kind="stable")  # quick, as it merges sorted parts
-    runs, times = runs[order], times[order]
-    starts = _starts(runs)
-    return runs[starts], _summed(times, starts)
+    most = sum(len(runs) for runs, _ in parts)
+    merged, sums, n = np.empty(most, np.uint64), np.empty(most, np.uint32), 0
+    borders = max((runs for runs, _ in parts), key=len, default=merged)[MERGED_RUNS::MERGED_RUNS]
+    cuts = [[0, *np.searchsorted(runs, borders), len(runs)] for runs, _ in parts]
+    for i in range(len(borders) + 1 if parts else 0):
+        runs, times = (np.concatenate([part[k][cut[i] : cut[i + 1]] for part, cut in zip(parts, cuts)]) for k in (0, 1))
+        order = np.argsort(runs, kind="stable")  # quick, as it merges sorted parts
+        runs, times = runs[order], times[order]
+        starts = _starts(runs)
+        until = n + len(starts)
+        merged[n:until], sums[n:until], n = runs[starts], _summed(times, starts), until
+    merged.resize(n, refcheck=False)
+    sums.resize(n, refcheck=False)
+    return merged, sums
 
 
 def add_counts(counts: list[np.ndarray], runs: np.ndarray, times: np.ndarray) -> None:
@@ -311,7 +333,9 @@ def _scores(model: Model, runs: np.ndarray) -> np.ndarray:
     new = np.flatnonzero(remembered[:, 0] != runs)
     if len(new):
         different, which = np.unique(runs[new], return_inverse=True)
-        found = _last_bytes(model, different).astype(np.float32).astype(float)
+        found = np.empty(len(different))
+        for at in range(0, len(different), SCORED_RUNS):
+            found[at : at + SCORED_RUNS] = _last_bytes(model, different[at : at + SCORED_RUNS]).astype(np.float32)
         scores[new] = found[which]
         place = (different * _MIX >> np.uint64(64 - REMEMBERED_BITS)).view(np.int64)
         model.memory[place, 0], model.memory[place, 1] = different, found.view(np.uint64)
