@@ -21,6 +21,12 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterato
             yield batch.slice(at, rows)
 
 
+def values(column: pa.Array, rows: int = SLICE_ROWS) -> Iterator:
+    """The column's values as Python objects, made for at most ``rows`` at once."""
+    for at in range(0, len(column), rows):
+        yield from column.slice(at, rows).to_pylist()
+
+
 def id_remainder(doc_id: Column, parts: int) -> Column:
     """crc32 of the id's decimal text modulo ``parts``; null for a null id."""
     return F.crc32(doc_id.cast("string").cast("binary")) % parts

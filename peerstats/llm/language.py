@@ -15,14 +15,19 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peerstats.llm.inputs import values
+
 DIMENSIONS = 1024
 #: Letters share 63 vectors: a-z have their own, others are spread over the rest; 0 is the gap.
 SLOTS = 64
 UNDETERMINED = "und"
 MAX_TRAINING_TEXTS = 20_000
+#: Runs of letters whose vectors are made at once: few enough for a processor's cache.  Sums of whole numbers stay exact.
+BLOCK_RUNS = 256
 
 
 @lru_cache(maxsize=1)
@@ -59,10 +64,10 @@ def profile(text: str | None) -> np.ndarray | None:
         runs, counts = np.unique(runs, return_counts=True)
     pairs, letters = _vectors()
     total = np.zeros(DIMENSIONS, dtype=np.float32)
-    for at in range(0, len(runs), 4096):
-        part = runs[at : at + 4096]
+    for at in range(0, len(runs), BLOCK_RUNS):
+        part = runs[at : at + BLOCK_RUNS]
         vectors = pairs[part // SLOTS] * letters[part % SLOTS]
-        total += counts[at : at + 4096].astype(np.float32) @ vectors.astype(np.float32)
+        total += counts[at : at + BLOCK_RUNS].astype(np.float32) @ vectors.astype(np.float32)
     length = np.linalg.norm(total)
     return total / length if length else total
 
@@ -103,11 +108,11 @@ def language_of(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
     """
     names, matrix = list(prototypes), np.array(list(prototypes.values()), dtype=np.float32)
 
-    @F.pandas_udf("lang string, score double")
-    def predict(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang string, score double")
+    def predict(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in parts:
             found = []
-            for text in texts:
+            for text in values(texts):
                 vector = profile(text)
                 if vector is None or not names:
                     found.append((UNDETERMINED if vector is None else None, 0.0))
@@ -115,7 +120,7 @@ def language_of(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
                     cosines = matrix @ vector
                     best = int(cosines.argmax())
                     found.append((names[best], min(1.0, max(0.0, float(cosines[best])))))
-            yield pd.DataFrame(found, columns=["lang", "score"])
+            yield pa.array(found, pa.struct([("lang", pa.string()), ("score", pa.float64())]))
 
     return predict.asNondeterministic()(text)  # keeps Spark from running it once per use
 

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerstats.llm.inputs import slices
+from peerstats.llm.inputs import slices, values
 
 #: Kinds of spans, in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -201,10 +201,10 @@ def redact(text: Column, pairs: np.ndarray, mark: str = "[secret]") -> Column:
     ``pairs`` are those of ``corpus_pairs``.
     """
 
-    @F.pandas_udf("string")
-    def blank(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def blank(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in parts:
-            yield texts.map(lambda t: t if t is None else redacted(t, mark, pairs))
+            yield pa.array((t if t is None else redacted(t, mark, pairs) for t in values(texts)), pa.string())
 
     return blank(text)
 

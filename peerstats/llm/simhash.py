@@ -20,12 +20,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerstats.llm.inputs import settled
+from peerstats.llm.inputs import settled, values
 from peerstats.operators.clusters import connected_components
 
 BITS = 64
@@ -53,11 +53,11 @@ def fingerprint(text: str, shingle_words: int = 3, seed: int = 42) -> int:
 def fingerprints(text: Column, shingle_words: int) -> Column:
     """``fingerprint`` of a text column as a signed 64-bit integer; a null text is empty."""
 
-    @F.pandas_udf("long")
-    def of(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("long")
+    def of(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in parts:
-            found = [fingerprint(x or "", shingle_words) for x in texts]
-            yield pd.Series(np.array(found, dtype=np.uint64).view(np.int64))
+            found = [fingerprint(x or "", shingle_words) for x in values(texts)]
+            yield pa.array(np.array(found, dtype=np.uint64).view(np.int64))
 
     return of(text)
 
