@@ -63,12 +63,18 @@ def pack_words(values: np.ndarray) -> np.ndarray:
         if not fits.any() and count > 3:
             break
         np.maximum(selector[: len(fits)], fits.view(np.uint8) * np.uint8(s), out=selector[: len(fits)])
-    jumps = np.array((1, *PER_WORD), dtype=np.uint8)[selector].tolist()
-    at, starts = 0, []
+    # Where the next word starts, then the 2nd, 4th and 8th from there, so that only every 8th is walked to one by one.
+    hops = [np.append(np.minimum(np.arange(n) + np.array((1, *PER_WORD))[selector], n), n)]
+    for _ in range(3):
+        hops.append(hops[-1][hops[-1]])
+    at, starts, far = 0, [], memoryview(hops.pop())
     while at < n:
         starts.append(at)
-        at += jumps[at]
+        at = far[at]
     starts = np.array(starts)
+    for hop in reversed(hops):
+        starts = np.stack((starts, hop[starts]), axis=1).ravel()
+    starts = starts[starts < n]
     kinds = selector[starts].astype(np.int64)
     places = np.arange(len(starts)) + np.cumsum(kinds == 0) - (kinds == 0)
     words = np.zeros(len(starts) + int((kinds == 0).sum()), dtype=np.uint64)

@@ -4,7 +4,9 @@ A tokenizer splits a text into pre-tokens before it merges anything, so equal
 words get equal tokens wherever they stand.  Both encoders here cut a text at
 places where a pre-token always ends, look the pieces up in a table, and send
 only pieces not seen before through the library.  Tables stop growing at a
-fixed size; later pieces are then encoded each time.
+fixed size; later pieces are then encoded each time.  As most different pieces
+of a corpus occur once, the byte-level tables take a piece in when it comes
+back, which saves memory and leaves their room to the pieces that recur.
 
 ``count_tokens`` adds a tier before the workers' own tables: a first pass
 counts words within each task, keeps each task's most frequent ones, and the
@@ -16,6 +18,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from codecs import charmap_decode
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -32,6 +35,8 @@ from peerstats.llm.inputs import slices
 
 TABLE_WORDS = 400_000
 LONGEST_KEPT = 48
+#: Marks for pieces seen once; two pieces that share one only make a piece enter its table early.
+MARKS = 1 << 21
 #: The only places at which odd spacing is cut: one blank with text on both sides.
 SINGLE_BLANK = regex.compile(r"(?<=\S) (?=\S)")
 
@@ -63,7 +68,7 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in own} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-BYTE_LETTERS = _byte_letters()
+BYTE_LETTERS = "".join(letter for _, letter in sorted(_byte_letters().items()))
 
 
 class _OddSpacing(Exception):
@@ -75,39 +80,43 @@ class _Pieces(dict):
 
     def __init__(self, tokenizer, lead: str, starts: _Pieces | None):
         self.tokenizer, self.lead = tokenizer, lead
+        self.merged = tokenizer.model.tokenize
         self.starts = self if starts is None else starts
+        self.seen = bytearray(MARKS)
 
     def encode(self, piece: str) -> bytes:
         ids = self.tokenizer.encode(self.lead + piece, add_special_tokens=False).ids
         return np.array(ids, dtype="<u4").tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        if self.lead and (not piece or piece[0].isspace()):
-            raise _OddSpacing
-        if "\n" in piece and len(piece) > 1:
-            lines = piece.split("\n")
-            if all(x and not x[0].isspace() and not x[-1].isspace() for x in lines):
-                new_line = self.starts["\n"]
-                return self[lines[0]] + b"".join(new_line + self.starts[x] for x in lines[1:])
         if piece.isalpha():
             ids = self.encode_letters(piece)
         else:
+            if self.lead and (not piece or piece[0].isspace()):
+                raise _OddSpacing
+            if "\n" in piece and len(piece) > 1:
+                lines = piece.split("\n")
+                if lines == piece.split():
+                    new_line = self.starts["\n"]
+                    return self[lines[0]] + b"".join([new_line + self.starts[x] for x in lines[1:]])
             stem = piece.rstrip(punctuation)
             if stem != piece and stem.isalpha():
                 ids = self[stem] + self.starts[piece[len(stem) :]]
             else:
                 ids = self.encode(piece)
-        if len(self) < TABLE_WORDS and len(piece) <= LONGEST_KEPT:
-            self[piece] = ids
+        room = TABLE_WORDS if piece.isalpha() else TABLE_WORDS // 2  # words cost most to encode again
+        if len(self) < room and len(piece) <= LONGEST_KEPT:
+            mark = hash(piece) % MARKS
+            if self.seen[mark]:
+                self[piece] = ids
+            else:
+                self.seen[mark] = 1
         return ids
 
     def encode_letters(self, word: str) -> bytes:
         """Ids of a run of letters: one pre-token, so only the merges are asked for."""
-        if word.isascii():
-            written = BYTE_LETTERS[32] + word if self.lead else word
-        else:
-            written = (self.lead + word).encode().decode("latin-1").translate(BYTE_LETTERS)
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(written)]).tobytes()
+        written, _ = charmap_decode((self.lead + word).encode(), "strict", BYTE_LETTERS)
+        return array("I", [t.id for t in self.merged(written)]).tobytes()
 
 
 class ByteEncoder:

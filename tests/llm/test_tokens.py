@@ -34,6 +34,14 @@ def test_ids_and_lengths_are_those_of_the_library(text):
     assert sum(lengths[w] for w in tokens.words_of(text)) == len(LIBRARY[WORD].encode(text, add_special_tokens=False).ids)
 
 
+def test_tables_take_in_only_pieces_that_recur():
+    encoder = tokens.ByteEncoder(tokens.load_vocabulary(BYTE))
+    first = encoder.encode("one two, three")
+    assert not encoder.inner and not encoder.starts
+    assert encoder.encode("one two, three") == first
+    assert {"two", "two,", "three"} == set(encoder.inner)
+
+
 LIBRARY = {path: tokens._library(tokens.load_vocabulary(path)) for path in (BYTE, WORD)}
 
 
