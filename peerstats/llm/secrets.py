@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerstats.llm.inputs import slices, values
+from peerstats.llm.inputs import SLICE_ROWS, slices
 
 #: Kinds of spans, in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -204,7 +204,9 @@ def redact(text: Column, pairs: np.ndarray, mark: str = "[secret]") -> Column:
     @F.arrow_udf("string")
     def blank(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in parts:
-            yield pa.array((t if t is None else redacted(t, mark, pairs) for t in values(texts)), pa.string())
+            for at in range(0, len(texts), SLICE_ROWS):  # a whole batch of new texts would take much memory
+                part = texts.slice(at, SLICE_ROWS).to_pylist()
+                yield pa.array([t if t is None else redacted(t, mark, pairs) for t in part], pa.string())
 
     return blank(text)
 
